@@ -69,13 +69,13 @@ def registry_marts(r: Registry) -> dict[str, DataFrame]:
         "users": r.users,
         "user_facilities": r.user_facilities,
         "patients": r.patients,
-        "patient_versions": r.patient_versions,
+        "patient_versions": r.stored_patient_versions,
     }
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared tests on the built marts: failures, severity and status per rule."""
-    return Q.quality_report(registry_marts(Registry(spark, data_dir, keep_versions=True)), MART_RULES)
+    return Q.quality_report(registry_marts(Registry.for_session(spark, data_dir)), MART_RULES)
 
 
 def failing_rows_by_rule(r: Registry) -> dict[str, DataFrame]:
@@ -86,7 +86,7 @@ def failing_rows_by_rule(r: Registry) -> dict[str, DataFrame]:
 def store_failures(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """Write the failing rows of each failed test to an audit table named ``<table>_<check>_<column>``
     under ``audit_dir`` (a new folder under the shared work folder when not given)."""
-    r = Registry(spark, data_dir, keep_versions=True)
+    r = Registry.for_session(spark, data_dir)
     root = audit_dir or job_dir(spark, "audit")
     return _store(failing_rows_by_rule(r), root)
 
@@ -134,10 +134,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the allowed sets of facility type, role id and version source type."""
-    r = Registry(spark, data_dir, keep_versions=True)
+    r = Registry.for_session(spark, data_dir)
     rules = (("facilities", r.facilities, "type", FACILITY_TYPES),
              ("users", r.users, "role_id", ROLE_IDS),
-             ("patient_versions", r.patient_versions, "source_type", SOURCE_TYPES))
+             ("patient_versions", r.stored_patient_versions, "source_type", SOURCE_TYPES))
     out = None
     for table, df, column, values in rules:
         part = Q.check_accepted_values(df, column, values).select(
@@ -161,7 +161,7 @@ MART_RELATIONSHIPS = (
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rule, orphans`` for each reference between marts; 0 when it holds."""
-    marts = registry_marts(Registry(spark, data_dir, keep_versions=True))
+    marts = registry_marts(Registry.for_session(spark, data_dir))
     out = None
     for child, column, parent in MART_RELATIONSHIPS:
         part = Q.check_relationships(marts[child], column, marts[parent], "id").agg(
@@ -179,16 +179,16 @@ def check_email_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_one_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with two or more current versions."""
-    v = Registry(spark, data_dir, keep_versions=True).patient_versions.where(F.col("is_current"))
+    v = Registry.for_session(spark, data_dir).stored_patient_versions.where(F.col("is_current"))
     return Q.check_unique_combination(v, ["patient_id"]).select("patient_id", F.col("n").cast("long"))
 
 
 def enforce_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key violations of every mart before writing; empty means every write may proceed."""
-    r = Registry(spark, data_dir, keep_versions=True)
+    r = Registry.for_session(spark, data_dir)
     marts = {
         "facilities": r.facilities, "users": r.users, "patients": r.patients,
-        "patient_versions": r.patient_versions, **lookup_marts(r),
+        "patient_versions": r.stored_patient_versions, **lookup_marts(r),
     }
     return Q.enforce_keys(marts, MART_KEYS)
 
@@ -198,13 +198,13 @@ def enforce_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows against migrated rows for users, patients, facilities and versions."""
-    r = Registry(spark, data_dir, keep_versions=True)
+    r = Registry.for_session(spark, data_dir)
     visits = r.table("patient_history").select("_id").unionByName(r.table("patient_followups").select("_id"))
     return Q.audit_row_counts({
         "users": (r.table("staff_users").select("_id"), r.users),
         "patients": (r.table("patient_master").select("_id"), r.patients),
         "facilities": (r.table("org_crosswalk").select("new_facility_id"), r.facilities),
-        "versions": (visits, r.patient_versions),
+        "versions": (visits, r.stored_patient_versions),
     })
 
 
@@ -216,7 +216,7 @@ def audit_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_missing_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n, total``: migrated patients without a current facility, and all migrated patients."""
-    p = Registry(spark, data_dir, keep_versions=True).patients
+    p = Registry.for_session(spark, data_dir).patients
     return p.agg(
         F.count_if(F.col("current_facility_id").isNull()).cast("long").alias("n"),
         F.count(F.lit(1)).cast("long").alias("total"),
@@ -225,10 +225,10 @@ def audit_missing_facility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_orphan_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n, total``: versions whose patient key is NULL or missing from the patients mart."""
-    r = Registry(spark, data_dir, keep_versions=True)
-    return Q.audit_orphans(r.patient_versions, "patient_id", r.patients, "id")
+    r = Registry.for_session(spark, data_dir)
+    return Q.audit_orphans(r.stored_patient_versions, "patient_id", r.patients, "id")
 
 
 def audit_temporal_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients whose history does not have exactly one current version."""
-    return Q.audit_temporal_integrity(Registry(spark, data_dir, keep_versions=True).patient_versions)
+    return Q.audit_temporal_integrity(Registry.for_session(spark, data_dir).stored_patient_versions)

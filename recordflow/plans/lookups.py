@@ -27,7 +27,7 @@ def lookup_marts(r: Registry) -> dict[str, DataFrame]:
 
 def publish_lookup_tables(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The union of the published lookups: ``lookup, id, code, created_at, updated_at`` per row."""
-    marts = lookup_marts(Registry(spark, data_dir, run_ts))
+    marts = lookup_marts(Registry.for_session(spark, data_dir, run_ts))
     out = None
     for name, df in marts.items():
         part = df.select(F.lit(name).alias("lookup"), F.col("id").cast("int"), F.col("code"), "created_at", "updated_at")

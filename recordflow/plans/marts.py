@@ -29,42 +29,42 @@ MART_KEYS = {
 
 def build_facilities(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The facility dimension: every crosswalk row plus a flagged placeholder per unknown owner."""
-    return Registry(spark, data_dir, run_ts).facilities
+    return Registry.for_session(spark, data_dir, run_ts).facilities
 
 
 def build_users(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The users mart: role from role text, primary facility by most edited facility, name fallbacks."""
-    return Registry(spark, data_dir, run_ts).users
+    return Registry.for_session(spark, data_dir, run_ts).users
 
 
 def build_user_facilities(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The user-to-facility bridge with role-derived permissions."""
-    return Registry(spark, data_dir, run_ts).user_facilities
+    return Registry.for_session(spark, data_dir, run_ts).user_facilities
 
 
 def build_patients(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The patients mart: current facility and owning user from ``owner``, status flags, name fallbacks."""
-    return Registry(spark, data_dir, run_ts).patients
+    return Registry.for_session(spark, data_dir, run_ts).patients
 
 
 def patient_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient documents kept out of the patients mart, with the reason (missing or shared code)."""
-    return Registry(spark, data_dir).patient_quarantine
+    return Registry.for_session(spark, data_dir).patient_quarantine
 
 
 def build_patient_versions(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The type-2 version history: both visit feeds merged, numbered and dated per patient."""
-    return Registry(spark, data_dir, run_ts).patient_versions
+    return Registry.for_session(spark, data_dir, run_ts).patient_versions
 
 
 def build_patient_versions_fanout(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Versions with every visit repeated once per facility that owned the patient in history."""
-    return Registry(spark, data_dir, run_ts).patient_versions_fanout
+    return Registry.for_session(spark, data_dir, run_ts).patient_versions_fanout
 
 
 def primary_facility_distinct_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's primary facility when every distinct (username, owner) pair is one vote."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     votes = r.facility_votes(distinct_owners=True)
     users = r.user_roles.select(F.col("username").alias("_user"))
     j = votes.join(users, votes["username"] == users["_user"], "inner")
@@ -116,7 +116,7 @@ def transfer_foreign_key_failures(transfers: DataFrame, marts: dict[str, DataFra
 
 def enforce_transfer_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing references of the transfers mart; the write is refused when this is non-empty."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     marts = {"patients": r.patients, "facilities": r.facilities, "users": r.users}
     return transfer_foreign_key_failures(build_patient_transfers(spark), marts)
 

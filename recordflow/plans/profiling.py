@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient documents grouped, transitively, by shared cleaned identity number or phone number."""
-    docs = Registry(spark, data_dir).patient_documents.select(
+    docs = Registry.for_session(spark, data_dir).patient_documents.select(
         "_id", C.clean_identifier("nic").alias("nic_clean"), F.col("contactNumber")
     )
     nic = docs.where(F.col("nic_clean").isNotNull() & (F.col("nic_clean") != "")).select(

@@ -139,6 +139,26 @@ class Registry:
         self._tables: dict[str, DataFrame] = {}
         self._store_dir: str | None = None
 
+    _shared: dict[tuple, "Registry"] = {}
+
+    @classmethod
+    def for_session(cls, spark: SparkSession, data_dir: str, run_ts: _dt.datetime | str | None = None) -> "Registry":
+        """The registry of one export folder and run timestamp, shared by every job of a session.
+
+        An export folder is an immutable snapshot of one run's inputs, so its dimension marts are
+        built and stored once per session. Call :meth:`reset` if the files in a folder change.
+        """
+        resolved = resolve_run_ts(spark, run_ts)
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), resolved)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, data_dir, resolved)
+        return cls._shared[key]
+
+    @classmethod
+    def reset(cls) -> None:
+        """Forget the shared registries (their stored folders stay until the work folder is cleared)."""
+        cls._shared.clear()
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.stored:
             return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -515,6 +535,11 @@ class Registry:
         versions = self.versions_from(self.visits())
         return self._keep(versions, "patient_versions") if self.keep_versions else versions
 
+    @cached_property
+    def stored_patient_versions(self) -> DataFrame:
+        """The versions mart written once to the registry's folder, for jobs that read it many times."""
+        return self._keep(self.patient_versions, "patient_versions")
+
     @cached_property
     def patient_versions_fanout(self) -> DataFrame:
         """The literal multi-owner versioning: every visit once per distinct facility that owned the

@@ -17,7 +17,7 @@ from recordflow.plans.registry import Registry, normalized
 
 def facility_visit_counts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and distinct patients per facility and UTC month of the visit (NULL month kept)."""
-    v = Registry(spark, data_dir).patient_versions
+    v = Registry.for_session(spark, data_dir).stored_patient_versions
     return (
         v.groupBy("facility_id", C.utc_month("visit_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("patient_id").alias("patients"))
@@ -26,15 +26,15 @@ def facility_visit_counts_monthly(spark: SparkSession, data_dir: str) -> DataFra
 
 def patients_with_many_visits(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Patients with at least ``k`` versions: heavy users or misused placeholder records."""
-    r = Registry(spark, data_dir)
-    counts = r.patient_versions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= k)
+    r = Registry.for_session(spark, data_dir)
+    counts = r.stored_patient_versions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= k)
     pats = r.patients.select(F.col("id").alias("patient_id"), "code")
     return counts.join(pats, "patient_id", "left").select("patient_id", "code", F.col("versions").cast("long"))
 
 
 def complication_prevalence_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per facility and how many have each recorded complication."""
-    v = Registry(spark, data_dir).patient_versions.where(F.col("is_current"))
+    v = Registry.for_session(spark, data_dir).stored_patient_versions.where(F.col("is_current"))
     return v.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("n_current"),
         F.count_if(F.col("has_retinopathy")).alias("n_retinopathy"),
@@ -46,7 +46,7 @@ def complication_prevalence_by_facility(spark: SparkSession, data_dir: str) -> D
 
 def glycemic_control_by_facility_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded HbA1c per facility and UTC year of visit: count, patients, mean, min and max."""
-    v = Registry(spark, data_dir).patient_versions.where(F.col("hba1c_latest").isNotNull() & F.col("visit_date").isNotNull())
+    v = Registry.for_session(spark, data_dir).stored_patient_versions.where(F.col("hba1c_latest").isNotNull() & F.col("visit_date").isNotNull())
     return v.groupBy("facility_id", F.year(C.utc_day("visit_date")).alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("patient_id").alias("patients"),
@@ -59,10 +59,10 @@ def glycemic_control_by_facility_year(spark: SparkSession, data_dir: str) -> Dat
 def lost_to_followup(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None, gap_days: int = 365) -> DataFrame:
     """Active, living patients whose last dated visit is more than ``gap_days`` before ``as_of``
     (default: the end of the export period)."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     as_of = as_of or _dt.datetime(2026, 8, 1)
     as_of_col = F.lit(as_of).cast("timestamp")
-    last = r.patient_versions.where(F.col("visit_date").isNotNull()).groupBy("patient_id").agg(F.max("visit_date").alias("last_visit"))
+    last = r.stored_patient_versions.where(F.col("visit_date").isNotNull()).groupBy("patient_id").agg(F.max("visit_date").alias("last_visit"))
     pats = r.patients.where(F.col("is_active") & ~F.col("is_deceased")).select(F.col("id").alias("patient_id"), "code")
     j = pats.join(last, "patient_id", "inner")
     cutoff = as_of_col - F.make_dt_interval(F.lit(gap_days))
@@ -76,7 +76,7 @@ def derive_facility_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     The previous version is found by an equi-join on ``(patient_id, version_number - 1)``; the
     composite key spreads even one patient's many versions over all tasks.
     """
-    v = Registry(spark, data_dir).patient_versions.select("patient_id", "version_number", "facility_id", "valid_from")
+    v = Registry.for_session(spark, data_dir).stored_patient_versions.select("patient_id", "version_number", "facility_id", "valid_from")
     prev = v.select(
         F.col("patient_id").alias("_p"), (F.col("version_number") + 1).alias("_next"),
         F.col("facility_id").alias("from_facility_id"), F.col("version_number").alias("from_version"),
@@ -91,7 +91,7 @@ def derive_facility_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_owner_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners missing from the crosswalk with their row counts, patients and time range."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     owners = r.unmapped_owners.select("owner")
     hist = normalized(r.table("patient_history"), ["owner", "code", "createdTime"]).where(F.col("owner").isNotNull())
     latest = normalized(r.table("patient_latest"), ["owner", "code"]).where(F.col("owner").isNotNull())
@@ -119,13 +119,13 @@ def unmapped_owner_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How role texts map to role ids and how many users each mapping covers."""
-    u = Registry(spark, data_dir).user_roles
+    u = Registry.for_session(spark, data_dir).user_roles
     return u.groupBy("role_text", "role_id").agg(F.count(F.lit(1)).cast("long").alias("n_users"))
 
 
 def updater_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records entered per editing user and UTC month of arrival, across both visit feeds."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     cols = [F.col("updatedBy").alias("updated_by"), C.null_text("code").alias("code"), F.col("updatedTime")]
     rows = r.table("patient_history").select(*cols).unionByName(r.table("patient_followups").select(*cols))
     month = F.trunc(C.epoch_ms_to_date("updatedTime"), "month")
@@ -137,7 +137,7 @@ def updater_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versions_per_patient_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients have each number of versions."""
-    v = Registry(spark, data_dir).patient_versions
+    v = Registry.for_session(spark, data_dir).stored_patient_versions
     per = v.groupBy("patient_id").agg(F.count(F.lit(1)).alias("versions"))
     return per.groupBy(F.col("versions").cast("long").alias("versions")).agg(F.count(F.lit(1)).cast("long").alias("patients"))
 
@@ -145,8 +145,8 @@ def versions_per_patient_histogram(spark: SparkSession, data_dir: str) -> DataFr
 def pseudonymized_patient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A research extract without direct identifiers: key, birth year, gender, facility, status and
     number of versions."""
-    r = Registry(spark, data_dir)
-    n = r.patient_versions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_versions"))
+    r = Registry.for_session(spark, data_dir)
+    n = r.stored_patient_versions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_versions"))
     p = r.patients.select(
         F.col("id").alias("patient_key"),
         F.year(C.utc_day("date_of_birth")).alias("birth_year"),
@@ -168,7 +168,7 @@ def facility_census_monthly(spark: SparkSession, data_dir: str, first_month: _dt
     """
     first_month = first_month or _dt.date(2015, 1, 1)
     last_month = last_month or _dt.date(2026, 7, 1)
-    v = Registry(spark, data_dir).patient_versions.where(F.col("valid_from").isNotNull())
+    v = Registry.for_session(spark, data_dir).stored_patient_versions.where(F.col("valid_from").isNotNull())
     lo = F.lit(first_month)
     hi = F.lit(last_month)
     # Month m counts a version when valid_from < t(m) <= valid_to (or open), t(m) = start of month m+1:

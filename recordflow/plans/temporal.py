@@ -18,20 +18,20 @@ from recordflow.sources.publish import write_table
 
 def snapshot_at(spark: SparkSession, data_dir: str, t: _dt.datetime) -> DataFrame:
     """Each patient's version valid at instant ``t``."""
-    v = Registry(spark, data_dir).patient_versions
+    v = Registry.for_session(spark, data_dir).stored_patient_versions
     return H.snapshot_at(v, t).select("patient_id", "version_number", "source_id", "facility_id", "valid_from", "valid_to")
 
 
 def as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest-state document with the patient version valid when the document was last updated."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     latest = normalized(r.table("patient_latest"), ["_id", "code", "updatedTime"])
     pats = r.patients.select(F.col("id").alias("_pid"), F.col("code").alias("_pcode"))
     probes = latest.join(pats, latest["code"] == pats["_pcode"], "left").select(
         F.col("_id").alias("latest_id"), "code", C.epoch_ms_to_timestamp("updatedTime").alias("probe_time"), "_pid"
     )
     joined = H.as_of_join(
-        probes, "latest_id", "_pid", "probe_time", r.patient_versions, "patient_id",
+        probes, "latest_id", "_pid", "probe_time", r.stored_patient_versions, "patient_id",
         ["version_number", "source_id", "facility_id"],
     )
     return joined.select("latest_id", "code", "probe_time", "version_number", "source_id", "facility_id")
@@ -40,8 +40,8 @@ def as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonly filtered slices as ``slice, member_id``: current and baseline versions, active
     and deceased patients. NULL flags are not members."""
-    r = Registry(spark, data_dir)
-    v, p = r.patient_versions, r.patients
+    r = Registry.for_session(spark, data_dir)
+    v, p = r.stored_patient_versions, r.patients
     parts = [
         v.where(F.col("is_current")).select(F.lit("current_version").alias("slice"), F.col("id").alias("member_id")),
         v.where(F.col("is_baseline")).select(F.lit("baseline_version").alias("slice"), F.col("id").alias("member_id")),
@@ -72,14 +72,14 @@ def name_lookup(spark: SparkSession, data_dir: str, probes: DataFrame | Sequence
     """Find patients by (first, last) names regardless of letter case."""
     if not isinstance(probes, DataFrame):
         probes = spark.createDataFrame(list(probes), "first string, last string")
-    return name_lookup_frame(Registry(spark, data_dir).patients, probes)
+    return name_lookup_frame(Registry.for_session(spark, data_dir).patients, probes)
 
 
 def patient_timeline(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
     """One patient's versions, found by exact code, in version order."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     pid = r.patients.where(F.col("code") == F.lit(code)).select(F.col("id").alias("patient_id"))
-    v = r.patient_versions.join(pid, "patient_id", "left_semi")
+    v = r.stored_patient_versions.join(pid, "patient_id", "left_semi")
     return v.select(
         "version_number", "visit_date", "valid_from", "valid_to", "is_current", "source_type", "source_id",
         "facility_id", "hba1c_latest", "bmi",
@@ -128,7 +128,7 @@ def compact_versions(versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUM
 
 def compact_unchanged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change-only history: one row per run of versions with unchanged clinical state."""
-    return compact_versions(Registry(spark, data_dir).patient_versions)
+    return compact_versions(Registry.for_session(spark, data_dir).stored_patient_versions)
 
 
 def upsert_patient_versions(spark: SparkSession, data_dir: str, cutoff: int) -> DataFrame:
@@ -139,7 +139,7 @@ def upsert_patient_versions(spark: SparkSession, data_dir: str, cutoff: int) ->
     patient's versions are kept as they were. Records are identified by feed and ``_id``, so
     applying the same increment again changes nothing.
     """
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     hist, fol = r.table("patient_history"), r.table("patient_followups")
     old_h, old_f = hist.where(F.col("updatedTime") <= cutoff), fol.where(F.col("updatedTime") <= cutoff)
     existing = r.versions_from(r.visits(old_h, old_f))
@@ -152,10 +152,11 @@ def merge_increment(r: Registry, existing: DataFrame, inc_history: DataFrame, in
     codes = (
         normalized(inc_history, ["code"]).unionByName(normalized(inc_followups, ["code"]))
         .where(F.col("code").isNotNull()).distinct()
+        .select(F.col("code").alias("_touched_code"))
     )
-    touched = r.patients.join(codes, "code", "left_semi").select(F.col("id").alias("patient_id"))
-    h = all_history.join(codes, C.null_text("code") == codes["code"], "left_semi")
-    f = all_followups.join(codes, C.null_text("code") == codes["code"], "left_semi")
+    touched = r.patients.join(codes, F.col("code") == F.col("_touched_code"), "left_semi").select(F.col("id").alias("patient_id"))
+    h = all_history.join(codes, C.null_text("code") == F.col("_touched_code"), "left_semi")
+    f = all_followups.join(codes, C.null_text("code") == F.col("_touched_code"), "left_semi")
     rebuilt = r.versions_from(r.visits(h, f))
     kept = existing.join(touched, "patient_id", "left_anti")
     return kept.unionByName(rebuilt)
@@ -165,7 +166,7 @@ def clustered_version_write(spark: SparkSession, data_dir: str, path: str | None
     """Write the version history range-partitioned by patient and sorted by ``valid_from`` inside
     each file, so per-patient and point-in-time reads skip files and row groups; returns
     ``rows_written``. Without ``path`` the table goes to a new folder under the shared work folder."""
-    v = Registry(spark, data_dir).patient_versions
+    v = Registry.for_session(spark, data_dir).stored_patient_versions
     laid_out = v.repartitionByRange("patient_id", "valid_from").sortWithinPartitions("patient_id", "valid_from")
     target = path or job_dir(spark, "clustered_patient_versions")
     n = write_table(laid_out, target)
@@ -175,14 +176,16 @@ def clustered_version_write(spark: SparkSession, data_dir: str, path: str | None
 def reconcile_latest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between latest-state documents and their patient's current version, per field
     (weight, height, HbA1c at three decimals; NULL equals NULL)."""
-    r = Registry(spark, data_dir)
+    r = Registry.for_session(spark, data_dir)
     latest = normalized(r.table("patient_latest"), ["code", "weight", "height", "hbalcValuePercent"]).where(F.col("code").isNotNull())
     once = latest.groupBy("code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("code")
-    latest = latest.join(once, "code", "left_semi")
+    latest = latest.join(once, "code", "left_semi").select(
+        "code", F.col("weight").alias("_l_weight"), F.col("height").alias("_l_height"), F.col("hbalcValuePercent").alias("_l_hba1c")
+    )
     pats = r.patients.select(F.col("id").alias("patient_id"), F.col("code").alias("_pcode"))
-    cur = r.patient_versions.where(F.col("is_current")).select("patient_id", "source_id", "weight", "height", "hba1c_latest")
+    cur = r.stored_patient_versions.where(F.col("is_current")).select("patient_id", "source_id", "weight", "height", "hba1c_latest")
     pairs = latest.join(pats, latest["code"] == pats["_pcode"], "inner").join(cur, "patient_id", "inner")
-    fields = (("weight", latest["weight"], "weight"), ("height", latest["height"], "height"), ("hba1c", latest["hbalcValuePercent"], "hba1c_latest"))
+    fields = (("weight", "_l_weight", "weight"), ("height", "_l_height", "height"), ("hba1c", "_l_hba1c", "hba1c_latest"))
     diffs = F.array(*[
         F.struct(F.lit(name).alias("field"), C.to_measure(lv).alias("latest_value"), F.col(vc).cast("decimal(9,3)").alias("version_value"))
         for name, lv, vc in fields
