@@ -203,7 +203,9 @@ def clean_identifier(c: ColumnOrName) -> Column:
     """Identity numbers for matching: NULL or blank gives NULL, otherwise upper-case with every
     character outside A-Z and 0-9 removed (so ``'---'`` gives ``''``)."""
     c = _col(c)
-    return F.when(F.length(F.trim(c)) > 0, F.regexp_replace(F.upper(c), "[^A-Z0-9]", ""))
+    # Drop everything but ASCII letters and digits before upper-casing, so that no non-ASCII letter
+    # can turn into ASCII ones (the German sharp s upper-cases to "SS").
+    return F.when(F.length(F.trim(c)) > 0, F.upper(F.regexp_replace(c, "[^A-Za-z0-9]", "")))
 
 
 def cast_to_text(c: ColumnOrName) -> Column:
@@ -215,8 +217,9 @@ def prefix_label(prefix: str, c: ColumnOrName) -> Column:
     return F.concat(F.lit(prefix), _col(c).cast("string"))
 
 
-# Shape of a well-formed e-mail address, tested against the whole stored value.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# Shape of a well-formed e-mail address, tested against the whole stored value (\z: no trailing
+# line break either).
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def email_is_valid(c: ColumnOrName) -> Column:

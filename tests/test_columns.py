@@ -57,8 +57,8 @@ def test_bmi(spark, w, h, expected):
 
 
 def test_clean_identifier(spark):
-    got = _one(spark, C.clean_identifier("n"), [(" 12-34 v ",), ("   ",), ("---",), (None,), ("abéc",)], "n string")
-    assert got == ["1234V", None, "", None, "ABC"]
+    got = _one(spark, C.clean_identifier("n"), [(" 12-34 v ",), ("   ",), ("---",), (None,), ("abéc",), ("straße",)], "n string")
+    assert got == ["1234V", None, "", None, "ABC", "STRAE"]
     again = _one(spark, C.clean_identifier("n"), [("1234V",)], "n string")
     assert again == ["1234V"]
 
