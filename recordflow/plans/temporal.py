@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import columns as C
 from recordflow.operators import history as H
 from recordflow.operators.scan import ordered_scan
-from recordflow.plans.registry import Registry, normalized
+from recordflow.plans.registry import VERSION_COLUMNS, Registry, normalized
 from recordflow.session import job_dir
 from recordflow.sources.publish import write_table
 
@@ -159,7 +159,7 @@ def merge_increment(r: Registry, existing: DataFrame, inc_history: DataFrame, in
     f = all_followups.join(codes, C.null_text("code") == F.col("_touched_code"), "left_semi")
     rebuilt = r.versions_from(r.visits(h, f))
     kept = existing.join(touched, "patient_id", "left_anti")
-    return kept.unionByName(rebuilt)
+    return kept.unionByName(rebuilt).select(*VERSION_COLUMNS)
 
 
 def clustered_version_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import columns as C
-from recordflow.plans.registry import SOURCE_FOLLOWUP, SOURCE_HISTORY, Registry
+from recordflow.plans.registry import SOURCE_FOLLOWUP, SOURCE_HISTORY, VERSION_COLUMNS, Registry
 from recordflow.session import job_dir, use_utc
 from recordflow.sources.exports import read_table, table_path
 
@@ -240,7 +240,7 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
             touched = registry.patients.join(codes, F.col("code") == F.col("_touched_code"), "left_semi").select(
                 F.col("id").alias("patient_id")
             )
-            rebuilt = previous.join(touched, "patient_id", "left_anti").unionByName(rebuilt)
+            rebuilt = previous.join(touched, "patient_id", "left_anti").unionByName(rebuilt).select(*VERSION_COLUMNS)
         name = f"batch={batch_id}-{uuid.uuid4().hex}"
         rebuilt.write.mode("overwrite").parquet(f"{root}/versions/{name}")
         spark.createDataFrame([(name,)], "snapshot string").coalesce(1).write.mode("overwrite").parquet(pointer)
