@@ -56,9 +56,9 @@ def union_distinct(frames: Sequence[DataFrame], column: str) -> DataFrame:
     return out.distinct()
 
 
-def global_sequence(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows 1..n in ``order`` without funnelling them through one task: rows are
-    range-partitioned, numbered within each range and shifted by the sizes of earlier ranges."""
+def global_sequence(df: DataFrame, order: Sequence[tuple[str, bool]], name: str) -> DataFrame:
+    """Number all rows 1..n in ``order`` without funnelling a large input through one task: rows are
+    split into key ranges, numbered within each range and shifted by the sizes of earlier ranges."""
     return ordered_scan(df, [], order, number=name)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.scan import ordered_scan
+from recordflow.operators.scan import asc, ordered_scan
 
 
 def union_tagged(feeds: Mapping[str, DataFrame], tag_column: str = "source_type") -> DataFrame:
@@ -29,7 +29,7 @@ def scd2_history(df: DataFrame, key: str, ts: str, ties: Sequence[str] = ()) ->
     """Every record is a version: ``version_number`` 1..n per key by ascending ``ts`` (NULL last,
     then ``ties``), ``valid_from = ts``, ``valid_to`` = the next version's ``ts`` (NULL for the last)
     and ``is_current`` when ``valid_to`` is NULL. Equal times give empty intervals."""
-    order = [F.col(ts).asc_nulls_last(), *[F.col(t).asc() for t in ties]]
+    order = [asc(ts, nulls_last=True), *[asc(t) for t in ties]]
     scanned = ordered_scan(df, [key], order, number="version_number", lead={"valid_to": ts})
     return scanned.withColumn("valid_from", F.col(ts)).withColumn("is_current", F.col("valid_to").isNull())
 
@@ -89,7 +89,7 @@ def as_of_join(
     scanned = ordered_scan(
         stream,
         ["_asof_key"],
-        [F.col("_asof_t").asc(), F.col("_asof_kind").asc(), F.col("_asof_ord").asc(), F.col("_asof_probe").asc()],
+        [asc("_asof_t"), asc("_asof_kind"), asc("_asof_ord"), asc("_asof_probe")],
         carry={"_asof_match": "_asof_version"},
     )
     hits = scanned.where(F.col("_asof_kind") == 1).select(

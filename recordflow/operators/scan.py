@@ -4,53 +4,130 @@ A per-group window (``Window.partitionBy(group)``) sorts each group in one task.
 a large share of all rows - a placeholder patient code, a service account - that task holds the
 share too. :func:`ordered_scan` gives the same results with the work spread evenly:
 
-1. Range-partition on ``(group, order)``. Spark samples the full sort key, so the split points fall
-   inside hot groups and every partition ("segment") gets a similar number of rows.
-2. Run the window locally on ``(segment, group)``. Only a hot group spans several segments.
-3. Summarise each ``(segment, group)`` piece in one row (count, first values, last carried values)
-   and run a small window over the pieces of each group, which has at most one row per segment.
-4. Correct the pieces of groups that span segments with a broadcast of those corrections; that table
-   holds at most two rows per segment, so its size is bounded by the partition count, not the data.
+1. Count the rows. When they fit in one segment (``rows_per_segment``), no group can be larger than
+   that, and the plain window is used.
+2. Otherwise draw a deterministic sample of the full sort key ``(group, order)`` (rows are picked by a
+   hash of their key, not at random), sort it on the driver - it holds a few dozen keys per segment -
+   and take evenly spaced keys as segment bounds. Bounds fall inside hot groups because they are
+   quantiles of rows, not of groups.
+3. Give every row its segment with a binary search over the bounds written as a ``CASE`` tree, and
+   run the window locally on ``(segment, group)``: one hash shuffle, and only a hot group spans
+   several segments.
+4. Summarise each ``(segment, group)`` piece in one row and correct the pieces of groups that span
+   segments with a broadcast of those corrections; that table holds at most two rows per segment, so
+   its size is bounded by the segment count, not by the data.
+
+Segment ids are a pure function of each row's values, so every use of them agrees, including after
+a task is retried on another executor. The input is read more than once (count, sample, scan); pass
+a stored table or a cheap projection of one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SEG = "_scan_segment"
+DEFAULT_ROWS_PER_SEGMENT = 2_000_000
+SAMPLE_PER_SEGMENT = 64
+_HASH_SPACE = 1 << 30
+
+
+def asc(name: str, nulls_last: bool = False) -> tuple[str, bool]:
+    """An ascending sort key for :func:`ordered_scan` (NULL first unless ``nulls_last``)."""
+    return (name, nulls_last)
+
+
+def _order_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() if last else F.col(c).asc_nulls_first() for c, last in order]
+
+
+def _key_parts(group: Sequence[str], order: Sequence[tuple[str, bool]]) -> list[Column]:
+    """The sort key as (flag, value) pairs that compare like the window order, NULLs included."""
+    parts = []
+    for g in group:
+        parts += [F.col(g).isNotNull(), F.col(g)]
+    for c, last in order:
+        parts += [F.col(c).isNull() if last else F.col(c).isNotNull(), F.col(c)]
+    return [p.alias(f"k{i}") for i, p in enumerate(parts)]
+
+
+def _segment_expr(key: Column, bounds: list[Column]) -> Column:
+    """Number of bounds not greater than ``key``, as a balanced tree of comparisons."""
+
+    def node(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= bounds[mid], node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    return node(0, len(bounds))
+
+
+def segment_bounds(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]], segments: int, rows: int) -> list[Column]:
+    """Evenly spaced sort keys that split ``df`` into about ``segments`` ranges of equal size."""
+    parts = _key_parts(group, order)
+    values = [F.col(c) for c in group] + [F.col(c) for c, _ in order]
+    rate = min(1.0, SAMPLE_PER_SEGMENT * segments / max(rows, 1))
+    picked = df.select(F.struct(*parts).alias("k"), F.pmod(F.xxhash64(*values), F.lit(_HASH_SPACE)).alias("h"))
+    sample = [r.k for r in picked.where(F.col("h") < F.lit(int(rate * _HASH_SPACE))).select("k").orderBy("k").collect()]
+    if len(sample) < 2:
+        return []
+    key_type = picked.schema["k"].dataType
+    step = len(sample) / segments
+    chosen, seen = [], set()
+    for i in range(1, segments):
+        value = tuple(sample[min(int(i * step), len(sample) - 1)])
+        if value not in seen:
+            seen.add(value)
+            chosen.append(value)
+    return [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(value, key_type.fields)])
+        for value in chosen
+    ]
 
 
 def ordered_scan(
     df: DataFrame,
     group: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[tuple[str, bool]],
     *,
     number: str | None = None,
     lead: Mapping[str, str] | None = None,
     carry: Mapping[str, str] | None = None,
+    rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     segments: int | None = None,
 ) -> DataFrame:
     """Add per-group sequence columns to ``df`` without putting a whole group in one task.
 
-    ``group``: grouping column names. ``order``: sort expressions (e.g. ``F.col("t").asc_nulls_last()``);
-    make them a total order within a group for deterministic results. ``number``: name of a 1..n
-    column. ``lead``: ``{out: col}``, the next row's value of ``col`` in the group (NULL for the last).
+    ``group``: grouping column names. ``order``: ascending sort keys made with :func:`asc`; make
+    them a total order within a group for deterministic results. ``number``: name of a 1..n column.
+    ``lead``: ``{out: col}``, the next row's value of ``col`` in the group (NULL for the last).
     ``carry``: ``{out: col}``, the last non-NULL value of ``col`` among the rows before this one in
-    the group (NULL when there is none). ``segments``: range partitions (default: Spark's shuffle
-    partition count, which adaptive execution may coalesce).
+    the group (NULL when there is none). ``segments`` fixes the number of ranges instead of deriving
+    it from the row count and ``rows_per_segment``.
     """
     lead = dict(lead or {})
     carry = dict(carry or {})
     group = list(group)
     order = list(order)
 
-    ranged = df.repartitionByRange(segments, *group, *order) if segments else df.repartitionByRange(*group, *order)
-    ranged = ranged.withColumn(_SEG, F.spark_partition_id())
+    if segments is None:
+        rows = df.count()
+        segments = max(1, math.ceil(rows / rows_per_segment))
+    else:
+        rows = df.count() if segments > 1 else 0
+    bounds = segment_bounds(df, group, order, segments, rows) if segments > 1 else []
+    if not bounds:
+        return window_scan(df, group, order, number=number, lead=lead, carry=carry)
+
+    key = F.struct(*_key_parts(group, order))
+    ranged = df.withColumn(_SEG, _segment_expr(key, bounds))
 
-    w = Window.partitionBy(_SEG, *group).orderBy(*order)
+    w = Window.partitionBy(_SEG, *group).orderBy(*_order_columns(order))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_scan_lrn", F.row_number().over(w))
     local = local.withColumn("_scan_llast", F.lead(F.lit(1)).over(w).isNull())
@@ -69,8 +146,8 @@ def ordered_scan(
         )
     pieces = local.groupBy(_SEG, *group).agg(*aggs)
 
-    per_group = Window.partitionBy(*group)
-    pw = Window.partitionBy(*group).orderBy(_SEG)
+    per_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+    pw = per_group.orderBy(_SEG)
     pbefore = pw.rowsBetween(Window.unboundedPreceding, -1)
     corr = pieces.withColumn("_scan_npieces", F.count(F.lit(1)).over(per_group))
     corr = corr.where(F.col("_scan_npieces") > 1)
@@ -113,7 +190,7 @@ def ordered_scan(
 def window_scan(
     df: DataFrame,
     group: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[tuple[str, bool]],
     *,
     number: str | None = None,
     lead: Mapping[str, str] | None = None,
@@ -121,10 +198,11 @@ def window_scan(
 ) -> DataFrame:
     """The plain per-group window with the same outputs as :func:`ordered_scan`.
 
-    It sorts each whole group in one task; use it only where no group can be large, and as the
-    reference result in tests of :func:`ordered_scan`.
+    It sorts each whole group in one task; :func:`ordered_scan` uses it when the whole input fits in
+    one segment, and the tests use it as the reference result.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
+    cols = _order_columns(order)
+    w = Window.partitionBy(*group).orderBy(*cols) if group else Window.orderBy(*cols)
     out = df
     if number:
         out = out.withColumn(number, F.row_number().over(w).cast("long"))

@@ -10,7 +10,7 @@ from recordflow.functions import columns as C
 from recordflow.operators import quality as Q
 from recordflow.plans.registry import Registry
 from recordflow.session import ensure_checkpoint_dir, job_dir
-from recordflow.sources.exports import read_table
+from recordflow.sources.exports import read_table, spread
 from recordflow.sources.publish import write_table
 
 PATIENT_EXPORTS = ("patient_master", "patient_history", "patient_followups", "patient_latest")
@@ -162,21 +162,25 @@ def _profile_value(df: DataFrame, name: str):
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs (empty and ``'null'`` text included) and distinct other values of every column of
-    the four patient exports. Each table is unpivoted to (column, value) and counted per value with
-    partial aggregation, so a column's distinct values are never gathered in one place."""
+    the four patient exports.
+
+    Each table is unpivoted to (column, value) pairs with Spark's native unpivot and counted per
+    column. Distinct values are counted on a 96-bit fingerprint of each value (two independent
+    hashes), so the shuffle carries 12 bytes per cell instead of texts of up to tens of kilobytes;
+    partial aggregation removes repeats within each task first.
+    """
     out = None
     for table in PATIENT_EXPORTS:
-        df = read_table(spark, data_dir, table)
-        cells = df.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _profile_value(df, c).alias("value")) for c in df.columns]))
-        )
-        per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        per_column = per_value.groupBy("column_name").agg(
+        df = spread(read_table(spark, data_dir, table))
+        text = df.select(*[_profile_value(df, c).cast("string").alias(c) for c in df.columns])
+        cells = text.unpivot([], text.columns, "column_name", "value")
+        fp = F.when(F.col("value").isNotNull(), F.struct(F.xxhash64("value"), F.hash("value")))
+        per_value = cells.groupBy("column_name", fp.alias("fp")).agg(F.count(F.lit(1)).alias("n"))
+        part = per_value.groupBy("column_name").agg(
             F.sum("n").cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
-            F.count_if(F.col("value").isNotNull()).cast("long").alias("distinct_values"),
-        )
-        part = per_column.select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
+            F.coalesce(F.sum(F.when(F.col("fp").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+            F.count_if(F.col("fp").isNotNull()).cast("long").alias("distinct_values"),
+        ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from recordflow.functions import columns as C
 from recordflow.operators import dimensions as D
-from recordflow.operators.scan import ordered_scan
+from recordflow.operators.scan import asc, ordered_scan
 from recordflow.session import job_dir, resolve_run_ts, use_utc
 from recordflow.sources.exports import read_table
 
@@ -112,9 +112,9 @@ def normalized(df: DataFrame, columns) -> DataFrame:
     return C.normalize_text_columns(picked)
 
 
-def visit_order() -> list[Column]:
+def visit_order() -> list[tuple[str, bool]]:
     """Order of versions within a patient: visit time (NULL last), feed, record id."""
-    return [F.col("visit_date").asc_nulls_last(), F.col("source_type").asc(), F.col("source_id").asc()]
+    return [asc("visit_date", nulls_last=True), asc("source_type"), asc("source_id")]
 
 
 class Registry:
@@ -199,7 +199,7 @@ class Registry:
             self.owners, "owner", self.crosswalk,
             ["old_organization_code", "old_organization_id", "new_facility_code"],
         )
-        return D.global_sequence(unknown, [F.col("owner").asc()], "placeholder_number")
+        return D.global_sequence(unknown, [asc("owner")], "placeholder_number")
 
     @cached_property
     def facilities(self) -> DataFrame:
@@ -511,10 +511,17 @@ class Registry:
         }
         return v.select(*[cols[c].alias(c) for c in VERSION_COLUMNS])
 
+    def _stored_input(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once under a fresh name, so that the ordered scan's count, sample and main
+        pass read a stored table instead of recomputing joins."""
+        import uuid
+
+        return self._keep(df, f"{name}-{uuid.uuid4().hex}") if self.stored else df
+
     def versions_from(self, visits: DataFrame) -> DataFrame:
         """Number resolved visits into type-2 versions per patient (skew-proof ordered scan)."""
         scanned = ordered_scan(
-            visits,
+            self._stored_input(visits, "resolved_visits"),
             ["patient_id"],
             visit_order(),
             number="version_number",
@@ -556,9 +563,9 @@ class Registry:
         fanned = fanned.withColumn("fan_facility_id", F.coalesce(F.col("fan_facility_id"), F.col("current_facility_id")))
         fanned = fanned.withColumn("fan_facility_code", F.coalesce(F.col("fan_facility_code"), F.lit("")))
         scanned = ordered_scan(
-            fanned,
+            self._stored_input(fanned, "fanned_visits"),
             ["patient_id"],
-            [*visit_order(), F.col("fan_facility_code").asc(), F.col("fan_facility_id").asc()],
+            [*visit_order(), asc("fan_facility_code"), asc("fan_facility_id")],
             number="version_number",
             lead={"valid_to": "visit_date"},
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import columns as C
 from recordflow.operators import history as H
-from recordflow.operators.scan import ordered_scan
+from recordflow.operators.scan import asc, ordered_scan
 from recordflow.plans.registry import VERSION_COLUMNS, Registry, normalized
 from recordflow.session import job_dir
 from recordflow.sources.publish import write_table
@@ -115,7 +115,7 @@ def compact_versions(versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUM
     )
     totals = versions.groupBy(F.col("patient_id").alias("_tp")).agg(F.max("version_number").alias("_last_version"))
     runs = ordered_scan(
-        starts, ["patient_id"], [F.col("start_version").asc()],
+        starts, ["patient_id"], [asc("start_version")],
         number="version_number", lead={"valid_to": "valid_from", "_next_start": "start_version"},
     )
     runs = runs.join(totals, runs["patient_id"] == totals["_tp"], "left")

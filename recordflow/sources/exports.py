@@ -32,3 +32,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one export or reference table from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism, for wide per-row work (unpivoting,
+    hashing every cell). A table stored as one file is one task otherwise; a table that already has
+    enough partitions is returned unchanged, so large inputs pay no extra shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.dimensions import global_sequence
 from recordflow.operators.history import as_of_join, scd2_history
-from recordflow.operators.scan import ordered_scan, window_scan
+from recordflow.operators.scan import _SEG, _key_parts, _segment_expr, asc, ordered_scan, segment_bounds, window_scan
 
 
 def _hot_frame(spark, n=4000):
-    # One group holds 60% of the rows so that it spans many range partitions.
+    # One group holds 60% of the rows so that it spans many segments.
     return spark.range(n).select(
         F.when(F.col("id") % 10 < 6, F.lit("HOT")).otherwise(F.concat(F.lit("k"), (F.col("id") % 37).cast("string"))).alias("g"),
         F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 500).alias("t"),
@@ -27,7 +27,7 @@ def _same(a, b):
 
 def test_ordered_scan_matches_window_on_hot_group(spark):
     df = _hot_frame(spark)
-    order = [F.col("t").asc_nulls_last(), F.col("sid").asc()]
+    order = [asc("t", nulls_last=True), asc("sid")]
     kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
     for segments in (1, 3, 16):
         assert _same(ordered_scan(df, ["g"], order, segments=segments, **kw), window_scan(df, ["g"], order, **kw))
@@ -35,9 +35,10 @@ def test_ordered_scan_matches_window_on_hot_group(spark):
 
 def test_hot_group_is_split_across_segments(spark):
     df = _hot_frame(spark)
-    order = [F.col("t").asc_nulls_last(), F.col("sid").asc()]
-    ranged = df.repartitionByRange(16, "g", *order).select("g", F.spark_partition_id().alias("p"))
-    assert ranged.where(F.col("g") == "HOT").select("p").distinct().count() > 4
+    order = [asc("t", nulls_last=True), asc("sid")]
+    bounds = segment_bounds(df, ["g"], order, 16, df.count())
+    seg = df.select("g", _segment_expr(F.struct(*_key_parts(["g"], order)), bounds).alias(_SEG))
+    assert seg.where(F.col("g") == "HOT").select(_SEG).distinct().count() > 4
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -47,14 +48,14 @@ def test_hot_group_is_split_across_segments(spark):
 def test_ordered_scan_property(spark, rows, segments):
     data = [(g, t, f"{i:03d}", f) for i, (g, t, f) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, t int, sid string, fac string")
-    order = [F.col("t").asc_nulls_last(), F.col("sid").asc()]
+    order = [asc("t", nulls_last=True), asc("sid")]
     kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
     assert _same(ordered_scan(df, ["g"], order, segments=segments, **kw), window_scan(df, ["g"], order, **kw))
 
 
 def test_global_sequence(spark):
     df = spark.createDataFrame([(s,) for s in ["b", "a", "d", "c", "B"]], "s string")
-    got = sorted((r.s, r.n) for r in global_sequence(df, [F.col("s").asc()], "n").collect())
+    got = sorted((r.s, r.n) for r in global_sequence(df, [asc("s")], "n").collect())
     assert got == [("B", 1), ("a", 2), ("b", 3), ("c", 4), ("d", 5)]
 
 
