@@ -573,23 +573,3 @@ class Registry:
             "patient_version", F.col("patient_id"), F.col("source_type"), F.col("source_id"), F.col("fan_facility_id")
         )
         return self.version_columns(scanned, key, F.col("fan_facility_id"))
-
-    # --- written marts ----------------------------------------------------------------------------
-
-    def written_marts(self, root: str | None = None, names=("facilities", "users", "user_facilities", "patients", "patient_versions")) -> dict[str, DataFrame]:
-        """Write the marts once under ``root`` (a new folder under the shared work folder by
-        default) and return them read back from there.
-
-        Jobs that run many checks over the marts use this: every check then starts from a stored
-        table, so its plan is a scan rather than the full build, and a lost executor costs a re-read
-        rather than a rebuild.
-        """
-        from recordflow.sources.publish import write_table
-
-        base = (root or job_dir(self.spark, "registry_marts")).rstrip("/")
-        out = {}
-        for name in names:
-            path = f"{base}/{name}"
-            write_table(getattr(self, name), path)
-            out[name] = self.spark.read.parquet(path)
-        return out
