@@ -100,6 +100,7 @@ def ordered_scan(
     carry: Mapping[str, str] | None = None,
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     segments: int | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add per-group sequence columns to ``df`` without putting a whole group in one task.
 
@@ -108,13 +109,17 @@ def ordered_scan(
     ``lead``: ``{out: col}``, the next row's value of ``col`` in the group (NULL for the last).
     ``carry``: ``{out: col}``, the last non-NULL value of ``col`` among the rows before this one in
     the group (NULL when there is none). ``segments`` fixes the number of ranges instead of deriving
-    it from the row count and ``rows_per_segment``.
+    it from the row count and ``rows_per_segment``. ``max_rows`` is an upper bound on the input's
+    rows known without reading it (e.g. the row count of the tables it derives from); when it fits
+    in one segment the plain window is used without counting.
     """
     lead = dict(lead or {})
     carry = dict(carry or {})
     group = list(group)
     order = list(order)
 
+    if segments is None and max_rows is not None and max_rows <= rows_per_segment:
+        return window_scan(df, group, order, number=number, lead=lead, carry=carry)
     if segments is None:
         rows = df.count()
         segments = max(1, math.ceil(rows / rows_per_segment))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from recordflow.functions import columns as C
 from recordflow.operators import dimensions as D
-from recordflow.operators.scan import asc, ordered_scan
+from recordflow.operators.scan import DEFAULT_ROWS_PER_SEGMENT, asc, ordered_scan
 from recordflow.session import job_dir, resolve_run_ts, use_utc
 from recordflow.sources.exports import read_table
 
@@ -129,13 +129,14 @@ class Registry:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, run_ts: _dt.datetime | str | None = None,
-                 keep_versions: bool = False, stored: bool = True):
+                 keep_versions: bool = False, stored: bool = True, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.run_ts = resolve_run_ts(spark, run_ts)
         self.keep_versions = keep_versions
         self.stored = stored
+        self.rows_per_segment = rows_per_segment
         self._tables: dict[str, DataFrame] = {}
         self._store_dir: str | None = None
 
@@ -248,8 +249,8 @@ class Registry:
         dim = self.facilities.select(
             F.col("id").alias("facility_id"), F.col("code").alias("facility_code"), "mongodb_org_code", "mongodb_org_id"
         )
-        return self._keep(D.key_map(dim, ["facility_code", "mongodb_org_code", "mongodb_org_id"], ["facility_id", "facility_code"],
-                                    tie_break=[F.col("facility_code"), F.col("facility_id")]), "facility_keys")
+        return D.key_map(dim, ["facility_code", "mongodb_org_code", "mongodb_org_id"], ["facility_id", "facility_code"],
+                         tie_break=[F.col("facility_code"), F.col("facility_id")])
 
     @cached_property
     def default_facility_id(self) -> Column:
@@ -272,11 +273,11 @@ class Registry:
         roles = self.roles.select(F.col("_id").alias("_role_id"), F.col("name").alias("_role_name"))
         joined = users.join(roles, users["role"] == roles["_role_id"], "left")
         text = F.coalesce(F.col("_role_name"), F.col("role"))
-        return self._keep(joined.select(
+        return joined.select(
             *[F.col(c) for c in users.columns],
             text.alias("role_text"),
             C.classify_by_pattern(text, ROLE_RULES, DEFAULT_ROLE_ID).cast("int").alias("role_id"),
-        ), "user_roles")
+        )
 
     def facility_votes(self, distinct_owners: bool = False) -> DataFrame:
         """Per editing username, the facility it edited most: ``username, facility_id, facility_code, votes``.
@@ -331,11 +332,10 @@ class Registry:
     @cached_property
     def user_lookup(self) -> DataFrame:
         """``username -> user id``, one row per username (the smallest id if a name repeats)."""
-        return self._keep(
+        return (
             self.users.where(F.col("username").isNotNull())
             .groupBy("username")
-            .agg(F.min("id").alias("user_id")),
-            "user_lookup",
+            .agg(F.min("id").alias("user_id"))
         )
 
     @cached_property
@@ -373,12 +373,11 @@ class Registry:
     @cached_property
     def shared_codes(self) -> DataFrame:
         """Codes held by two or more patient documents."""
-        return self._keep(
+        return (
             self.patient_documents.where(F.col("code").isNotNull())
             .groupBy("code")
             .agg(F.count(F.lit(1)).alias("n_documents"))
-            .where(F.col("n_documents") > 1),
-            "shared_codes",
+            .where(F.col("n_documents") > 1)
         )
 
     @cached_property
@@ -518,15 +517,31 @@ class Registry:
 
         return self._keep(df, f"{name}-{uuid.uuid4().hex}") if self.stored else df
 
-    def versions_from(self, visits: DataFrame) -> DataFrame:
-        """Number resolved visits into type-2 versions per patient (skew-proof ordered scan)."""
+    def _feed_rows(self) -> int:
+        """Rows of both visit feeds as stored, an upper bound on the visits (Parquet footers only)."""
+        return self.table("patient_history").count() + self.table("patient_followups").count()
+
+    def _scan_input(self, visits: DataFrame, name: str, bound: int | None, fan: int = 1) -> tuple[DataFrame, int | None]:
+        """The ordered scan's input: the lazy plan when the row bound fits one segment, otherwise
+        a stored copy that the scan's count, sample and main pass read without recomputing joins."""
+        if bound is not None and bound * fan <= self.rows_per_segment:
+            return visits, bound * fan
+        return self._stored_input(visits, name), None
+
+    def versions_from(self, visits: DataFrame, max_rows: int | None = None) -> DataFrame:
+        """Number resolved visits into type-2 versions per patient (skew-proof ordered scan).
+        ``max_rows`` bounds the visits' row count (default: the feeds' stored row count)."""
+        bound = self._feed_rows() if max_rows is None else max_rows
+        scan_input, hint = self._scan_input(visits, "resolved_visits", bound)
         scanned = ordered_scan(
-            self._stored_input(visits, "resolved_visits"),
+            scan_input,
             ["patient_id"],
             visit_order(),
             number="version_number",
             lead={"valid_to": "visit_date"},
             carry={"carried_facility_id": "owner_facility_id"},
+            max_rows=hint,
+            rows_per_segment=self.rows_per_segment,
         )
         facility = F.coalesce(F.col("owner_facility_id"), F.col("carried_facility_id"), F.col("current_facility_id"))
         key = C.surrogate_key("patient_version", F.col("patient_id"), F.col("source_type"), F.col("source_id"))
@@ -562,12 +577,16 @@ class Registry:
         fanned = v.join(owned, "patient_id", "left")
         fanned = fanned.withColumn("fan_facility_id", F.coalesce(F.col("fan_facility_id"), F.col("current_facility_id")))
         fanned = fanned.withColumn("fan_facility_code", F.coalesce(F.col("fan_facility_code"), F.lit("")))
+        # Each visit is repeated at most once per facility.
+        scan_input, hint = self._scan_input(fanned, "fanned_visits", self._feed_rows(), fan=max(1, self.facilities.count()))
         scanned = ordered_scan(
-            self._stored_input(fanned, "fanned_visits"),
+            scan_input,
             ["patient_id"],
             [*visit_order(), asc("fan_facility_code"), asc("fan_facility_id")],
             number="version_number",
             lead={"valid_to": "visit_date"},
+            max_rows=hint,
+            rows_per_segment=self.rows_per_segment,
         )
         key = C.surrogate_key(
             "patient_version", F.col("patient_id"), F.col("source_type"), F.col("source_id"), F.col("fan_facility_id")

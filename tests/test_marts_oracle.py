@@ -37,3 +37,10 @@ def test_patients(case):
 def test_patient_versions(case):
     folder, r = case
     assert assert_same_rows(r.patient_versions, folder, S.PATIENT_VERSIONS_SQL) > 0
+
+
+def test_versions_over_many_segments(spark, data_root):
+    """Small segments force the split path: the placeholder patient spans many segments."""
+    folder = os.path.join(data_root, "sf0.01")
+    r = Registry(spark, folder, rows_per_segment=400)
+    assert assert_same_rows(r.patient_versions, folder, S.PATIENT_VERSIONS_SQL) > 0
