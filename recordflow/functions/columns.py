@@ -266,3 +266,26 @@ def surrogate_key(entity: str, *parts: ColumnOrName) -> Column:
 def typed_null(data_type: str) -> Column:
     """A NULL of a given type, for columns a target schema has but the source lacks."""
     return F.lit(None).cast(data_type)
+
+
+# --- table shape ----------------------------------------------------------------------------------
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename by an explicit map in one projection; unmapped columns keep their names."""
+    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
+
+
+def pad_to_schema(df: DataFrame, schema: T.StructType, constants: dict | None = None) -> DataFrame:
+    """``df`` with exactly the fields of ``schema``, in order: present columns are cast, constants
+    fill the named missing fields and every other missing field is a NULL of its type."""
+    constants = constants or {}
+    out = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            out.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+        elif f.name in constants:
+            out.append(F.lit(constants[f.name]).cast(f.dataType).alias(f.name))
+        else:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*out)

@@ -48,6 +48,17 @@ class SchemaMismatch(ValueError):
     """A declared column is missing or has another type."""
 
 
+def load_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """A header CSV (quoted fields, empty cells, UTF-8) with types inferred, text cells that are
+    empty or ``'null'`` as NULL. Use :func:`read_csv_export` when types are declared: inference
+    turns ids and phone numbers with leading zeros into numbers."""
+    raw = (
+        spark.read.option("header", True).option("inferSchema", True).option("multiLine", multiline)
+        .option("escape", '"').option("encoding", "UTF-8").csv(path)
+    )
+    return C.normalize_text_columns(raw)
+
+
 def read_csv_export(spark: SparkSession, path: str, declared: Mapping[str, str], multiline: bool = True) -> DataFrame:
     """A header CSV export read as text and cast to the declared types by column name.
 
