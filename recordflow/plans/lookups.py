@@ -7,7 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators import quality as Q
 from recordflow.plans.registry import Registry
+from recordflow.sources.publish import GateFailed
 
 # Published lookup tables and the reference table each one comes from.
 LOOKUP_SOURCES = {
@@ -26,8 +28,15 @@ def lookup_marts(r: Registry) -> dict[str, DataFrame]:
 
 
 def publish_lookup_tables(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The union of the published lookups: ``lookup, id, code, created_at, updated_at`` per row."""
+    """The union of the published lookups: ``lookup, id, code, created_at, updated_at`` per row.
+
+    Publication is refused (:class:`GateFailed`, nothing published) when an id or code of a lookup
+    is NULL or repeated.
+    """
     marts = lookup_marts(Registry.for_session(spark, data_dir, run_ts))
+    bad = Q.enforce_keys(marts, {name: ("id", "code") for name in marts}).limit(20).collect()
+    if bad:
+        raise GateFailed("lookups", [r.asDict() for r in bad])
     out = None
     for name, df in marts.items():
         part = df.select(F.lit(name).alias("lookup"), F.col("id").cast("int"), F.col("code"), "created_at", "updated_at")
