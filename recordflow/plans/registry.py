@@ -18,6 +18,7 @@ Rules worth knowing:
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -120,7 +121,7 @@ def visit_order() -> list[tuple[str, bool]]:
 class Registry:
     """Builds the registry marts from the exports in ``data_dir``.
 
-    Dimension marts (facilities, users, patients and their lookups) are written once, on first use,
+    Dimension marts (facilities, users and patients) are written once, on first use,
     to a new folder under the shared work folder and read back from there. Every later reference is
     then a Parquet scan: plans stay shallow, Spark knows their size when it chooses a join, and a
     lost executor costs a re-read rather than a rebuild. They are dimension-sized, so the writes are
@@ -368,7 +369,7 @@ class Registry:
         rank = F.struct(F.col("updatedTime"), F.col("updateSequence"))
         packed = F.struct(*[F.col(f"`{c}`") for c in master.columns])
         latest = master.groupBy("_id").agg(F.max_by(packed, rank).alias("_doc"))
-        return self._keep(latest.select("_doc.*"), "patient_documents")
+        return latest.select("_doc.*")
 
     @cached_property
     def shared_codes(self) -> DataFrame:
@@ -513,8 +514,6 @@ class Registry:
     def _stored_input(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` written once under a fresh name, so that the ordered scan's count, sample and main
         pass read a stored table instead of recomputing joins."""
-        import uuid
-
         return self._keep(df, f"{name}-{uuid.uuid4().hex}") if self.stored else df
 
     def _feed_rows(self) -> int:

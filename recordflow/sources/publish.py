@@ -104,15 +104,6 @@ def empty_table(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def rows_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when two tables hold the same multiset of rows."""
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-
-
-def stamp(df: DataFrame, **columns) -> DataFrame:
-    """Add literal columns (e.g. audit timestamps) to every row."""
-    return df.select("*", *[F.lit(v).alias(k) for k, v in columns.items()])
