@@ -76,3 +76,15 @@ def test_rename_and_pad(spark):
                            T.StructField("n", T.LongType()), T.StructField("email", T.StringType())])
     row = C.pad_to_schema(renamed, schema, {"country": "Sri Lanka"}).first()
     assert tuple(row) == ("x", "Sri Lanka", 1, None)
+
+
+def test_publish_catalog_table_with_comment(spark):
+    from recordflow.sources.publish import namespace, publish_catalog_table
+
+    assert namespace("  platform ") == "platform" and namespace(None) == "default"
+    df = spark.createDataFrame([("1", "a")], "id string, code string")
+    name = publish_catalog_table(spark, df, " platform ", "lookup_demo", comment="Made up for the test.")
+    assert name == "platform.lookup_demo"
+    assert spark.table(name).count() == 1
+    described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert described.get("Comment") == "Made up for the test."
