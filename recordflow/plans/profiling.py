@@ -164,23 +164,28 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs (empty and ``'null'`` text included) and distinct other values of every column of
     the four patient exports.
 
-    Each table is unpivoted to (column, value) pairs with Spark's native unpivot and counted per
-    column. Distinct values are counted on a 96-bit fingerprint of each value (two independent
-    hashes), so the shuffle carries 12 bytes per cell instead of texts of up to tens of kilobytes;
-    partial aggregation removes repeats within each task first.
+    Each row becomes (column position, 96-bit value fingerprint) pairs; they are counted per pair with
+    partial aggregation on primitive keys, then per column. The shuffle carries 16 bytes per distinct
+    cell instead of texts of up to tens of kilobytes, and column names are attached at the end from a
+    table with one row per column.
     """
     out = None
     for table in PATIENT_EXPORTS:
         df = spread(read_table(spark, data_dir, table))
-        text = df.select(*[_profile_value(df, c).cast("string").alias(c) for c in df.columns])
-        cells = text.unpivot([], text.columns, "column_name", "value")
-        fp = F.when(F.col("value").isNotNull(), F.struct(F.xxhash64("value"), F.hash("value")))
-        per_value = cells.groupBy("column_name", fp.alias("fp")).agg(F.count(F.lit(1)).alias("n"))
-        part = per_value.groupBy("column_name").agg(
+        texts = [_profile_value(df, c).cast("string") for c in df.columns]
+        cells = df.select(F.posexplode(F.array(*texts)).alias("pos", "value"))
+        per_value = cells.groupBy(
+            "pos", F.xxhash64("value").alias("h1"), F.hash("value").alias("h2"), F.col("value").isNull().alias("missing")
+        ).agg(F.count(F.lit(1)).alias("n"))
+        per_column = per_value.groupBy("pos").agg(
             F.sum("n").cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("fp").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
-            F.count_if(F.col("fp").isNotNull()).cast("long").alias("distinct_values"),
-        ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
+            F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+            F.count_if(~F.col("missing")).cast("long").alias("distinct_values"),
+        )
+        names = spark.createDataFrame(list(enumerate(df.columns)), "pos int, column_name string")
+        part = per_column.join(names, "pos").select(
+            F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values"
+        )
         out = part if out is None else out.unionByName(part)
     return out
 
