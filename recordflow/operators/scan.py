@@ -55,6 +55,18 @@ def _key_parts(group: Sequence[str], order: Sequence[tuple[str, bool]]) -> list[
     return [p.alias(f"k{i}") for i, p in enumerate(parts)]
 
 
+def _drop_repeats(df: DataFrame, w, order: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Drop rows whose order-key values all equal the previous row's in the window. Used when equal
+    keys mean copies of one record: the copies are neighbours in the window's order, so they go in
+    the same sort that numbers the rows, without a shuffle of their own."""
+    same = None
+    for c, _ in order:
+        eq = F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
+        same = eq if same is None else same & eq
+    first = F.lag(F.lit(1)).over(w).isNull()
+    return df.withColumn("_scan_repeat", ~first & same).where(~F.col("_scan_repeat")).drop("_scan_repeat")
+
+
 def _segment_expr(key: Column, bounds: list[Column]) -> Column:
     """Number of bounds not greater than ``key``, as a balanced tree of comparisons."""
 
@@ -101,6 +113,7 @@ def ordered_scan(
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     segments: int | None = None,
     max_rows: int | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add per-group sequence columns to ``df`` without putting a whole group in one task.
 
@@ -111,7 +124,8 @@ def ordered_scan(
     the group (NULL when there is none). ``segments`` fixes the number of ranges instead of deriving
     it from the row count and ``rows_per_segment``. ``max_rows`` is an upper bound on the input's
     rows known without reading it (e.g. the row count of the tables it derives from); when it fits
-    in one segment the plain window is used without counting.
+    in one segment the plain window is used without counting. With ``drop_repeats``, rows equal to
+    the previous row in the group on every order key are dropped first (copies of one record).
     """
     lead = dict(lead or {})
     carry = dict(carry or {})
@@ -119,7 +133,7 @@ def ordered_scan(
     order = list(order)
 
     if segments is None and max_rows is not None and max_rows <= rows_per_segment:
-        return window_scan(df, group, order, number=number, lead=lead, carry=carry)
+        return window_scan(df, group, order, number=number, lead=lead, carry=carry, drop_repeats=drop_repeats)
     if segments is None:
         rows = df.count()
         segments = max(1, math.ceil(rows / rows_per_segment))
@@ -127,13 +141,16 @@ def ordered_scan(
         rows = df.count() if segments > 1 else 0
     bounds = segment_bounds(df, group, order, segments, rows) if segments > 1 else []
     if not bounds:
-        return window_scan(df, group, order, number=number, lead=lead, carry=carry)
+        return window_scan(df, group, order, number=number, lead=lead, carry=carry, drop_repeats=drop_repeats)
 
     key = F.struct(*_key_parts(group, order))
     ranged = df.withColumn(_SEG, _segment_expr(key, bounds))
 
     w = Window.partitionBy(_SEG, *group).orderBy(*_order_columns(order))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
+    if drop_repeats:
+        # Copies have equal keys, hence one segment: dropping them per piece drops them per group.
+        ranged = _drop_repeats(ranged, w, order)
     local = ranged.withColumn("_scan_lrn", F.row_number().over(w))
     local = local.withColumn("_scan_llast", F.lead(F.lit(1)).over(w).isNull())
     for out, src in lead.items():
@@ -200,6 +217,7 @@ def window_scan(
     number: str | None = None,
     lead: Mapping[str, str] | None = None,
     carry: Mapping[str, str] | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """The plain per-group window with the same outputs as :func:`ordered_scan`.
 
@@ -208,7 +226,7 @@ def window_scan(
     """
     cols = _order_columns(order)
     w = Window.partitionBy(*group).orderBy(*cols) if group else Window.orderBy(*cols)
-    out = df
+    out = _drop_repeats(df, w, order) if drop_repeats else df
     if number:
         out = out.withColumn(number, F.row_number().over(w).cast("long"))
     for name, src in (lead or {}).items():

@@ -435,12 +435,12 @@ class Registry:
     # --- versions ---------------------------------------------------------------------------------
 
     def visit_feed(self, name: str, source_type: str, rows: DataFrame | None = None) -> DataFrame:
-        """One visit feed in a common shape, each record once (repeats of an ``_id`` are copies)."""
+        """One visit feed in a common shape. Repeats of an ``_id`` are copies; they are kept here and
+        dropped by the numbering scan, in the same sort that orders each patient's visits."""
         df = rows if rows is not None else self.table(name)
         slots = C.slot_columns(df.columns, "macrovascularComplications")
         owner = ["owner"] if "owner" in df.columns else []
         feed = normalized(df, [*VISIT_TEXT_COLUMNS, *owner, *VISIT_VALUE_COLUMNS, *slots])
-        feed = feed.dropDuplicates(["_id"])
         return feed.select(
             F.lit(source_type).alias("source_type"),
             F.col("_id").alias("source_id"),
@@ -541,6 +541,7 @@ class Registry:
             carry={"carried_facility_id": "owner_facility_id"},
             max_rows=hint,
             rows_per_segment=self.rows_per_segment,
+            drop_repeats=True,
         )
         facility = F.coalesce(F.col("owner_facility_id"), F.col("carried_facility_id"), F.col("current_facility_id"))
         key = C.surrogate_key("patient_version", F.col("patient_id"), F.col("source_type"), F.col("source_id"))
@@ -586,6 +587,7 @@ class Registry:
             lead={"valid_to": "visit_date"},
             max_rows=hint,
             rows_per_segment=self.rows_per_segment,
+            drop_repeats=True,
         )
         key = C.surrogate_key(
             "patient_version", F.col("patient_id"), F.col("source_type"), F.col("source_id"), F.col("fan_facility_id")

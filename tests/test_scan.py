@@ -84,3 +84,17 @@ def test_as_of_join_matches_brute_force(spark):
             if vk == k and vf <= t and (vt is None or t < vt):
                 brute[pid] = tag
     assert got == sorted(brute.items())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 3)),
+                               st.integers(0, 6)), min_size=1, max_size=50),
+       segments=st.integers(1, 5))
+def test_drop_repeats_equals_distinct_input(spark, rows, segments):
+    # Repeated (g, t, id) rows are copies; each must be numbered once.
+    data = [(g, t, f"{i:02d}", f"f{i}") for g, t, i in rows]
+    df = spark.createDataFrame(data, "g string, t int, sid string, fac string")
+    order = [asc("t", nulls_last=True), asc("sid")]
+    kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
+    got = ordered_scan(df, ["g"], order, segments=segments, drop_repeats=True, **kw)
+    assert _same(got, window_scan(df.distinct(), ["g"], order, **kw))
