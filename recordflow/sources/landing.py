@@ -54,7 +54,8 @@ def load_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     turns ids and phone numbers with leading zeros into numbers."""
     raw = (
         spark.read.option("header", True).option("inferSchema", True).option("multiLine", multiline)
-        .option("escape", '"').option("encoding", "UTF-8").csv(path)
+        .option("escape", '"').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
     return C.normalize_text_columns(raw)
 
@@ -67,7 +68,8 @@ def read_csv_export(spark: SparkSession, path: str, declared: Mapping[str, str],
     """
     raw = (
         spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')
-        .option("encoding", "UTF-8").csv(path)
+        .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
     )
     return raw.select(*[
         (C.null_text(F.col(f"`{c}`")).cast(declared[c]) if c in declared and declared[c] != "string" else F.col(f"`{c}`")).alias(c)
