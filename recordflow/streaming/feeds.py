@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import columns as C
@@ -200,13 +200,22 @@ def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: st
 # --- the version history --------------------------------------------------------------------------
 
 
+# Buckets of the stored records (by patient code) and of the version snapshot (by patient id).
+BUCKETS = 64
+
+
+def _bucket(col: Column) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+
+
 def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the patient version history current as visit records arrive.
 
-    Each micro-batch is first stored under its batch id with the records already seen. The patients
-    the batch names are then rebuilt from all their records and the rest of the previous version
-    table is kept, giving a new snapshot; a small pointer names the current snapshot. A retried batch
-    rewrites its own folders, so the result after all input equals a full rebuild.
+    Each micro-batch is stored under its batch id, bucketed by patient code. The patients the batch
+    names are rebuilt from all their records - read from their code buckets only - and the version
+    snapshot is rewritten only for the patient buckets they fall in; a small pointer table names the
+    current folder of each bucket. A retried batch rewrites its own folders, so the result after all
+    input equals a full rebuild.
     """
     root = _folder(spark, "stream_patient_versions", out_dir)
     registry = Registry.for_session(spark, data_dir)
@@ -215,43 +224,52 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     wanted = [c for c in hist_cols if c in set(_VISIT_SOURCE_COLUMNS) or c.startswith("macrovascularComplications_")]
     wanted += [c for c in fol_cols if c.startswith("macrovascularComplications_") and c not in wanted]
     visits = visit_streams(spark, data_dir, wanted)
-    pointer = f"{root}/current_snapshot"
+    pointer_path = f"{root}/current_buckets"
 
-    def current_snapshot() -> DataFrame | None:
+    def pointers() -> dict[int, str]:
         try:
-            name = spark.read.parquet(pointer).first()["snapshot"]
+            return {r.bucket: r.folder for r in spark.read.parquet(pointer_path).collect()}
         except Exception:
-            return None
-        return spark.read.parquet(f"{root}/versions/{name}")
+            return {}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
-        seen = spark.read.parquet(f"{root}/seen").drop("batch")
-        codes = (
-            spark.read.parquet(f"{root}/seen/batch={batch_id}").select(C.null_text("code").alias("_touched_code"))
-            .where(F.col("_touched_code").isNotNull()).distinct()
-        )
-        mine = seen.join(codes, C.null_text("code") == F.col("_touched_code"), "left_semi")
+        batch_dir = f"{root}/seen/batch={batch_id}"
+        batch.withColumn("_code_bucket", _bucket(C.null_text("code"))).write.mode("overwrite").partitionBy("_code_bucket").parquet(batch_dir)
+        arrived = spark.read.parquet(batch_dir)
+        codes = arrived.select(C.null_text("code").alias("_touched_code")).where(F.col("_touched_code").isNotNull()).distinct()
+        code_buckets = [r[0] for r in arrived.select("_code_bucket").distinct().collect()]
+        seen = spark.read.parquet(f"{root}/seen").where(F.col("_code_bucket").isin(code_buckets))
+        mine = seen.join(codes, C.null_text("code") == F.col("_touched_code"), "left_semi").drop("batch", "_code_bucket")
         hist = mine.where(F.col("source_type") == SOURCE_HISTORY).drop("source_type")
         fol = mine.where(F.col("source_type") == SOURCE_FOLLOWUP).drop("source_type")
         rebuilt = registry.versions_from(registry.visits(hist, fol))
-        previous = current_snapshot()
-        if previous is not None:
-            touched = registry.patients.join(codes, F.col("code") == F.col("_touched_code"), "left_semi").select(
-                F.col("id").alias("patient_id")
-            )
-            rebuilt = previous.join(touched, "patient_id", "left_anti").unionByName(rebuilt).select(*VERSION_COLUMNS)
-        name = f"batch={batch_id}-{uuid.uuid4().hex}"
-        rebuilt.write.mode("overwrite").parquet(f"{root}/versions/{name}")
-        spark.createDataFrame([(name,)], "snapshot string").coalesce(1).write.mode("overwrite").parquet(pointer)
+        touched = registry.patients.join(codes, F.col("code") == F.col("_touched_code"), "left_semi").select(
+            F.col("id").alias("patient_id"), _bucket(F.col("id")).alias("_bucket")
+        )
+        buckets = sorted({r[0] for r in touched.select("_bucket").distinct().collect()})
+        if not buckets:
+            return
+        current = pointers()
+        previous = [current[b] for b in buckets if b in current]
+        if previous:
+            kept = spark.read.parquet(*previous).join(touched.select("patient_id"), "patient_id", "left_anti")
+            rebuilt = kept.select(*VERSION_COLUMNS).unionByName(rebuilt.select(*VERSION_COLUMNS))
+        folder = f"{root}/versions/batch={batch_id}-{uuid.uuid4().hex}"
+        rebuilt.withColumn("_bucket", _bucket(F.col("patient_id"))).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        written = {r[0] for r in spark.read.parquet(folder).select("_bucket").distinct().collect()}
+        for b in buckets:
+            if b in written:
+                current[b] = f"{folder}/_bucket={b}"
+            else:
+                current.pop(b, None)
+        spark.createDataFrame(sorted(current.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(pointer_path)
 
     _run(visits.writeStream.outputMode("append").foreachBatch(merge), f"{root}/checkpoint")
-    result = current_snapshot()
-    if result is None:
-        return registry.versions_from(registry.visits(
-            read_table(spark, data_dir, "patient_history").limit(0), read_table(spark, data_dir, "patient_followups").limit(0)
-        ))
-    return result
+    folders = list(pointers().values())
+    if not folders:
+        empty = read_table(spark, data_dir, "patient_history").limit(0)
+        return registry.versions_from(registry.visits(empty, read_table(spark, data_dir, "patient_followups").limit(0)))
+    return spark.read.parquet(*folders).select(*VERSION_COLUMNS)
 
 
 # Raw visit columns the version history reads.
