@@ -5,8 +5,10 @@ arrival order). Records may repeat and may arrive long after the visit they desc
 
 * repeats are removed with streaming de-duplication on (feed, record id), whose state lives in the
   checkpoint - no watermark is set, because a record is never too late to count;
-* results that change as records arrive are rewritten per micro-batch through ``foreachBatch`` into
+* results that change as records arrive are written per micro-batch through ``foreachBatch`` into
   a folder keyed by the batch id, so a retried batch replaces its own output instead of adding to it;
+  state tables are kept as one folder per key bucket, and a batch rewrites only the buckets it
+  touches;
 * every job keeps its checkpoint and output under one folder: run it again with the same
   ``out_dir`` and it resumes where it stopped.
 
@@ -30,6 +32,13 @@ from recordflow.sources.exports import read_table, table_path
 FEEDS = (("patient_history", SOURCE_HISTORY), ("patient_followups", SOURCE_FOLLOWUP))
 DAY_MS = 86_400_000
 
+# Buckets of the state tables that streams upsert into: a batch rewrites only the buckets it touches.
+BUCKETS = 64
+
+
+def _bucket(col: Column) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """An export table as an append-only file stream, oldest file first.
@@ -173,9 +182,48 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
 # --- current state per patient --------------------------------------------------------------------
 
 
+def _read_pointers(spark: SparkSession, path: str) -> dict[int, str]:
+    try:
+        return {r.bucket: r.folder for r in spark.read.parquet(path).collect()}
+    except Exception:
+        return {}
+
+
+def _write_pointers(spark: SparkSession, path: str, current: dict[int, str]) -> None:
+    spark.createDataFrame(sorted(current.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def upsert_buckets(spark: SparkSession, root: str, updates: DataFrame, key: str, batch_id: int) -> None:
+    """Replace the rows of ``updates``' keys in a table kept as one folder per key bucket, rewriting
+    only the buckets the updates fall in; ``root/current_buckets`` names each bucket's folder."""
+    pointer_path = f"{root}/current_buckets"
+    staged = updates.withColumn("_bucket", _bucket(F.col(key)))
+    buckets = sorted({r[0] for r in staged.select("_bucket").distinct().collect()})
+    if not buckets:
+        return
+    current = _read_pointers(spark, pointer_path)
+    previous = [current[b] for b in buckets if b in current]
+    merged = staged.drop("_bucket")
+    if previous:
+        kept = spark.read.parquet(*previous).join(merged.select(key), key, "left_anti")
+        merged = kept.select(*updates.columns).unionByName(merged)
+    folder = f"{root}/table/batch={batch_id}-{uuid.uuid4().hex}"
+    merged.withColumn("_bucket", _bucket(F.col(key))).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+    for b in buckets:
+        current[b] = f"{folder}/_bucket={b}"
+    _write_pointers(spark, pointer_path, current)
+
+
+def read_buckets(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_buckets`."""
+    folders = list(_read_pointers(spark, f"{root}/current_buckets").values())
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each patient code's latest visit record (by visit time, NULL last, then record id), kept up to
-    date as history records stream in in any order; repeats change nothing."""
+    date as history records stream in in any order; repeats change nothing. Each batch upserts only
+    the codes whose latest record changed, rewriting only their buckets of the state table."""
     root = _folder(spark, "stream_current_patient_state", out_dir)
     hist = stream_table(spark, data_dir, "patient_history")
     rows = hist.select(
@@ -188,26 +236,21 @@ def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: st
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        updates = batch.select(
             "code", F.col("m.k2").alias("source_id"), C.epoch_ms_to_timestamp("m.k1").alias("visit_time"),
             F.col("m.owner").alias("owner"), F.col("m.hbalcValuePercent").alias("hba1c"),
-        ).write.mode("overwrite").parquet(f"{root}/current")
+        )
+        upsert_buckets(spark, root, updates, "code", batch_id)
 
-    _run(latest.writeStream.outputMode("complete").foreachBatch(write), f"{root}/checkpoint")
-    return _read_batches(spark, f"{root}/current", "code string, source_id string, visit_time timestamp, owner string, hba1c double")
+    _run(latest.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
+    return read_buckets(spark, root, "code string, source_id string, visit_time timestamp, owner string, hba1c double").select(
+        "code", "source_id", "visit_time", "owner", "hba1c"
+    )
 
 
 # --- the version history --------------------------------------------------------------------------
 
 
-# Buckets of the stored records (by patient code) and of the version snapshot (by patient id).
-BUCKETS = 64
-
-
-def _bucket(col: Column) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
-
-
 def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the patient version history current as visit records arrive.
 
@@ -227,10 +270,7 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     pointer_path = f"{root}/current_buckets"
 
     def pointers() -> dict[int, str]:
-        try:
-            return {r.bucket: r.folder for r in spark.read.parquet(pointer_path).collect()}
-        except Exception:
-            return {}
+        return _read_pointers(spark, pointer_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch_dir = f"{root}/seen/batch={batch_id}"
@@ -262,7 +302,7 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
                 current[b] = f"{folder}/_bucket={b}"
             else:
                 current.pop(b, None)
-        spark.createDataFrame(sorted(current.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(pointer_path)
+        _write_pointers(spark, pointer_path, current)
 
     _run(visits.writeStream.outputMode("append").foreachBatch(merge), f"{root}/checkpoint")
     folders = list(pointers().values())
