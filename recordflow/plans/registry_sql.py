@@ -328,3 +328,19 @@ LEFT JOIN (SELECT owner, count(DISTINCT code) AS patients FROM (
 ROLE_ASSIGNMENT_SUMMARY_SQL = _CTES + f"""
 SELECT role_text, CAST({_ROLE} AS INTEGER) AS role_id, count(*) AS n_users FROM ur GROUP BY 1, 2
 """
+
+_LATEST_ONCE = f"""
+SELECT {_nt('code')} AS code, {_measure('weight')} AS w, {_measure('height')} AS h, {_measure('hbalcValuePercent')} AS a
+FROM patient_latest
+WHERE {_nt('code')} IN (SELECT {_nt('code')} FROM patient_latest WHERE {_nt('code')} IS NOT NULL GROUP BY 1 HAVING count(*) = 1)
+"""
+
+RECONCILE_LATEST_WITH_HISTORY_SQL = _WITH_VERSIONS + f"""
+, pairs AS (
+    SELECT l.*, v.source_id, v.weight AS vw, v.height AS vh, v.hba1c_latest AS va
+    FROM ({_LATEST_ONCE}) l JOIN patients p ON l.code = p.code JOIN versions v ON v.patient_id = p.id AND v.is_current
+)
+SELECT code, source_id, 'weight' AS field, w AS latest_value, vw AS version_value FROM pairs WHERE w IS DISTINCT FROM vw
+UNION ALL SELECT code, source_id, 'height', h, vh FROM pairs WHERE h IS DISTINCT FROM vh
+UNION ALL SELECT code, source_id, 'hba1c', a, va FROM pairs WHERE a IS DISTINCT FROM va
+"""

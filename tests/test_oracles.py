@@ -38,6 +38,7 @@ CASES = [
     (checks.audit_missing_facility, R.AUDIT_MISSING_FACILITY_SQL),
     (temporal.flagged_slices, R.FLAGGED_SLICES_SQL),
     (temporal.as_of_join, R.AS_OF_JOIN_SQL),
+    (temporal.reconcile_latest_with_history, R.RECONCILE_LATEST_WITH_HISTORY_SQL),
 ]
 
 

@@ -68,3 +68,18 @@ def test_late_arrivals_stream_equals_batch(spark, split_folder):
             C.epoch_ms_to_timestamp("createdTime").alias("visit_time"), C.epoch_ms_to_timestamp("updatedTime").alias("arrival_time"),
             F.floor(delay / 86_400_000).cast("long").alias("delay_days")))
     assert _same(streamed, parts[0].unionByName(parts[1]))
+
+
+def test_quarantine_stream_equals_batch(spark, split_folder):
+    streamed = feeds.stream_quarantine_invalid_records(spark, split_folder)
+    master = spark.read.parquet(os.path.join(split_folder, "patient_master.parquet"))
+    known = master.select(C.null_text("code").alias("k")).where(F.col("k").isNotNull()).distinct()
+    parts = []
+    for name, source in feeds.FEEDS:
+        df = spark.read.parquet(os.path.join(split_folder, f"{name}.parquet")).dropDuplicates(["_id"])
+        df = df.withColumn("code", C.null_text("code")).join(known, F.col("code") == F.col("k"), "left")
+        reason = (F.when(F.col("code").isNull(), "missing_code").when(F.col("createdTime").isNull(), "missing_time")
+                  .when(F.col("k").isNull(), "unknown_patient"))
+        parts.append(df.select(F.lit(source).alias("source_type"), F.col("_id").alias("source_id"), "code",
+                               reason.alias("reason")).where(F.col("reason").isNotNull()))
+    assert _same(streamed, parts[0].unionByName(parts[1]))
