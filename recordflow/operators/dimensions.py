@@ -47,6 +47,14 @@ def any_key_anti_join(values: DataFrame, column: str, dim: DataFrame, key_column
     return values.join(keys, values[column] == keys["_anti_key"], "left_anti")
 
 
+def default_member(dim: DataFrame, value: str, order: Sequence[Column], where: Column | None = None) -> Column:
+    """The ``value`` of the first dimension row in ``order`` (after ``where``) as a scalar column, to
+    fill keys that match nothing. It is an uncorrelated scalar subquery, computed once; an empty
+    dimension gives NULL."""
+    base = dim.where(where) if where is not None else dim
+    return base.orderBy(*order).limit(1).select(value).scalar()
+
+
 def union_distinct(frames: Sequence[DataFrame], column: str) -> DataFrame:
     """Distinct non-NULL values of one column across several tables (a one-column table)."""
     out = None

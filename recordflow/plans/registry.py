@@ -256,7 +256,7 @@ class Registry:
     @cached_property
     def default_facility_id(self) -> Column:
         """The first non-placeholder facility by code, as a scalar: where unknown owners land."""
-        return self.facilities.where(~F.col("is_unmapped")).orderBy("code").limit(1).select("id").scalar()
+        return D.default_member(self.facilities, "id", [F.col("code").asc()], where=~F.col("is_unmapped"))
 
     # --- users ------------------------------------------------------------------------------------
 

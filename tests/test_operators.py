@@ -94,3 +94,13 @@ def test_table_diff(spark):
     assert rows == {("2", "changed", ("s",)), ("3", "changed", ("n",)), ("4", "added", ())}
     removed = {(r.k, r.change) for r in Q.table_diff(b, a, "k", ["s", "n"]).collect() if r.change == "removed"}
     assert removed == {("4", "removed")}
+
+
+def test_default_member(spark):
+    dim = spark.createDataFrame([("f2", "B", False), ("f1", "A", True), ("f3", "C", False)], "id string, code string, flag boolean")
+    fact = spark.createDataFrame([("x", None), ("y", "f9")], "k string, fac string")
+    fallback = D.default_member(dim, "id", [F.col("code").asc()], where=~F.col("flag"))
+    got = {r.k: r.f for r in fact.select("k", F.coalesce(F.col("fac"), fallback).alias("f")).collect()}
+    assert got == {"x": "f2", "y": "f9"}
+    empty = D.default_member(dim.where(F.lit(False)), "id", [F.col("code").asc()])
+    assert fact.select(empty.alias("f")).first().f is None
