@@ -222,7 +222,7 @@ def window_scan(
     """The plain per-group window with the same outputs as :func:`ordered_scan`.
 
     It sorts each whole group in one task; :func:`ordered_scan` uses it when the whole input fits in
-    one segment, and the tests use it as the reference result.
+    one segment, and the tests use it as the expected result.
     """
     cols = _order_columns(order)
     w = Window.partitionBy(*group).orderBy(*cols) if group else Window.orderBy(*cols)

@@ -1,4 +1,4 @@
-"""Publishing the reference lookup tables with audit timestamps and key gates."""
+"""Publishing the lookup tables (units, lab test types) with audit timestamps and key gates."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from recordflow.operators import quality as Q
 from recordflow.plans.registry import Registry
 from recordflow.sources.publish import GateFailed
 
-# Published lookup tables and the reference table each one comes from.
+# Published lookup tables and the table each one comes from.
 LOOKUP_SOURCES = {
     "lookup_units": "measure_units",
     "lookup_test_types": "lab_test_types",

@@ -44,8 +44,8 @@ def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr
 
     Every node starts labelled with itself; each round gives every attribute the smallest label of
     its nodes and every node the smallest label of its attributes, until no label changes. Labels
-    are the smallest node id of each component. Lineage is cut with a reliable checkpoint every few
-    rounds. Returns ``node, component``.
+    are the smallest node id of each component. Lineage is cut with a reliable checkpoint after every
+    round. Returns ``node, component``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).where(F.col("a").isNotNull()).distinct()
