@@ -122,3 +122,39 @@ SELECT COALESCE(a.code, b.code) AS code,
 FROM {_diff_side('patient_master')} a FULL OUTER JOIN {_diff_side('patient_latest')} b ON a.code = b.code
 WHERE a.code IS NULL OR b.code IS NULL OR len(list_filter({_CHANGED}, lambda x: x IS NOT NULL)) > 0
 """
+
+_TEXT_NULL = "CAST(NULL AS VARCHAR)"
+
+STAGE_USERS_SQL = f"""
+SELECT {_nt('_id')} AS mongodb_user_id, {_nt('username')} AS username, {_nt('password')} AS password_hash,
+       {_nt('firstName')} AS first_name, {_nt('lastName')} AS last_name, {_nt('role')} AS mongodb_role_id,
+       epoch_ms(updatedTime) AS updated_at, {_nt('updatedBy')} AS updated_by, {_nt('updatedFrom')} AS updated_from,
+       {_nt('updatedCause')} AS updated_cause, updateSequence AS update_sequence,
+       {_TEXT_NULL} AS email, {_TEXT_NULL} AS phone, {_TEXT_NULL} AS title, {_TEXT_NULL} AS license_number,
+       {_TEXT_NULL} AS specialization, {_TEXT_NULL} AS department, {_TEXT_NULL} AS mongodb_organization_id,
+       FALSE AS mfa_enabled, TRUE AS is_active, CAST(NULL AS TIMESTAMP) AS created_at
+FROM staff_users
+"""
+
+_SLOTS = "[privileges_0, privileges_1, privileges_2, privileges_3]"
+
+STAGE_ROLES_SQL = f"""
+SELECT _id AS mongodb_role_id, name AS role_name,
+       list_filter({_SLOTS}, lambda x: x IS NOT NULL) AS privileges_array,
+       CAST(to_json(list_filter({_SLOTS}, lambda x: x IS DISTINCT FROM 'null')) AS VARCHAR) AS privileges_jsonb,
+       epoch_ms(updatedTime) AS updated_at, updatedBy AS updated_by, updatedFrom AS updated_from,
+       updatedCause AS updated_cause, updateSequence AS update_sequence, CAST(NULL AS TIMESTAMP) AS created_at
+FROM staff_roles
+"""
+
+STAGE_USER_PREFERENCES_SQL = """
+SELECT _id AS mongodb_preference_id, username, table_roles AS table_roles_state,
+       table_roles_pagination_range AS table_roles_pagination, table_users AS table_users_state, table_users_sort_column,
+       table_users_pagination_range AS table_users_pagination, table_patients AS table_patients_state,
+       table_patients_sort_column, table_patients_sort_direction, table_patients_filter_value AS table_patients_filter,
+       table_patients_pagination_range AS table_patients_pagination,
+       table_view_patient_records_sort_column AS patient_records_sort_column,
+       patient_info_panel_expanded AS patient_panel_expanded, epoch_ms(updatedTime) AS updated_at,
+       updatedBy AS updated_by, updatedFrom AS updated_from, updatedCause AS updated_cause, updateSequence AS update_sequence
+FROM staff_prefs
+"""

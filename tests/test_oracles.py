@@ -6,10 +6,13 @@ import os
 
 import pytest
 
-from recordflow.plans import checks, exports_sql as X, profiling, registry_sql as R, reports, temporal
+from recordflow.plans import checks, exports_sql as X, profiling, registry_sql as R, reports, staging, temporal
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (staging.stage_users, X.STAGE_USERS_SQL),
+    (staging.stage_roles, X.STAGE_ROLES_SQL),
+    (staging.stage_user_preferences, X.STAGE_USER_PREFERENCES_SQL),
     (checks.audit_duplicate_codes, X.AUDIT_DUPLICATE_CODES_SQL),
     (checks.check_not_null_keys, X.CHECK_NOT_NULL_KEYS_SQL),
     (checks.check_unique_keys, X.CHECK_UNIQUE_KEYS_SQL),
