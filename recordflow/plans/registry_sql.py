@@ -344,3 +344,73 @@ SELECT code, source_id, 'weight' AS field, w AS latest_value, vw AS version_valu
 UNION ALL SELECT code, source_id, 'height', h, vh FROM pairs WHERE h IS DISTINCT FROM vh
 UNION ALL SELECT code, source_id, 'hba1c', a, va FROM pairs WHERE a IS DISTINCT FROM va
 """
+
+AUDIT_ROW_COUNTS_SQL = _WITH_VERSIONS + """
+SELECT name, source_n, target_n, source_n - target_n AS difference FROM (
+    SELECT 'users' AS name, (SELECT count(*) FROM staff_users) AS source_n, (SELECT count(*) FROM users) AS target_n
+    UNION ALL SELECT 'patients', (SELECT count(*) FROM patient_master), (SELECT count(*) FROM patients)
+    UNION ALL SELECT 'facilities', (SELECT count(*) FROM org_crosswalk), (SELECT count(*) FROM facilities)
+    UNION ALL SELECT 'versions', (SELECT count(*) FROM patient_history) + (SELECT count(*) FROM patient_followups),
+                                 (SELECT count(*) FROM versions)
+)
+"""
+
+_RELATIONSHIPS = [
+    ("patient_versions", "versions", "patient_id", "patients"),
+    ("patient_versions", "versions", "facility_id", "facilities"),
+    ("patients", "patients", "current_facility_id", "facilities"),
+    ("users", "users", "primary_facility_id", "facilities"),
+    ("patients", "patients", "owner_user_id", "users"),
+    ("patient_versions", "versions", "created_by_user_id", "users"),
+]
+
+CHECK_RELATIONSHIPS_SQL = _WITH_VERSIONS + "\nUNION ALL\n".join(
+    f"SELECT '{table}.{col}->{parent}' AS rule, count(*) AS orphans FROM {cte} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT id FROM {parent})"
+    for table, cte, col, parent in _RELATIONSHIPS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = _WITH_VERSIONS + """
+SELECT 'facilities' AS table_name, 'type' AS column_name, 'hospital' AS value, count(*) AS n FROM facilities
+    WHERE 'hospital' NOT IN ('hospital', 'clinic', 'health_center', 'lab', 'pharmacy') GROUP BY 3
+UNION ALL SELECT 'users', 'role_id', CAST(role_id AS VARCHAR), count(*) FROM users
+    WHERE role_id IS NOT NULL AND role_id NOT BETWEEN 1 AND 8 GROUP BY 3
+UNION ALL SELECT 'patient_versions', 'source_type', source_type, count(*) FROM versions
+    WHERE source_type IS NOT NULL AND source_type NOT IN ('history', 'followup') GROUP BY 3
+"""
+
+_KEYS = [("facilities", "facilities", "id"), ("facilities", "facilities", "code"), ("users", "users", "id"),
+         ("users", "users", "username"), ("patients", "patients", "id"), ("patients", "patients", "code"),
+         ("patient_versions", "versions", "id"), ("lookup_units", "measure_units", "id"),
+         ("lookup_units", "measure_units", "code"), ("lookup_test_types", "lab_test_types", "id"),
+         ("lookup_test_types", "lab_test_types", "code")]
+
+ENFORCE_MART_KEYS_SQL = _WITH_VERSIONS + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS n "
+    f"FROM {cte} GROUP BY {col} HAVING {col} IS NULL OR count(*) > 1"
+    for table, cte, col in _KEYS
+)
+
+BUILD_USER_FACILITIES_SQL = _CTES + f"""
+SELECT {_key('user_facility', 'id', 'primary_facility_id')} AS id, id AS user_id, primary_facility_id AS facility_id,
+       TRUE AS is_primary, TRUE AS can_manage_patients, role_id IN (1, 2, 3, 7) AS can_view_all_patients,
+       role_id IN (1, 2, 4) AS can_transfer_patients, CAST(NULL AS TIMESTAMP) AS assignment_start_date,
+       CAST(NULL AS DATE) AS assignment_end_date, TRUE AS is_active, {_RUN_TS} AS assigned_at
+FROM users WHERE primary_facility_id IS NOT NULL
+"""
+
+PRIMARY_FACILITY_DISTINCT_VOTES_SQL = _CTES + f"""
+SELECT username, facility_id AS primary_facility_id, facility_code FROM (
+    SELECT su.username, fk.facility_id, fk.facility_code,
+           row_number() OVER (PARTITION BY su.username ORDER BY count(*) DESC, fk.facility_code ASC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT {_nt('updatedBy')} AS ub, {_nt('owner')} AS ow FROM patient_history) v
+    JOIN fkeys fk ON v.ow = fk.key JOIN su ON su.username = v.ub
+    WHERE v.ub IS NOT NULL AND v.ow IS NOT NULL
+    GROUP BY su.username, fk.facility_id, fk.facility_code
+) WHERE rn = 1
+"""
+
+PUBLISH_LOOKUP_TABLES_SQL = f"""
+SELECT 'lookup_units' AS lookup, id, code, {_RUN_TS} AS created_at, {_RUN_TS} AS updated_at FROM measure_units
+UNION ALL SELECT 'lookup_test_types', id, code, {_RUN_TS}, {_RUN_TS} FROM lab_test_types
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from recordflow.plans import checks, exports_sql as X, profiling, registry_sql as R, reports, staging, temporal
+from recordflow.plans import checks, exports_sql as X, lookups, marts, profiling, registry_sql as R, reports, staging, temporal
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -42,6 +42,13 @@ CASES = [
     (temporal.flagged_slices, R.FLAGGED_SLICES_SQL),
     (temporal.as_of_join, R.AS_OF_JOIN_SQL),
     (temporal.reconcile_latest_with_history, R.RECONCILE_LATEST_WITH_HISTORY_SQL),
+    (checks.audit_row_counts, R.AUDIT_ROW_COUNTS_SQL),
+    (checks.check_relationships, R.CHECK_RELATIONSHIPS_SQL),
+    (checks.check_accepted_values, R.CHECK_ACCEPTED_VALUES_SQL),
+    (checks.enforce_mart_keys, R.ENFORCE_MART_KEYS_SQL),
+    (marts.build_user_facilities, R.BUILD_USER_FACILITIES_SQL),
+    (marts.primary_facility_distinct_votes, R.PRIMARY_FACILITY_DISTINCT_VOTES_SQL),
+    (lookups.publish_lookup_tables, R.PUBLISH_LOOKUP_TABLES_SQL),
 ]
 
 
