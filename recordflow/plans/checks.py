@@ -11,6 +11,7 @@ from recordflow.operators.quality import ERROR, WARN, Rule
 from recordflow.plans.lookups import lookup_marts
 from recordflow.plans.marts import MART_KEYS
 from recordflow.plans.registry import Registry
+from recordflow.plans.registry_sql import quality_report_sql
 from recordflow.session import job_dir
 from recordflow.sources.exports import read_table
 from recordflow.sources.publish import store_failures as _store
@@ -62,6 +63,10 @@ MART_RULES: tuple[Rule, ...] = (
 )
 
 
+# The same tests stated in SQL over the exports, for the tests of quality_report.
+QUALITY_REPORT_SQL = quality_report_sql(MART_RULES)
+
+
 def registry_marts(r: Registry) -> dict[str, DataFrame]:
     """The published marts; the registry persists each on first use, so checks share one build."""
     return {

@@ -170,7 +170,7 @@ numbered AS (
 _RUN_TS = "TIMESTAMP '2026-08-01 00:00:00'"
 _TEXT = "CAST(NULL AS VARCHAR)"
 
-FACILITIES_SQL = _CTES + f"""
+_FACILITIES_SELECT = f"""
 SELECT id, legacy_facility_id, code, name, 'hospital' AS type, {_TEXT} AS address, {_TEXT} AS city, {_TEXT} AS district,
        {_TEXT} AS province, 'Sri Lanka' AS country, {_TEXT} AS postal_code, {_TEXT} AS phone, {_TEXT} AS email,
        {_TEXT} AS website, TRUE AS has_lab, TRUE AS has_pharmacy, FALSE AS has_imaging, mongodb_org_id, mongodb_org_code,
@@ -179,7 +179,9 @@ SELECT id, legacy_facility_id, code, name, 'hospital' AS type, {_TEXT} AS addres
 FROM facilities
 """
 
-USERS_SQL = _CTES + f"""
+FACILITIES_SQL = _CTES + _FACILITIES_SELECT
+
+_USERS_SELECT = f"""
 SELECT id, mongodb_user_id, username, password_hash, first_name, last_name, role_id, primary_facility_id,
        FALSE AS mfa_enabled, TRUE AS is_active, CAST(NULL AS TIMESTAMP) AS created_at, updated_at, {_TEXT} AS email,
        {_TEXT} AS title, {_TEXT} AS phone, {_TEXT} AS license_number, {_TEXT} AS specialization, {_TEXT} AS department,
@@ -189,7 +191,9 @@ SELECT id, mongodb_user_id, username, password_hash, first_name, last_name, role
 FROM users
 """
 
-PATIENTS_SQL = _CTES + f"""
+USERS_SQL = _CTES + _USERS_SELECT
+
+_PATIENTS_SELECT = f"""
 SELECT id, mongodb_patient_id, code, first_name, last_name, gender, date_of_birth, nic, {_TEXT} AS passport_number, phone,
        email, address, {_TEXT} AS city, {_TEXT} AS province, CAST(NULL AS INTEGER) AS occupation_type_id,
        CAST(NULL AS INTEGER) AS education_level_id, CAST(NULL AS INTEGER) AS marital_status_id,
@@ -198,6 +202,8 @@ SELECT id, mongodb_patient_id, code, first_name, last_name, gender, date_of_birt
 FROM patients
 """
 
+PATIENTS_SQL = _CTES + _PATIENTS_SELECT
+
 _VERSIONS_SELECT = f"""
 SELECT {_key('patient_version', 'patient_id', 'source_type', 'source_id')} AS id, patient_id,
        COALESCE(own_facility, carried, current_facility_id) AS facility_id, CAST(version_number AS BIGINT) AS version_number,
@@ -414,3 +420,31 @@ PUBLISH_LOOKUP_TABLES_SQL = f"""
 SELECT 'lookup_units' AS lookup, id, code, {_RUN_TS} AS created_at, {_RUN_TS} AS updated_at FROM measure_units
 UNION ALL SELECT 'lookup_test_types', id, code, {_RUN_TS}, {_RUN_TS} FROM lab_test_types
 """
+
+
+def _rule_sql(rule, cte: str) -> str:
+    col = rule.column
+    if rule.check == "not_null":
+        failures = f"(SELECT count(*) FROM {cte} WHERE {col} IS NULL)"
+    elif rule.check == "unique":
+        failures = f"(SELECT count(*) FROM (SELECT {col} FROM {cte} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))"
+    elif rule.check == "accepted_values":
+        allowed = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in rule.values)
+        failures = f"(SELECT count(DISTINCT {col}) FROM {cte} WHERE {col} IS NOT NULL AND {col} NOT IN ({allowed}))"
+    else:
+        parent = _MART_CTES[rule.parent]
+        failures = f"(SELECT count(*) FROM {cte} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {rule.parent_field} FROM {parent}))"
+    bad = "fail" if rule.severity == "error" else "warn"
+    return (f"SELECT '{rule.table}' AS table_name, '{col}' AS column_name, '{rule.check}' AS check_name, "
+            f"'{rule.severity}' AS severity, {failures} AS failures, "
+            f"CASE WHEN {failures} = 0 THEN 'pass' ELSE '{bad}' END AS status")
+
+
+_MART_CTES = {"facilities": "m_facilities", "users": "m_users", "patients": "m_patients", "patient_versions": "versions"}
+
+
+def quality_report_sql(rules) -> str:
+    """The declared tests over the marts as one statement: one row per rule."""
+    marts = (f", m_facilities AS ({_FACILITIES_SELECT}), m_users AS ({_USERS_SELECT}), "
+             f"m_patients AS ({_PATIENTS_SELECT})\n")
+    return _WITH_VERSIONS + marts + "\nUNION ALL\n".join(_rule_sql(r, _MART_CTES[r.table]) for r in rules)

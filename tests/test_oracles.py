@@ -49,6 +49,7 @@ CASES = [
     (marts.build_user_facilities, R.BUILD_USER_FACILITIES_SQL),
     (marts.primary_facility_distinct_votes, R.PRIMARY_FACILITY_DISTINCT_VOTES_SQL),
     (lookups.publish_lookup_tables, R.PUBLISH_LOOKUP_TABLES_SQL),
+    (checks.quality_report, checks.QUALITY_REPORT_SQL),
 ]
 
 
