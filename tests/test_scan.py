@@ -98,3 +98,9 @@ def test_drop_repeats_equals_distinct_input(spark, rows, segments):
     kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
     got = ordered_scan(df, ["g"], order, segments=segments, drop_repeats=True, **kw)
     assert _same(got, window_scan(df.distinct(), ["g"], order, **kw))
+
+
+def test_global_numbering_over_many_segments(spark):
+    df = spark.range(1200).select((F.col("id") * 7919 % 1201).cast("string").alias("s"))
+    got = ordered_scan(df, [], [asc("s")], number="n", segments=6)
+    assert _same(got, window_scan(df, [], [asc("s")], number="n"))
