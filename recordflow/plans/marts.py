@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from recordflow.operators import quality as Q
 from recordflow.plans.registry import Registry
-from recordflow.sources.publish import GateFailed, write_table
+from recordflow.sources.publish import GateFailed, write_version
 
 # Primary and unique keys of the published marts; a write is refused when any is NULL or repeated.
 MART_KEYS = {
@@ -122,9 +122,10 @@ def enforce_transfer_foreign_keys(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def publish_mart(df: DataFrame, path: str, table: str, keys=None) -> int:
-    """Write a mart as a full replacement after its key gate passes; returns the rows written.
+    """Publish a mart as the new current version at ``path`` after its key gate passes; returns the
+    rows written. Read it with :func:`recordflow.sources.publish.read_latest`.
 
-    The previous contents stay untouched when the gate fails (:class:`GateFailed` is raised before
+    The previous version stays current when the gate fails (:class:`GateFailed` is raised before
     anything is written).
     """
     keys = MART_KEYS.get(table, ()) if keys is None else keys
@@ -133,4 +134,4 @@ def publish_mart(df: DataFrame, path: str, table: str, keys=None) -> int:
         found = bad.limit(20).collect()
         if found:
             raise GateFailed(table, [r.asDict() for r in found])
-    return write_table(df, path)
+    return write_version(df, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from recordflow.plans.marts import MART_KEYS, build_patient_transfers
 from recordflow.plans.registry import Registry
 from recordflow.session import job_dir, resolve_run_ts
 from recordflow.sources import landing
-from recordflow.sources.publish import store_failures, with_column_metadata, write_table
+from recordflow.sources.publish import store_failures, with_column_metadata, write_table, write_version
 
 # Marts in build order, each with the marts its rows are built from.
 MART_INPUTS = {
@@ -55,12 +56,14 @@ def refresh_registry_marts(spark: SparkSession, data_dir: str, run_ts: _dt.datet
     ``mart, rows, status`` with status ``written`` or ``blocked``.
 
     ``out_dir`` defaults to a folder of the shared work folder fixed by the input folder and run
-    timestamp, so a rerun (also after a stop) replaces the same tables and never appends. A blocked
-    mart keeps its previous contents.
+    timestamp. Each mart is published as a new version under ``<out_dir>/marts/<mart>`` (read the
+    current one with ``read_latest``); a rerun, also after a stop, publishes identical versions and
+    never appends to one. A blocked mart keeps its previous version current.
     """
     ts = resolve_run_ts(spark, run_ts)
     root = (out_dir or job_dir(spark, "refresh", landing._stable_id(data_dir, ts.isoformat()))).rstrip("/")
-    landed = f"{root}/landed"
+    run = uuid.uuid4().hex
+    landed = f"{root}/landed/{run}"
     landing.land_registry_exports(spark, data_dir, landed)
     publish_staging_views_over(spark, landed)
 
@@ -79,7 +82,7 @@ def refresh_registry_marts(spark: SparkSession, data_dir: str, run_ts: _dt.datet
         if name in blocked:
             rows.append((name, df.count(), "blocked"))
         else:
-            rows.append((name, write_table(df, f"{root}/marts/{name}"), "written"))
+            rows.append((name, write_version(df, f"{root}/marts/{name}"), "written"))
     return spark.createDataFrame(rows, "mart string, rows bigint, status string")
 
 

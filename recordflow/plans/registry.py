@@ -167,7 +167,7 @@ class Registry:
         if self._store_dir is None:
             self._store_dir = job_dir(self.spark, "registry")
         path = f"{self._store_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     # --- inputs -----------------------------------------------------------------------------------

@@ -4,7 +4,7 @@ validate and write them as typed tables.
 Columns are always bound by name. A text cell that is empty or exactly ``'null'`` lands as NULL and
 nothing else changes (no trimming, case folding or Unicode normalisation). Export rows without an
 ``_id`` are written aside to a quarantine instead of being landed; reference tables quarantine
-nothing. Landing the same input again gives identical tables.
+nothing. Landing the same input again gives identical tables, in a new folder.
 """
 
 from __future__ import annotations
@@ -105,17 +105,18 @@ def land_table(df: DataFrame, table: str, target: str, quarantine: str | None) -
         F.coalesce(F.sum(per_row), F.lit(0)).alias("nulled"),
     ).first()
     clean = C.normalize_text_columns(df)
-    clean.where(~missing_id).write.mode("overwrite").parquet(target)
+    clean.where(~missing_id).write.mode("errorifexists").parquet(target)
     if quarantine:
-        clean.where(missing_id).write.mode("overwrite").parquet(quarantine)
+        clean.where(missing_id).write.mode("errorifexists").parquet(quarantine)
     return stats["read"], stats["read"] - stats["quarantined"], stats["quarantined"], stats["nulled"]
 
 
 def land_registry_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land every export and reference table of ``data_dir`` under ``out_dir`` (by default a folder
-    of the shared work folder fixed by the input folder, so a rerun replaces the same tables) and
-    report ``table_name, rows_read, rows_landed, rows_quarantined, cells_nulled``."""
-    root = (out_dir or job_dir(spark, "landing", _stable_id(data_dir))).rstrip("/")
+    """Land every export and reference table of ``data_dir`` under ``out_dir``, a new folder (by
+    default a new folder of the shared work folder; landing never replaces existing files), and
+    report ``table_name, rows_read, rows_landed, rows_quarantined, cells_nulled``. Landing the same
+    input again gives identical tables."""
+    root = (out_dir or job_dir(spark, "landing")).rstrip("/")
     rows = []
     for table in (*EXPORT_TABLES, *REFERENCE_TABLES):
         df = read_table(spark, data_dir, table)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +20,45 @@ class GateFailed(RuntimeError):
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as Parquet at ``path``, replacing what was there; returns the rows written.
+    """Write ``df`` as Parquet into a new folder ``path``; returns the rows written.
 
-    The row count is read back from the written files' footers, so the data is not computed twice.
+    The write fails instead of replacing anything already at ``path``: this library never removes
+    data it did not create in the same run. The row count is read back from the written files'
+    footers, so the data is not computed twice.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
+def _version_name() -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, path: str) -> int:
+    """Publish ``df`` as the new current version of the table at ``path`` (a full replacement for
+    readers of :func:`read_latest`); earlier versions stay untouched. Returns the rows written."""
+    return write_table(df, f"{path.rstrip('/')}/{_version_name()}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of a table published with :func:`write_version`."""
+    # Versions are read off the file listing, so an empty version (no rows) still counts.
+    files = spark.read.parquet(path).inputFiles()
+    found = {m.group(1) for f in files if (m := re.search(r"/version=([^/]+)/", f))}
+    if not found:
+        raise FileNotFoundError(f"no published version under {path}")
+    return f"{path.rstrip('/')}/version={max(found)}"
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table published with :func:`write_version`."""
+    return spark.read.parquet(latest_version(spark, path))
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` as a view with no stored data."""
     df.createOrReplaceTempView(name)
@@ -41,11 +72,12 @@ def namespace(layer: str | None, default: str = "default") -> str:
 
 
 def publish_catalog_table(spark: SparkSession, df: DataFrame, layer: str | None, name: str, comment: str | None = None) -> str:
-    """Save ``df`` as a managed table ``<namespace>.<name>`` (full replace), with an optional comment."""
+    """Save ``df`` as a new managed table ``<namespace>.<name>`` with an optional comment. An existing
+    table of that name is an error; this library does not drop data it did not create in the run."""
     ns = namespace(layer)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
     full = f"`{ns}`.`{name}`"
-    df.write.mode("overwrite").saveAsTable(f"{ns}.{name}")
+    df.write.mode("errorifexists").saveAsTable(f"{ns}.{name}")
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {full} IS '{escaped}'")
@@ -84,7 +116,7 @@ def with_column_metadata(df: DataFrame, descriptions: Mapping[str, str], pii: Se
 
 
 def store_failures(failing: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Write each rule's failing rows to ``<root>/<rule name>`` (full replace) and return
+    """Publish each rule's failing rows as the current version of ``<root>/<rule name>`` and return
     ``audit_table, rows_stored`` for the rules with failures. Empty results write nothing."""
     spark = None
     rows = []
@@ -92,7 +124,7 @@ def store_failures(failing: Mapping[str, DataFrame], root: str) -> DataFrame:
         spark = df.sparkSession
         if not df.limit(1).collect():
             continue
-        rows.append((name, write_table(df, f"{root.rstrip('/')}/{name}")))
+        rows.append((name, write_version(df, f"{root.rstrip('/')}/{name}")))
     if spark is None:
         raise ValueError("no rules given")
     return spark.createDataFrame(rows, "audit_table string, rows_stored bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordflow.plans import profiling, refresh
 from recordflow.plans.registry import Registry
 from recordflow.plans.temporal import merge_increment
-from recordflow.sources.publish import rows_equal
+from recordflow.sources.publish import read_latest, rows_equal
 
 CUTOFF = 1_704_067_200_000
 
@@ -37,12 +37,12 @@ def test_deduplicating_its_own_output_removes_nothing(spark, small_dir):
 def test_refresh_is_repeatable_and_blocks_failing_marts(spark, small_dir):
     out = tempfile.mkdtemp(prefix="refresh-")
     first = {r.mart: (r.rows, r.status) for r in refresh.refresh_registry_marts(spark, small_dir, out_dir=out).collect()}
-    snapshot = {m: spark.read.parquet(os.path.join(out, "marts", m)).collect() for m, (_, s) in first.items() if s == "written"}
+    snapshot = {m: read_latest(spark, os.path.join(out, "marts", m)).collect() for m, (_, s) in first.items() if s == "written"}
     second = {r.mart: (r.rows, r.status) for r in refresh.refresh_registry_marts(spark, small_dir, out_dir=out).collect()}
     assert first == second
     assert set(first) == {"facilities", "users", "user_facilities", "patients", "patient_versions", "patient_transfers",
                           "lookup_units", "lookup_test_types"}
     for mart, rows in snapshot.items():
-        again = spark.read.parquet(os.path.join(out, "marts", mart)).collect()
+        again = read_latest(spark, os.path.join(out, "marts", mart)).collect()
         assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, again), key=repr)
     assert first["facilities"][1] == "written"

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from recordflow.functions import columns as C
 from recordflow.functions.sql import register_sql_functions
 from recordflow.sources import landing
-from recordflow.sources.publish import GateFailed, rows_equal
+from recordflow.sources.publish import GateFailed, read_latest, rows_equal
 from recordflow.plans.marts import publish_mart
 
 
@@ -60,7 +60,10 @@ def test_publish_mart_refuses_bad_keys_and_keeps_previous(spark):
     bad = spark.createDataFrame([("1", "a"), ("1", "b")], "id string, code string")
     with pytest.raises(GateFailed):
         publish_mart(bad, f"{root}/facilities", "facilities")
-    assert rows_equal(spark.read.parquet(f"{root}/facilities"), good)
+    assert rows_equal(read_latest(spark, f"{root}/facilities"), good)
+    newer = spark.createDataFrame([("3", "c")], "id string, code string")
+    assert publish_mart(newer, f"{root}/facilities", "facilities") == 1
+    assert rows_equal(read_latest(spark, f"{root}/facilities"), newer)
 
 
 def test_sql_functions(spark):
