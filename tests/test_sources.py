@@ -91,3 +91,15 @@ def test_publish_catalog_table_with_comment(spark):
     assert spark.table(name).count() == 1
     described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert described.get("Comment") == "Made up for the test."
+
+
+def test_publish_catalog_table_refuses_to_replace(spark):
+    from pyspark.errors import AnalysisException
+
+    from recordflow.sources.publish import publish_catalog_table
+
+    df = spark.createDataFrame([("1",)], "id string")
+    publish_catalog_table(spark, df, "platform", "made_up_once")
+    with pytest.raises(AnalysisException):
+        publish_catalog_table(spark, df, "platform", "made_up_once")
+    assert spark.table("platform.made_up_once").count() == 1
