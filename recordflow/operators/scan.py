@@ -1,38 +1,33 @@
 """Skew-proof ordered scans within groups: numbering, next-row values and carried values.
 
-A per-group window (``Window.partitionBy(group)``) sorts each group in one task. When one group holds
-a large share of all rows - a placeholder patient code, a service account - that task holds the
-share too. :func:`ordered_scan` gives the same results with the work spread evenly:
-
-1. Count the rows. When they fit in one segment (``rows_per_segment``), no group can be larger than
-   that, and the plain window is used.
-2. Otherwise draw a deterministic sample of the full sort key ``(group, order)`` (rows are picked by a
-   hash of their key, not at random), sort it on the driver - it holds a few dozen keys per segment -
-   and take evenly spaced keys as segment bounds. Bounds fall inside hot groups because they are
-   quantiles of rows, not of groups.
-3. Give every row its segment with a binary search over the bounds written as a ``CASE`` tree, and
-   run the window locally on ``(segment, group)``: one hash shuffle, and only a hot group spans
-   several segments.
-4. Summarise each ``(segment, group)`` piece in one row and correct the pieces of groups that span
-   segments with a broadcast of those corrections; that table holds at most two rows per segment, so
-   its size is bounded by the segment count, not by the data.
-
-Segment ids are a pure function of each row's values, so every use of them agrees, including after
-a task is retried on another executor. The input is read more than once (count, sample, scan); pass
-a stored table or a cheap projection of one.
+A per-group window sorts each group in one task. When one group holds a large share of all rows - a
+placeholder patient code, a service account - that task holds the share too. :func:`ordered_scan` gives
+the same results with the work spread evenly:
+
+1. One pass over the sort keys counts each group and samples the keys of its rows by a hash. Only groups
+   larger than one piece are kept, each with the keys that split it into even pieces. That table has at
+   most one row for every ``rows_per_piece`` input rows.
+2. Every row gets its piece by a binary search in its group's split keys; all other groups are one piece.
+   The window then runs on (group, piece).
+3. A second pass over the sort keys of the large groups sums up each piece, and the first or last rows
+   of a piece take what they need from the pieces beside it.
+
+The piece of a row follows from its values, so all passes agree, also after a task is retried. The input is
+read three times, twice for its keys only.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SEG = "_scan_segment"
-DEFAULT_ROWS_PER_SEGMENT = 2_000_000
-SAMPLE_PER_SEGMENT = 64
+from recordflow.session import stored
+
+ROWS_PER_PIECE = 1_000_000
+SAMPLES_PER_PIECE = 16
+MOST_PIECES = 1 << 20
 _HASH_SPACE = 1 << 30
 
 
@@ -45,14 +40,12 @@ def _order_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if last else F.col(c).asc_nulls_first() for c, last in order]
 
 
-def _key_parts(group: Sequence[str], order: Sequence[tuple[str, bool]]) -> list[Column]:
-    """The sort key as (flag, value) pairs that compare like the window order, NULLs included."""
+def _key(order: Sequence[tuple[str, bool]]) -> Column:
+    """The sort key as one value that compares like the window order, NULLs included."""
     parts = []
-    for g in group:
-        parts += [F.col(g).isNotNull(), F.col(g)]
     for c, last in order:
         parts += [F.col(c).isNull() if last else F.col(c).isNotNull(), F.col(c)]
-    return [p.alias(f"k{i}") for i, p in enumerate(parts)]
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
 def _drop_repeats(df: DataFrame, w, order: Sequence[tuple[str, bool]]) -> DataFrame:
@@ -67,39 +60,33 @@ def _drop_repeats(df: DataFrame, w, order: Sequence[tuple[str, bool]]) -> DataFr
     return df.withColumn("_scan_repeat", ~first & same).where(~F.col("_scan_repeat")).drop("_scan_repeat")
 
 
-def _segment_expr(key: Column, bounds: list[Column]) -> Column:
-    """Number of bounds not greater than ``key``, as a balanced tree of comparisons."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= bounds[mid], node(mid + 1, hi)).otherwise(node(lo, mid))
-
-    return node(0, len(bounds))
-
-
-def segment_bounds(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]], segments: int, rows: int) -> list[Column]:
-    """Evenly spaced sort keys that split ``df`` into about ``segments`` ranges of equal size."""
-    parts = _key_parts(group, order)
-    values = [F.col(c) for c in group] + [F.col(c) for c, _ in order]
-    rate = min(1.0, SAMPLE_PER_SEGMENT * segments / max(rows, 1))
-    picked = df.select(F.struct(*parts).alias("k"), F.pmod(F.xxhash64(*values), F.lit(_HASH_SPACE)).alias("h"))
-    sample = [r.k for r in picked.where(F.col("h") < F.lit(int(rate * _HASH_SPACE))).select("k").orderBy("k").collect()]
-    if len(sample) < 2:
-        return []
-    key_type = picked.schema["k"].dataType
-    step = len(sample) / segments
-    chosen, seen = [], set()
-    for i in range(1, segments):
-        value = tuple(sample[min(int(i * step), len(sample) - 1)])
-        if value not in seen:
-            seen.add(value)
-            chosen.append(value)
-    return [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(value, key_type.fields)])
-        for value in chosen
-    ]
+def large_groups(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]], rows_per_piece: int) -> DataFrame:
+    """Groups of more than ``rows_per_piece`` rows: their columns as ``_scan_g0``, ..., an id and the split keys."""
+    rate = min(1.0, SAMPLES_PER_PIECE / rows_per_piece)
+    hashed = F.pmod(F.xxhash64(*group, *[c for c, _ in order]), F.lit(_HASH_SPACE))
+    counted = df.groupBy(*[F.col(g).alias(f"_scan_g{i}") for i, g in enumerate(group)]).agg(
+        F.count(F.lit(1)).alias("_scan_rows"),
+        F.array_sort(F.collect_set(F.when(hashed < int(rate * _HASH_SPACE), _key(order)))).alias("_scan_sample"),
+    )
+    bounds = F.filter("_scan_sample", lambda _, i: (i > 0) & (i % SAMPLES_PER_PIECE == 0))
+    return stored(
+        counted.where(F.col("_scan_rows") > rows_per_piece).select(
+            *[f"_scan_g{i}" for i in range(len(group))],
+            F.monotonically_increasing_id().alias("_scan_id"),
+            F.slice(bounds, 1, MOST_PIECES - 1).alias("_scan_bounds"),
+        ),
+        "large_groups",
+    )
+
+
+def _piece(key: Column, bounds: Column) -> Column:
+    """Number of ``bounds`` not greater than ``key``, by binary search."""
+    steps = F.array(*[F.lit(MOST_PIECES >> i) for i in range(1, MOST_PIECES.bit_length())])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda low, step: F.when((low + step <= F.size(bounds)) & (F.get(bounds, low + step - 1) <= key), low + step).otherwise(low),
+    )
 
 
 def ordered_scan(
@@ -110,10 +97,8 @@ def ordered_scan(
     number: str | None = None,
     lead: Mapping[str, str] | None = None,
     carry: Mapping[str, str] | None = None,
-    rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-    segments: int | None = None,
-    max_rows: int | None = None,
     drop_repeats: bool = False,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Add per-group sequence columns to ``df`` without putting a whole group in one task.
 
@@ -121,92 +106,58 @@ def ordered_scan(
     them a total order within a group for deterministic results. ``number``: name of a 1..n column.
     ``lead``: ``{out: col}``, the next row's value of ``col`` in the group (NULL for the last).
     ``carry``: ``{out: col}``, the last non-NULL value of ``col`` among the rows before this one in
-    the group (NULL when there is none). ``segments`` fixes the number of ranges instead of deriving
-    it from the row count and ``rows_per_segment``. ``max_rows`` is an upper bound on the input's
-    rows known without reading it (e.g. the row count of the tables it derives from); when it fits
-    in one segment the plain window is used without counting. With ``drop_repeats``, rows equal to
-    the previous row in the group on every order key are dropped first (copies of one record).
+    the group (NULL when there is none). With ``drop_repeats``, rows equal to the previous row in the
+    group on every order key are dropped first (copies of one record). ``rows_per_piece`` is how many
+    rows of one group a task may sort.
     """
-    lead = dict(lead or {})
-    carry = dict(carry or {})
+    lead, carry, order = dict(lead or {}), dict(carry or {}), list(order)
+    columns = df.columns
     group = list(group)
-    order = list(order)
-
-    if segments is None and max_rows is not None and max_rows <= rows_per_segment:
-        return window_scan(df, group, order, number=number, lead=lead, carry=carry, drop_repeats=drop_repeats)
-    if segments is None:
-        rows = df.count()
-        segments = max(1, math.ceil(rows / rows_per_segment))
-    else:
-        rows = df.count() if segments > 1 else 0
-    bounds = segment_bounds(df, group, order, segments, rows) if segments > 1 else []
-    if not bounds:
-        return window_scan(df, group, order, number=number, lead=lead, carry=carry, drop_repeats=drop_repeats)
-
-    key = F.struct(*_key_parts(group, order))
-    ranged = df.withColumn(_SEG, _segment_expr(key, bounds))
-
-    w = Window.partitionBy(_SEG, *group).orderBy(*_order_columns(order))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    if not group:
+        df, group = df.withColumn("_scan_all", F.lit(0)), ["_scan_all"]
+
+    large = large_groups(df, group, order, rows_per_piece)
+    of_group = [F.col(g).eqNullSafe(F.col(f"_scan_g{i}")) for i, g in enumerate(group)]
+    piece = F.when(F.col("_scan_id").isNotNull(), _piece(_key(order), F.col("_scan_bounds"))).alias("_scan_piece")
+
+    # One row per piece of a large group, with what it takes from the pieces before and after it.
+    needed = dict.fromkeys([*group, *[c for c, _ in order], *lead.values(), *carry.values()])
+    keys = df.select(*needed).join(large, of_group).select(*needed, "_scan_id", piece).withColumn("_scan_key", _key(order))
+    sums = [(F.count_distinct("_scan_key") if drop_repeats else F.count(F.lit(1))).alias("_scan_count")]
+    sums += [F.min_by(src, "_scan_key").alias(f"_scan_first_{out}") for out, src in lead.items()]
+    sums += [F.max_by(src, F.when(F.col(src).isNotNull(), F.col("_scan_key"))).alias(f"_scan_last_{out}") for out, src in carry.items()]
+    pieces = Window.partitionBy("_scan_id").orderBy("_scan_piece")
+    before = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    beside = keys.groupBy("_scan_id", "_scan_piece").agg(*sums).select(
+        F.col("_scan_id").alias("_scan_of"),
+        F.col("_scan_piece").alias("_scan_at"),
+        F.coalesce(F.sum("_scan_count").over(before), F.lit(0)).alias("_scan_before"),
+        *[F.lead(f"_scan_first_{out}").over(pieces).alias(f"_scan_next_{out}") for out in lead],
+        *[F.last(f"_scan_last_{out}", ignorenulls=True).over(before).alias(f"_scan_carried_{out}") for out in carry],
+    )
+    beside = stored(beside, "group_pieces")
+
+    rows = df.join(large, of_group, "left").select(*[F.col(f"`{c}`") for c in df.columns], "_scan_id", piece)
+    w = Window.partitionBy(*group, "_scan_piece").orderBy(*_order_columns(order))
     if drop_repeats:
-        # Copies have equal keys, hence one segment: dropping them per piece drops them per group.
-        ranged = _drop_repeats(ranged, w, order)
-    local = ranged.withColumn("_scan_lrn", F.row_number().over(w))
-    local = local.withColumn("_scan_llast", F.lead(F.lit(1)).over(w).isNull())
-    for out, src in lead.items():
-        local = local.withColumn(f"_scan_lead_{out}", F.lead(F.col(src)).over(w))
-    for out, src in carry.items():
-        local = local.withColumn(f"_scan_carry_{out}", F.last(F.col(src), ignorenulls=True).over(before))
-
-    # One row per (segment, group) piece.
-    aggs = [F.count(F.lit(1)).alias("_scan_cnt")]
-    for out, src in lead.items():
-        aggs.append(F.min_by(F.col(src), F.col("_scan_lrn")).alias(f"_scan_first_{out}"))
-    for out, src in carry.items():
-        aggs.append(
-            F.max_by(F.col(src), F.when(F.col(src).isNotNull(), F.col("_scan_lrn"))).alias(f"_scan_lastnn_{out}")
-        )
-    pieces = local.groupBy(_SEG, *group).agg(*aggs)
-
-    per_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    pw = per_group.orderBy(_SEG)
-    pbefore = pw.rowsBetween(Window.unboundedPreceding, -1)
-    corr = pieces.withColumn("_scan_npieces", F.count(F.lit(1)).over(per_group))
-    corr = corr.where(F.col("_scan_npieces") > 1)
-    corr_cols = [F.col(_SEG).alias("_scan_cseg"), *[F.col(g).alias(f"_scan_cg{i}") for i, g in enumerate(group)]]
-    corr = corr.withColumn("_scan_offset", F.coalesce(F.sum("_scan_cnt").over(pbefore), F.lit(0)))
-    corr_cols.append(F.col("_scan_offset"))
-    for out in lead:
-        corr = corr.withColumn(f"_scan_next_{out}", F.lead(F.col(f"_scan_first_{out}")).over(pw))
-        corr = corr.withColumn(f"_scan_hasnext_{out}", F.lead(F.lit(1)).over(pw).isNotNull())
-        corr_cols += [F.col(f"_scan_next_{out}"), F.col(f"_scan_hasnext_{out}")]
-    for out in carry:
-        corr = corr.withColumn(
-            f"_scan_carryin_{out}", F.last(F.col(f"_scan_lastnn_{out}"), ignorenulls=True).over(pbefore)
-        )
-        corr_cols.append(F.col(f"_scan_carryin_{out}"))
-    corr = corr.select(*corr_cols)
-
-    # Bounded by two pieces per segment, so broadcasting it is safe at any data size.
-    cond = [F.col(_SEG) == F.col("_scan_cseg")] + [
-        F.col(g).eqNullSafe(F.col(f"_scan_cg{i}")) for i, g in enumerate(group)
-    ]
-    joined = local.join(F.broadcast(corr), cond, "left")
-
-    out_cols = [F.col(f"`{c}`") for c in df.columns]
-    offset = F.coalesce(F.col("_scan_offset"), F.lit(0))
+        rows = _drop_repeats(rows, w, order)
+    so_far = w.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "*",
+        F.row_number().over(w).alias("_scan_number"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_scan_end"),
+        *[F.lead(src).over(w).alias(f"_scan_lead_{out}") for out, src in lead.items()],
+        *[F.last(src, ignorenulls=True).over(so_far).alias(f"_scan_carry_{out}") for out, src in carry.items()],
+    ).join(beside, (F.col("_scan_id") == F.col("_scan_of")) & (F.col("_scan_piece") == F.col("_scan_at")), "left")
+
+    made = {}
     if number:
-        out_cols.append((F.col("_scan_lrn") + offset).cast("long").alias(number))
+        made[number] = (F.col("_scan_number") + F.coalesce("_scan_before", F.lit(0))).cast("long")
     for out in lead:
-        spans = F.coalesce(F.col(f"_scan_hasnext_{out}"), F.lit(False))
-        out_cols.append(
-            F.when(F.col("_scan_llast") & spans, F.col(f"_scan_next_{out}"))
-            .otherwise(F.col(f"_scan_lead_{out}"))
-            .alias(out)
-        )
+        made[out] = F.when(F.col("_scan_end"), F.col(f"_scan_next_{out}")).otherwise(F.col(f"_scan_lead_{out}"))
     for out in carry:
-        out_cols.append(F.coalesce(F.col(f"_scan_carry_{out}"), F.col(f"_scan_carryin_{out}")).alias(out))
-    return joined.select(*out_cols)
+        made[out] = F.coalesce(f"_scan_carry_{out}", f"_scan_carried_{out}")
+    return rows.select(*[F.col(f"`{c}`") for c in columns], *[value.alias(out) for out, value in made.items()])
 
 
 def window_scan(
@@ -219,11 +170,8 @@ def window_scan(
     carry: Mapping[str, str] | None = None,
     drop_repeats: bool = False,
 ) -> DataFrame:
-    """The plain per-group window with the same outputs as :func:`ordered_scan`.
-
-    It sorts each whole group in one task; :func:`ordered_scan` uses it when the whole input fits in
-    one segment, and the tests use it as the expected result.
-    """
+    """The plain per-group window with the same outputs as :func:`ordered_scan`, for groups that are known
+    to be small. It sorts each whole group in one task."""
     cols = _order_columns(order)
     w = Window.partitionBy(*group).orderBy(*cols) if group else Window.orderBy(*cols)
     out = _drop_repeats(df, w, order) if drop_repeats else df

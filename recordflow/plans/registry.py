@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from recordflow.functions import columns as C
 from recordflow.operators import dimensions as D
-from recordflow.operators.scan import DEFAULT_ROWS_PER_SEGMENT, asc, ordered_scan
+from recordflow.operators.scan import ROWS_PER_PIECE, asc, ordered_scan
 from recordflow.session import job_dir, resolve_run_ts, use_utc
 from recordflow.sources.exports import read_table
 
@@ -130,14 +130,14 @@ class Registry:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, run_ts: _dt.datetime | str | None = None,
-                 keep_versions: bool = False, stored: bool = True, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT):
+                 keep_versions: bool = False, stored: bool = True, rows_per_piece: int = ROWS_PER_PIECE):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.run_ts = resolve_run_ts(spark, run_ts)
         self.keep_versions = keep_versions
         self.stored = stored
-        self.rows_per_segment = rows_per_segment
+        self.rows_per_piece = rows_per_piece
         self._tables: dict[str, DataFrame] = {}
         self._store_dir: str | None = None
 
@@ -511,36 +511,16 @@ class Registry:
         }
         return v.select(*[cols[c].alias(c) for c in VERSION_COLUMNS])
 
-    def _stored_input(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` written once under a fresh name, so that the ordered scan's count, sample and main
-        pass read a stored table instead of recomputing joins."""
-        return self._keep(df, f"{name}-{uuid.uuid4().hex}") if self.stored else df
-
-    def _feed_rows(self) -> int:
-        """Rows of both visit feeds as stored, an upper bound on the visits (Parquet footers only)."""
-        return self.table("patient_history").count() + self.table("patient_followups").count()
-
-    def _scan_input(self, visits: DataFrame, name: str, bound: int | None, fan: int = 1) -> tuple[DataFrame, int | None]:
-        """The ordered scan's input: the lazy plan when the row bound fits one segment, otherwise
-        a stored copy that the scan's count, sample and main pass read without recomputing joins."""
-        if bound is not None and bound * fan <= self.rows_per_segment:
-            return visits, bound * fan
-        return self._stored_input(visits, name), None
-
-    def versions_from(self, visits: DataFrame, max_rows: int | None = None) -> DataFrame:
-        """Number resolved visits into type-2 versions per patient (skew-proof ordered scan).
-        ``max_rows`` bounds the visits' row count (default: the feeds' stored row count)."""
-        bound = self._feed_rows() if max_rows is None else max_rows
-        scan_input, hint = self._scan_input(visits, "resolved_visits", bound)
+    def versions_from(self, visits: DataFrame) -> DataFrame:
+        """Number resolved visits into type-2 versions per patient (skew-proof ordered scan)."""
         scanned = ordered_scan(
-            scan_input,
+            visits,
             ["patient_id"],
             visit_order(),
             number="version_number",
             lead={"valid_to": "visit_date"},
             carry={"carried_facility_id": "owner_facility_id"},
-            max_rows=hint,
-            rows_per_segment=self.rows_per_segment,
+            rows_per_piece=self.rows_per_piece,
             drop_repeats=True,
         )
         facility = F.coalesce(F.col("owner_facility_id"), F.col("carried_facility_id"), F.col("current_facility_id"))
@@ -577,16 +557,13 @@ class Registry:
         fanned = v.join(owned, "patient_id", "left")
         fanned = fanned.withColumn("fan_facility_id", F.coalesce(F.col("fan_facility_id"), F.col("current_facility_id")))
         fanned = fanned.withColumn("fan_facility_code", F.coalesce(F.col("fan_facility_code"), F.lit("")))
-        # Each visit is repeated at most once per facility.
-        scan_input, hint = self._scan_input(fanned, "fanned_visits", self._feed_rows(), fan=max(1, self.facilities.count()))
         scanned = ordered_scan(
-            scan_input,
+            fanned,
             ["patient_id"],
             [*visit_order(), asc("fan_facility_code"), asc("fan_facility_id")],
             number="version_number",
             lead={"valid_to": "visit_date"},
-            max_rows=hint,
-            rows_per_segment=self.rows_per_segment,
+            rows_per_piece=self.rows_per_piece,
             drop_repeats=True,
         )
         key = C.surrogate_key(

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Audit timestamp used when a job is not given one. A fixed default keeps reruns byte-identical,
 # which the publishing jobs promise; pass ``run_ts`` (or set ``recordflow.run_ts``) for a real run.
@@ -71,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder under the shared folder for one job; a new run id gives a new folder."""
     return os.path.join(shared_dir(spark), job, run_id or uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared folder and read back.
+
+    Cuts the lineage: later steps see real sizes, and losing an executor costs a read instead of
+    a rebuild.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -39,8 +39,8 @@ def test_patient_versions(case):
     assert assert_same_rows(r.patient_versions, folder, S.PATIENT_VERSIONS_SQL) > 0
 
 
-def test_versions_over_many_segments(spark, data_root):
-    """Small segments force the split path: the placeholder patient spans many segments."""
+def test_versions_over_many_pieces(spark, data_root):
+    """With small pieces the placeholder patient spans many of them."""
     folder = os.path.join(data_root, "sf0.01")
-    r = Registry(spark, folder, rows_per_segment=400)
+    r = Registry(spark, folder, rows_per_piece=400)
     assert assert_same_rows(r.patient_versions, folder, S.PATIENT_VERSIONS_SQL) > 0

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.dimensions import global_sequence
 from recordflow.operators.history import as_of_join, scd2_history
-from recordflow.operators.scan import _SEG, _key_parts, _segment_expr, asc, ordered_scan, segment_bounds, window_scan
+from recordflow.operators.scan import _key, _piece, asc, large_groups, ordered_scan, window_scan
 
 
 def _hot_frame(spark, n=4000):
-    # One group holds 60% of the rows so that it spans many segments.
+    # One group holds 60% of the rows so that it spans many pieces.
     return spark.range(n).select(
         F.when(F.col("id") % 10 < 6, F.lit("HOT")).otherwise(F.concat(F.lit("k"), (F.col("id") % 37).cast("string"))).alias("g"),
         F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 500).alias("t"),
@@ -29,28 +29,38 @@ def test_ordered_scan_matches_window_on_hot_group(spark):
     df = _hot_frame(spark)
     order = [asc("t", nulls_last=True), asc("sid")]
     kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
-    for segments in (1, 3, 16):
-        assert _same(ordered_scan(df, ["g"], order, segments=segments, **kw), window_scan(df, ["g"], order, **kw))
+    for rows in (10_000, 1_000, 100):
+        assert _same(ordered_scan(df, ["g"], order, rows_per_piece=rows, **kw), window_scan(df, ["g"], order, **kw))
 
 
-def test_hot_group_is_split_across_segments(spark):
+def test_hot_group_is_split_into_even_pieces(spark):
     df = _hot_frame(spark)
     order = [asc("t", nulls_last=True), asc("sid")]
-    bounds = segment_bounds(df, ["g"], order, 16, df.count())
-    seg = df.select("g", _segment_expr(F.struct(*_key_parts(["g"], order)), bounds).alias(_SEG))
-    assert seg.where(F.col("g") == "HOT").select(_SEG).distinct().count() > 4
+    large = large_groups(df, ["g"], order, 200)
+    assert [r[0] for r in large.select("_scan_g0").collect()] == ["HOT"]
+    sizes = df.join(large, F.col("g") == F.col("_scan_g0")).groupBy(_piece(_key(order), F.col("_scan_bounds"))).count()
+    counts = [r["count"] for r in sizes.collect()]
+    assert len(counts) >= 6 and max(counts) < 1000
+
+
+def test_plan_does_not_grow_with_the_rows(spark):
+    def size(n, rows):
+        plan = ordered_scan(_hot_frame(spark, n), ["g"], [asc("t"), asc("sid")], number="rn", rows_per_piece=rows)
+        return len(plan._jdf.queryExecution().optimizedPlan().toString().splitlines())
+
+    assert size(400, 1_000) == size(4_000, 50)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.one_of(st.none(), st.integers(0, 5)),
                                st.one_of(st.none(), st.sampled_from(["x", "y"]))), min_size=1, max_size=60),
-       segments=st.integers(1, 6))
-def test_ordered_scan_property(spark, rows, segments):
+       piece=st.integers(1, 40))
+def test_ordered_scan_property(spark, rows, piece):
     data = [(g, t, f"{i:03d}", f) for i, (g, t, f) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, t int, sid string, fac string")
     order = [asc("t", nulls_last=True), asc("sid")]
     kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
-    assert _same(ordered_scan(df, ["g"], order, segments=segments, **kw), window_scan(df, ["g"], order, **kw))
+    assert _same(ordered_scan(df, ["g"], order, rows_per_piece=piece, **kw), window_scan(df, ["g"], order, **kw))
 
 
 def test_global_sequence(spark):
@@ -89,18 +99,18 @@ def test_as_of_join_matches_brute_force(spark):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 3)),
                                st.integers(0, 6)), min_size=1, max_size=50),
-       segments=st.integers(1, 5))
-def test_drop_repeats_equals_distinct_input(spark, rows, segments):
+       piece=st.integers(1, 40))
+def test_drop_repeats_equals_distinct_input(spark, rows, piece):
     # Repeated (g, t, id) rows are copies; each must be numbered once.
     data = [(g, t, f"{i:02d}", f"f{i}") for g, t, i in rows]
     df = spark.createDataFrame(data, "g string, t int, sid string, fac string")
     order = [asc("t", nulls_last=True), asc("sid")]
     kw = dict(number="rn", lead={"nt": "t"}, carry={"cf": "fac"})
-    got = ordered_scan(df, ["g"], order, segments=segments, drop_repeats=True, **kw)
+    got = ordered_scan(df, ["g"], order, rows_per_piece=piece, drop_repeats=True, **kw)
     assert _same(got, window_scan(df.distinct(), ["g"], order, **kw))
 
 
-def test_global_numbering_over_many_segments(spark):
+def test_global_numbering_over_many_pieces(spark):
     df = spark.range(1200).select((F.col("id") * 7919 % 1201).cast("string").alias("s"))
-    got = ordered_scan(df, [], [asc("s")], number="n", segments=6)
+    got = ordered_scan(df, [], [asc("s")], number="n", rows_per_piece=200)
     assert _same(got, window_scan(df, [], [asc("s")], number="n"))
