@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import language_id, mixing, phrases, secret_scan, sentencepiece_codec, simhash, token_files
+from recordflow.llm import language_id, mixing, passages, phrases, secret_scan, sentencepiece_codec, simhash, token_files, vector_search
 from recordflow.session import job_dir
 from recordflow.sources.exports import read_table
 
@@ -60,3 +60,15 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited text, with their likeness."""
     return phrases.compare_neighbours(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five closest embeddings, by inner product, of every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
