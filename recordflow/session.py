@@ -80,5 +80,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     a rebuild.
     """
     path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
