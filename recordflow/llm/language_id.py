@@ -24,9 +24,10 @@ UNDETERMINED = "und"
 # Documents of each language, on average, that the byte contexts are learned from. The model's size, and
 # with it what is collected and broadcast, is bounded by this number and not by the corpus.
 TRAINING_DOCUMENTS = 1_000
-# Best code length, in bits a byte, beyond which a text is in no learned language: random letters take
-# over 4.7 bits, prose in a learned language 2 to 3.
-MOST_BITS = 4.5
+# Best code length, in bits a byte, beyond which a text is in no learned language. Prose in a learned language
+# takes 2 to 3, a few words with a typing error or a key among them up to 9; random letters and other scripts
+# take more than 12, as every byte is a surprise in all contexts.
+MOST_BITS = 12.0
 
 _LETTER = re.compile(r"[^\W\d_]")
 # Bytes as the model sees them: digits alike, and ASCII punctuation and white space as a space.
@@ -183,7 +184,8 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
             for text, language in zip(*(column.to_pylist() for column in batch.columns)):
                 texts.setdefault(language, []).append(_prepared(text))
             for language, coded in texts.items():
-                keys, counts = np.unique(_strings(np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)), return_counts=True)
+                strings = [_strings(np.frombuffer(text, np.uint8).astype(np.int64)) for text in coded]
+                keys, counts = np.unique(np.concatenate(strings), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(keys)), pa.array(keys), pa.array(counts)], names=["language", "key", "n"])
 
     sample = rows.where(part < share[F.col("language")]).select("text", "language")

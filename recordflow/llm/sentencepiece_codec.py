@@ -158,7 +158,9 @@ class PieceCodes(WordCodes):
         self.unequal.clear()
 
     def code_of(self, word: str) -> bytes:
-        ids = [token.id for token in self.core.tokenize(MARK + word.replace(" ", MARK))]
+        if MARK in word:  # the same as a space to the model
+            raise UnevenSpaces
+        ids = [token.id for token in self.core.tokenize(MARK + word)]
         wanted = self.reference.encode(word)
         if ids != wanted:
             self.unequal.add(word)

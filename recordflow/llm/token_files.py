@@ -29,6 +29,8 @@ from recordflow.llm.word_codes import ByteLevelCodes
 
 # Documents read or written at a time by one task.
 STEP = 2_000
+# Stands for a missing document id, which the files cannot hold. It sorts first, like the null it replaces.
+NO_ID = -(1 << 63)
 
 
 @lru_cache(maxsize=2)
@@ -52,7 +54,7 @@ def write_corpus(
     """Tokenize ``documents`` into a new corpus under ``folder``, in ascending order of the integer ``id_column``.
 
     Each document gets its ids and then ``end_id``; a null or empty text has ``end_id`` alone. Rows with
-    equal ids follow each other in any order; rows without an id are an error. ``folder`` is a path or
+    equal ids follow each other in any order, and rows without an id come first. ``folder`` is a path or
     URI that every executor can write, and ``tokenizer_file`` a byte-level BPE file that each can read.
     """
     spark = documents.sparkSession
@@ -87,7 +89,7 @@ def write_corpus(
     store.create_dir(path, recursive=True)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+        documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
         .repartitionByRange(tasks, "id")
         .sortWithinPartitions("id")
     )
@@ -125,7 +127,7 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
                     sums = [zlib.crc32(tokens[a:b].astype("<u4")) for a, b in zip(cut[:-1], cut[1:])]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(ids[at : at + STEP], pa.int64()),
+                            pa.array(ids[at : at + STEP], pa.int64(), mask=ids[at : at + STEP] == NO_ID),
                             pa.array(cut[:-1] + row["base"], pa.int64()),
                             pa.array(np.diff(cut), pa.int64()),
                             pa.array(sums, pa.int64()),
