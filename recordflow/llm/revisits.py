@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.scan import ROWS_PER_PIECE, asc, ordered_scan
+from recordflow.session import stored
 
 # Headers of a 304 that replace those of the stored response. Those that describe the body keep their value.
 UPDATED = ("age", "cache-control", "date", "etag", "expires", "last-modified", "server", "set-cookie", "vary", "warning")
@@ -69,24 +70,28 @@ def resolve_revisits(captures: DataFrame, rows_per_piece: int = ROWS_PER_PIECE)
     changed = differs(F.col("source.digest"), F.col("sent.digest"))
     for name in ("etag", "last-modified"):
         changed = changed | differs(F.col("source.headers")[name], F.col("sent.headers")[name])
-    found = held.where("is_revisit = 1 and source is not null").select(
-        F.col("record_id").alias("of"), F.col("canonical_url").alias("at"), F.col("captured_at").alias("when"), "source", changed.alias("changed")
-    ).dropDuplicates(["of", "at", "when"])
-
-    bodies = rows.where(~revisit).select(F.col("record_id").alias("body_id"), F.col("canonical_url").alias("body_url"), F.col("body").alias("source_body"))
-    bodies = bodies.dropDuplicates(["body_id", "body_url"])
-    filled = found.where("not changed").join(
-        bodies, (F.col("source.record_id") == F.col("body_id")) & (F.col("at") == F.col("body_url")), "left"
-    ).unionByName(found.where("changed"), allowMissingColumns=True)
+    found = stored(
+        held.where("is_revisit = 1 and source is not null")
+        .select(F.col("record_id").alias("of"), F.col("canonical_url").alias("at"), F.col("captured_at").alias("when"), "source", changed.alias("changed"))
+        .dropDuplicates(["of", "at", "when"]),
+        "revisits",
+    )
 
     fresh = F.map_filter(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda name, _: name.isin(*UPDATED))
-    stored_headers = F.coalesce("source.headers", F.create_map().cast("map<string,string>"))
-    merged = F.map_concat(F.map_filter(stored_headers, lambda name, _: ~F.map_contains_key(fresh, name)), fresh)
+    old_headers = F.coalesce("source.headers", F.create_map().cast("map<string,string>"))
+    merged = F.map_concat(F.map_filter(old_headers, lambda name, _: ~F.map_contains_key(fresh, name)), fresh)
     resolved = F.col("source").isNotNull() & ~F.col("changed")
     full = rows.where(~revisit).select(*names, "canonical_url", F.lit(None).cast(rows.schema["record_id"].dataType).alias("source_id"), F.lit("full").alias("outcome"))
-    revisits = rows.where(revisit).join(
-        filled, (F.col("record_id") == F.col("of")) & (F.col("canonical_url") == F.col("at")) & (F.col("captured_at") == F.col("when")), "left"
-    ).select(
+    asked = rows.where(revisit).join(
+        found, (F.col("record_id") == F.col("of")) & (F.col("canonical_url") == F.col("at")) & (F.col("captured_at") == F.col("when")), "left"
+    )
+    # Only revisits that get a body meet the bodies; the others would all wait for one missing key.
+    bodies = rows.where(~revisit).select(
+        F.col("record_id").alias("body_id"), F.col("canonical_url").alias("body_url"), F.col("body").alias("source_body")
+    ).dropDuplicates(["body_id", "body_url"])
+    given = asked.where(resolved).join(bodies, (F.col("source.record_id") == F.col("body_id")) & (F.col("canonical_url") == F.col("body_url")), "left")
+    rest = asked.where(~F.coalesce(resolved, F.lit(False)))
+    revisits = given.unionByName(rest, allowMissingColumns=True).select(
         "record_id",
         "url",
         "captured_at",
