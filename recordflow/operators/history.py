@@ -7,12 +7,14 @@ entity with a large share of all records never lands in a single task.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.scan import asc, ordered_scan
+from recordflow.session import utc_instant
 
 
 def union_tagged(feeds: Mapping[str, DataFrame], tag_column: str = "source_type") -> DataFrame:
@@ -42,7 +44,7 @@ def valid_at(t: Column, valid_from: str = "valid_from", valid_to: str = "valid_t
 
 def snapshot_at(versions: DataFrame, t, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """The versions valid at instant ``t``: a filter that Parquet readers can use for row-group skipping."""
-    t_col = t if isinstance(t, Column) else F.lit(t).cast("timestamp")
+    t_col = t if isinstance(t, Column) else utc_instant(t) if isinstance(t, _dt.datetime) else F.lit(t).cast("timestamp")
     return versions.where(valid_at(t_col, valid_from, valid_to))
 
 

@@ -108,8 +108,12 @@ _DIFF_COLUMNS = ["firstName", "lastName", "gender", "dob", "owner", "status"]
 
 def _diff_side(table: str) -> str:
     cols = ", ".join((_nt(c) if c in ("firstName", "lastName", "gender", "owner") else c) + f" AS {c}" for c in _DIFF_COLUMNS)
-    return (f"(SELECT {_nt('code')} AS code, {cols} FROM {table} WHERE {_nt('code')} IN ("
-            f"SELECT {_nt('code')} FROM {table} WHERE {_nt('code')} IS NOT NULL GROUP BY 1 HAVING count(*) = 1))")
+    repeated = " UNION ALL ".join(
+        f"SELECT {_nt('code')} AS code FROM {t} WHERE {_nt('code')} IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+        for t in ("patient_master", "patient_latest")
+    )
+    return (f"(SELECT {_nt('code')} AS code, {cols} FROM {table} WHERE {_nt('code')} IS NOT NULL "
+            f"AND {_nt('code')} NOT IN (SELECT code FROM ({repeated})))")
 
 
 _CHANGED = "[" + ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _DIFF_COLUMNS) + "]"

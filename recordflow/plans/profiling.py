@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from recordflow.functions import columns as C
 from recordflow.operators import quality as Q
+from recordflow.operators.components import connected_components
 from recordflow.plans.registry import Registry
-from recordflow.session import ensure_checkpoint_dir, job_dir
+from recordflow.session import job_dir
 from recordflow.sources.exports import read_table, spread
 from recordflow.sources.publish import write_table
 
@@ -39,36 +40,6 @@ def duplicate_patients_by_nic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr", nodes: DataFrame | None = None) -> DataFrame:
-    """Connected components of nodes linked through shared attribute values (a bipartite graph).
-
-    Every node starts labelled with itself; each round gives every attribute the smallest label of
-    its nodes and every node the smallest label of its attributes, until no label changes. Labels
-    are the smallest node id of each component. Lineage is cut with a reliable checkpoint after every
-    round. Returns ``node, component``.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).where(F.col("a").isNotNull()).distinct()
-    base = (nodes.select(F.col(node).alias("n")) if nodes is not None else e.select("n")).distinct()
-    labels = base.withColumn("label", F.col("n")).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        attr_label = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel"))
-        offered = e.join(attr_label, "a").groupBy("n").agg(F.min("alabel").alias("offer"))
-        new = labels.join(offered, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
-            break
-        if rounds > 10_000:
-            raise RuntimeError("label propagation did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-
-
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient documents grouped, transitively, by shared cleaned identity number or phone number."""
     docs = Registry.for_session(spark, data_dir).patient_documents.select(
@@ -80,7 +51,12 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     phone = docs.where(F.col("contactNumber").isNotNull()).select(
         F.col("_id").alias("node"), F.concat(F.lit("phone:"), F.col("contactNumber")).alias("attr")
     )
-    comps = connected_components(nic.unionByName(phone), nodes=docs.select(F.col("_id").alias("node")))
+    shared = nic.unionByName(phone)
+    # Every document is linked to the first one with the same value: a value held by many makes no pairs.
+    firsts = shared.groupBy("attr").agg(F.min("node").alias("first"))
+    linked = connected_components(shared.join(firsts, "attr"), "node", "first")
+    everyone = docs.select(F.col("_id").alias("node")).distinct().join(linked, "node", "left")
+    comps = everyone.select("node", F.coalesce("component", "node").alias("component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("patient_doc_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
@@ -243,11 +219,12 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL codes and codes held by more than one row of either table are left out."""
     def side(name: str) -> DataFrame:
         df = C.normalize_text_columns(read_table(spark, data_dir, name).select("code", *DIFF_COLUMNS))
-        df = df.where(F.col("code").isNotNull())
-        once = df.groupBy("code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("code")
-        return df.join(once, "code", "left_semi")
+        return df.where(F.col("code").isNotNull())
 
-    return Q.table_diff(side("patient_master"), side("patient_latest"), "code", DIFF_COLUMNS)
+    old, new = side("patient_master"), side("patient_latest")
+    counts = [df.groupBy("code").count().where("count > 1").select("code") for df in (old, new)]
+    repeated = counts[0].unionByName(counts[1])
+    return Q.table_diff(*(df.join(repeated, "code", "left_anti") for df in (old, new)), "code", DIFF_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

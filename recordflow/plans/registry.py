@@ -18,19 +18,17 @@ Rules worth knowing:
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordflow.functions import columns as C
 from recordflow.operators import dimensions as D
 from recordflow.operators.scan import ROWS_PER_PIECE, asc, ordered_scan
-from recordflow.session import job_dir, resolve_run_ts, use_utc
-from recordflow.sources.exports import read_table
+from recordflow.session import job_dir, resolve_run_ts, use_utc, utc_instant
+from recordflow.sources.exports import EXPORT_TABLES, REFERENCE_TABLES, read_table, table_path
 
 # Role classification of back-office users: (patterns the lower-cased role text must match,
 # patterns it must not match, role id). The first matching rule wins; anything else gets 7.
@@ -118,6 +116,22 @@ def visit_order() -> list[tuple[str, bool]]:
     return [asc("visit_date", nulls_last=True), asc("source_type"), asc("source_id")]
 
 
+def input_files(spark: SparkSession, data_dir: str) -> frozenset[tuple[str, int, int]]:
+    """Name, size and modification time of every file of the registry's tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = set()
+    for name in (*EXPORT_TABLES, *REFERENCE_TABLES):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        store = path.getFileSystem(conf)
+        if store.exists(path):
+            files = store.listFiles(path, True)
+            while files.hasNext():
+                file = files.next()
+                found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(found)
+
+
 class Registry:
     """Builds the registry marts from the exports in ``data_dir``.
 
@@ -147,11 +161,11 @@ class Registry:
     def for_session(cls, spark: SparkSession, data_dir: str, run_ts: _dt.datetime | str | None = None) -> "Registry":
         """The registry of one export folder and run timestamp, shared by every job of a session.
 
-        An export folder is an immutable snapshot of one run's inputs, so its dimension marts are
-        built and stored once per session. Call :meth:`reset` if the files in a folder change.
+        Its dimension marts are built and stored once per session and state of the folder: when a file is
+        added, replaced or removed, the next job builds them anew.
         """
         resolved = resolve_run_ts(spark, run_ts)
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), resolved)
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), resolved, input_files(spark, data_dir))
         if key not in cls._shared:
             cls._shared[key] = cls(spark, data_dir, resolved)
         return cls._shared[key]
@@ -179,7 +193,7 @@ class Registry:
         return self._tables[name]
 
     def run_ts_col(self) -> Column:
-        return F.lit(self.run_ts).cast(T.TimestampType())
+        return utc_instant(self.run_ts)
 
     # --- facilities -------------------------------------------------------------------------------
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import columns as C
 from recordflow.plans.registry import Registry, normalized
+from recordflow.session import utc_instant
 
 
 def facility_visit_counts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def lost_to_followup(spark: SparkSession, data_dir: str, as_of: _dt.datetime | N
     (default: the end of the export period)."""
     r = Registry.for_session(spark, data_dir)
     as_of = as_of or _dt.datetime(2026, 8, 1)
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = utc_instant(as_of)
     last = r.stored_patient_versions.where(F.col("visit_date").isNotNull()).groupBy("patient_id").agg(F.max("visit_date").alias("last_visit"))
     pats = r.patients.where(F.col("is_active") & ~F.col("is_deceased")).select(F.col("id").alias("patient_id"), "code")
     j = pats.join(last, "patient_id", "inner")

@@ -7,7 +7,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Audit timestamp used when a job is not given one. A fixed default keeps reruns byte-identical,
 # which the publishing jobs promise; pass ``run_ts`` (or set ``recordflow.run_ts``) for a real run.
@@ -34,6 +35,14 @@ def resolve_run_ts(spark: SparkSession, run_ts: _dt.datetime | str | None) -> _d
     return run_ts
 
 
+def utc_instant(moment: _dt.datetime) -> Column:
+    """A timestamp column of one instant. A naive ``moment`` is in UTC, whatever the time zone of this machine."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=_dt.timezone.utc)
+    micros = (moment - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -58,16 +67,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: point the context at the shared folder when unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = os.path.join(shared_dir(spark), "checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder under the shared folder for one job; a new run id gives a new folder."""
     return os.path.join(shared_dir(spark), job, run_id or uuid.uuid4().hex)

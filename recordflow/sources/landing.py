@@ -21,7 +21,10 @@ from recordflow.session import job_dir
 from recordflow.sources.exports import EXPORT_TABLES, REFERENCE_TABLES, read_table
 
 # Epoch-millisecond times of the patient exports; they stay 64-bit integers.
-PATIENT_TIME_COLUMNS = ("createdTime", "updatedTime", "lastUpdatedTime", "dob", "deceasedDate", "hba1cDate")
+PATIENT_TIME_COLUMNS = (
+    "createdTime", "updatedTime", "lastUpdatedTime", "dob", "deceasedDate", "hba1cDate", "secondHba1cDate", "thirdHba1cDate",
+    "fourthHba1cDate", "cPeptideDoneAt", "gadDoneAt", "lastFollowupAt", "followUpTime",
+)
 
 # Declared types: every listed column must exist with this type. Phone numbers are text so that
 # leading zeros survive; sequence numbers and epoch times are 64-bit integers.

@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from recordflow.functions import columns as C
 from recordflow.plans.registry import SOURCE_FOLLOWUP, SOURCE_HISTORY, VERSION_COLUMNS, Registry
 from recordflow.session import job_dir, use_utc
 from recordflow.sources.exports import read_table, table_path
+from recordflow.sources.publish import read_latest, write_version
 
 FEEDS = (("patient_history", SOURCE_HISTORY), ("patient_followups", SOURCE_FOLLOWUP))
 DAY_MS = 86_400_000
@@ -60,11 +62,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
 def visit_streams(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Both visit feeds as one stream of ``source_type`` plus ``columns`` (missing ones NULL)."""
     out = None
+    kinds = {f.name: f.dataType for name, _ in FEEDS for f in read_table(spark, data_dir, name).schema}
     for name, source_type in FEEDS:
         s = stream_table(spark, data_dir, name)
         picked = s.select(
             F.lit(source_type).alias("source_type"),
-            *[(F.col(f"`{c}`") if c in s.columns else C.typed_null("string")).alias(c) for c in columns],
+            *[(F.col(f"`{c}`") if c in s.columns else F.lit(None).cast(kinds[c])).alias(c) for c in columns],
         )
         out = picked if out is None else out.unionByName(picked)
     return out
@@ -92,10 +95,18 @@ def _per_batch(path: str) -> Callable[[DataFrame, int], None]:
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path).drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed because no finished write is there yet. Any other failure must stop a job: taking
+    it for an empty table would lose what the table holds."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 # --- counts per day -------------------------------------------------------------------------------
 
 
@@ -159,7 +170,8 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
         read_table(spark, data_dir, "patient_master").select(C.null_text("code").alias("_known_code"))
         .where(F.col("_known_code").isNotNull()).distinct()
     )
-    visits = visit_streams(spark, data_dir, ["_id", "code", "createdTime", "updatedTime", "updatedBy", "owner"])
+    columns = dict.fromkeys(c for name, _ in FEEDS for c in read_table(spark, data_dir, name).columns)
+    visits = visit_streams(spark, data_dir, list(columns))
     checked = visits.withColumn("code", C.null_text("code")).dropDuplicates(["source_type", "_id"])
     checked = checked.join(known, checked["code"] == known["_known_code"], "left")
     reason = (
@@ -184,13 +196,16 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
 
 def _read_pointers(spark: SparkSession, path: str) -> dict[int, str]:
     try:
-        return {r.bucket: r.folder for r in spark.read.parquet(path).collect()}
-    except Exception:
+        return {r.bucket: r.folder for r in read_latest(spark, path).collect()}
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return {}
 
 
 def _write_pointers(spark: SparkSession, path: str, current: dict[int, str]) -> None:
-    spark.createDataFrame(sorted(current.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(path)
+    """Each write is a new version, so that a stop in its midst leaves the last one in place."""
+    write_version(spark.createDataFrame(sorted(current.items()), "bucket int, folder string").coalesce(1), path)
 
 
 def upsert_buckets(spark: SparkSession, root: str, updates: DataFrame, key: str, batch_id: int) -> None:
