@@ -12,7 +12,7 @@ from recordflow.plans.lookups import lookup_marts
 from recordflow.plans.marts import MART_KEYS
 from recordflow.plans.registry import Registry
 from recordflow.plans.registry_sql import quality_report_sql
-from recordflow.session import job_dir
+from recordflow.session import job_dir, stored
 from recordflow.sources.exports import read_table
 from recordflow.sources.publish import store_failures as _store
 
@@ -78,22 +78,25 @@ def registry_marts(r: Registry) -> dict[str, DataFrame]:
     }
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared tests on the built marts: failures, severity and status per rule."""
-    return Q.quality_report(registry_marts(Registry.for_session(spark, data_dir)), MART_RULES)
+def quality_report(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Run the declared tests on the built marts: failures, severity and status per rule. The failing rows
+    of each failed test are stored as by :func:`store_failures`."""
+    return run_mart_tests(Registry.for_session(spark, data_dir), audit_dir or job_dir(spark, "audit"))[0]
 
 
-def failing_rows_by_rule(r: Registry) -> dict[str, DataFrame]:
+def run_mart_tests(r: Registry, audit_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(the report of all declared tests, the audit tables written with the rows that failed)."""
     marts = registry_marts(r)
-    return {rule.name: rule.failing_rows(marts) for rule in MART_RULES}
+    report = stored(Q.quality_report(marts, MART_RULES), "quality_report")
+    failed = {f"{row.table_name}_{row.check_name}_{row.column_name}" for row in report.where("failures > 0").collect()}
+    return report, _store(r.spark, {rule.name: rule.failing_rows(marts) for rule in MART_RULES}, failed, audit_dir)
 
 
 def store_failures(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """Write the failing rows of each failed test to an audit table named ``<table>_<check>_<column>``
-    under ``audit_dir`` (a new folder under the shared work folder when not given)."""
-    r = Registry.for_session(spark, data_dir)
-    root = audit_dir or job_dir(spark, "audit")
-    return _store(failing_rows_by_rule(r), root)
+    under ``audit_dir`` (a new folder under the shared work folder when not given), replacing those of
+    an earlier run there."""
+    return run_mart_tests(Registry.for_session(spark, data_dir), audit_dir or job_dir(spark, "audit"))[1]
 
 
 # Export checks: identifiers and codes that must be present, by table.

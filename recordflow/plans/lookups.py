@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import quality as Q
 from recordflow.plans.registry import Registry
-from recordflow.sources.publish import GateFailed
+from recordflow.plans.marts import mart_path
+from recordflow.sources.publish import GateFailed, read_latest, write_version
 
 # Published lookup tables and the table each one comes from.
 LOOKUP_SOURCES = {
@@ -28,7 +29,8 @@ def lookup_marts(r: Registry) -> dict[str, DataFrame]:
 
 
 def publish_lookup_tables(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The union of the published lookups: ``lookup, id, code, created_at, updated_at`` per row.
+    """Publish each lookup table as a new version (see ``marts.mart_path``) and return the union of them:
+    ``lookup, id, code, created_at, updated_at`` per row.
 
     Publication is refused (:class:`GateFailed`, nothing published) when an id or code of a lookup
     is NULL or repeated.
@@ -39,6 +41,8 @@ def publish_lookup_tables(spark: SparkSession, data_dir: str, run_ts: _dt.dateti
         raise GateFailed("lookups", [r.asDict() for r in bad])
     out = None
     for name, df in marts.items():
-        part = df.select(F.lit(name).alias("lookup"), F.col("id").cast("int"), F.col("code"), "created_at", "updated_at")
+        path = mart_path(spark, data_dir, name)
+        write_version(df, path)
+        part = read_latest(spark, path).select(F.lit(name).alias("lookup"), F.col("id").cast("int"), F.col("code"), "created_at", "updated_at")
         out = part if out is None else out.unionByName(part)
     return out

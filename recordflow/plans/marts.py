@@ -1,7 +1,8 @@
 """Jobs that build the published registry marts, and the gated writes that publish them.
 
-Each ``build_*`` job takes a Spark session and the folder of exports and returns the mart as a
-DataFrame; :func:`publish_mart` writes one after its key gate passes.
+Each ``build_*`` job takes a Spark session and the folder of exports, publishes the mart as a new
+version once its key and reference gates pass, and returns it as published. A refused mart keeps its
+previous version current.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import types as T
 
 from recordflow.operators import quality as Q
 from recordflow.plans.registry import Registry
-from recordflow.sources.publish import GateFailed, write_version
+from recordflow.session import job_dir
+from recordflow.sources.landing import stable_id
+from recordflow.sources.publish import GateFailed, read_latest, write_version
 
 # Primary and unique keys of the published marts; a write is refused when any is NULL or repeated.
 MART_KEYS = {
@@ -27,24 +30,42 @@ MART_KEYS = {
 }
 
 
+def mart_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the ``build_*`` jobs publish a mart of the exports in ``data_dir``; see ``read_latest``."""
+    return f"{job_dir(spark, 'marts', stable_id(data_dir.rstrip('/')))}/{name}"
+
+
+def _published(r: Registry, name: str, mart: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    path = mart_path(r.spark, r.data_dir, name)
+    publish_mart(mart, path, name, parents=parents)
+    return read_latest(r.spark, path)
+
+
 def build_facilities(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The facility dimension: every crosswalk row plus a flagged placeholder per unknown owner."""
-    return Registry.for_session(spark, data_dir, run_ts).facilities
+    r = Registry.for_session(spark, data_dir, run_ts)
+    return _published(r, "facilities", r.facilities)
 
 
 def build_users(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The users mart: role from role text, primary facility by most edited facility, name fallbacks."""
-    return Registry.for_session(spark, data_dir, run_ts).users
+    r = Registry.for_session(spark, data_dir, run_ts)
+    return _published(r, "users", r.users)
 
 
 def build_user_facilities(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The user-to-facility bridge with role-derived permissions."""
-    return Registry.for_session(spark, data_dir, run_ts).user_facilities
+    r = Registry.for_session(spark, data_dir, run_ts)
+    return _published(r, "user_facilities", r.user_facilities)
 
 
 def build_patients(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The patients mart: current facility and owning user from ``owner``, status flags, name fallbacks."""
-    return Registry.for_session(spark, data_dir, run_ts).patients
+    """The patients mart: current facility and owning user from ``owner``, status flags, name fallbacks.
+
+    Documents without a code of their own are published beside it, as ``patient_quarantine``."""
+    r = Registry.for_session(spark, data_dir, run_ts)
+    write_version(r.patient_quarantine, mart_path(spark, data_dir, "patient_quarantine"))
+    return _published(r, "patients", r.patients)
 
 
 def patient_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +75,8 @@ def patient_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_patient_versions(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The type-2 version history: both visit feeds merged, numbered and dated per patient."""
-    return Registry.for_session(spark, data_dir, run_ts).patient_versions
+    r = Registry.for_session(spark, data_dir, run_ts)
+    return _published(r, "patient_versions", r.patient_versions, {"patients": r.patients, "facilities": r.facilities})
 
 
 def build_patient_versions_fanout(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
@@ -91,8 +113,15 @@ TRANSFER_FOREIGN_KEYS = (
     ("to_facility_id", "facilities"),
     ("from_doctor_id", "users"),
     ("to_doctor_id", "users"),
+    ("requested_by_user_id", "users"),
 )
 
+# References that must hold before a mart is published, as (column, parent mart).
+MART_REFERENCES = {
+    "patient_versions": (("patient_id", "patients"), ("facility_id", "facilities")),
+    "patient_transfers": TRANSFER_FOREIGN_KEYS,
+}
+
 
 def transfer_schema() -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType() if t == "string" else T.TimestampType()) for n, t in TRANSFER_COLUMNS])
@@ -121,17 +150,24 @@ def enforce_transfer_foreign_keys(spark: SparkSession, data_dir: str) -> DataFra
     return transfer_foreign_key_failures(build_patient_transfers(spark), marts)
 
 
-def publish_mart(df: DataFrame, path: str, table: str, keys=None) -> int:
-    """Publish a mart as the new current version at ``path`` after its key gate passes; returns the
-    rows written. Read it with :func:`recordflow.sources.publish.read_latest`.
+def publish_mart(df: DataFrame, path: str, table: str, keys=None, parents: dict[str, DataFrame] | None = None) -> int:
+    """Publish a mart as the new current version at ``path`` after its key gate passes, and the gate of
+    its references to those marts given in ``parents``; returns the rows written. Read it with
+    :func:`recordflow.sources.publish.read_latest`.
 
-    The previous version stays current when the gate fails (:class:`GateFailed` is raised before
-    anything is written).
+    The previous version stays current when a gate fails (:class:`GateFailed` is raised).
     """
+    return write_version(df, path, lambda written: check_gates(written, table, keys, parents))
+
+
+def check_gates(df: DataFrame, table: str, keys=None, parents: dict[str, DataFrame] | None = None) -> None:
+    """Raise :class:`GateFailed` if a key of the mart is NULL or repeated, or a reference to a mart in
+    ``parents`` names no row there."""
     keys = MART_KEYS.get(table, ()) if keys is None else keys
-    if keys:
-        bad = Q.enforce_keys({table: df}, {table: keys})
-        found = bad.limit(20).collect()
-        if found:
-            raise GateFailed(table, [r.asDict() for r in found])
-    return write_version(df, path)
+    found = Q.enforce_keys({table: df}, {table: keys}).limit(20).collect() if keys else []
+    for column, parent in MART_REFERENCES.get(table, ()):
+        if parents and parent in parents:
+            orphans = Q.check_relationships(df, column, parents[parent], "id").limit(20)
+            found += orphans.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("value")).collect()
+    if found:
+        raise GateFailed(table, [r.asDict() for r in found])

@@ -5,18 +5,26 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import quality as Q
 from recordflow.plans import staging
-from recordflow.plans.checks import MART_RULES, failing_rows_by_rule
+from recordflow.plans.checks import run_mart_tests
 from recordflow.plans.lookups import lookup_marts
-from recordflow.plans.marts import MART_KEYS, build_patient_transfers
-from recordflow.plans.registry import Registry
+from recordflow.plans.marts import MART_KEYS, build_patient_transfers, check_gates, transfer_foreign_key_failures
+from recordflow.plans.registry import Registry, input_files
 from recordflow.session import job_dir, resolve_run_ts
 from recordflow.sources import landing
-from recordflow.sources.publish import store_failures, with_column_metadata, write_table, write_version
+from recordflow.sources.publish import (
+    GateFailed,
+    nothing_written,
+    publish_catalog_table,
+    table_comment,
+    with_column_metadata,
+    write_version,
+)
 
 # Marts in build order, each with the marts its rows are built from.
 MART_INPUTS = {
@@ -57,33 +65,85 @@ def refresh_registry_marts(spark: SparkSession, data_dir: str, run_ts: _dt.datet
 
     ``out_dir`` defaults to a folder of the shared work folder fixed by the input folder and run
     timestamp. Each mart is published as a new version under ``<out_dir>/marts/<mart>`` (read the
-    current one with ``read_latest``); a rerun, also after a stop, publishes identical versions and
-    never appends to one. A blocked mart keeps its previous version current.
+    current one with ``read_latest``); a rerun publishes identical versions and never appends to one.
+    A blocked mart keeps its previous version current. Finished steps are noted under
+    ``<out_dir>/steps``: after a stop, the next run over unchanged inputs goes on from there.
     """
     ts = resolve_run_ts(spark, run_ts)
-    root = (out_dir or job_dir(spark, "refresh", landing._stable_id(data_dir, ts.isoformat()))).rstrip("/")
-    run = uuid.uuid4().hex
-    landed = f"{root}/landed/{run}"
-    landing.land_registry_exports(spark, data_dir, landed)
+    root = (out_dir or job_dir(spark, "refresh", landing.stable_id(data_dir, ts.isoformat()))).rstrip("/")
+    inputs = sorted(map(str, input_files(spark, data_dir)))
+    steps = f"{root}/steps/{landing.stable_id(ts.isoformat(), *inputs)}"
+    run, done = _unfinished_run(spark, steps)
+
+    def finish(step: str, rows: int, result: str) -> None:
+        done[step] = (rows, result)
+        spark.createDataFrame([(run, step, rows, result)], STEP_COLUMNS).coalesce(1).write.mode("append").parquet(steps)
+
+    if "landed" not in done:
+        folder = f"{root}/landed/{uuid.uuid4().hex}"
+        landing.land_registry_exports(spark, data_dir, folder)
+        finish("landed", 0, folder)
+    landed = done["landed"][1]
     publish_staging_views_over(spark, landed)
 
-    # The landed folder is rewritten by this run, so the run builds its own registry over it.
+    # The run builds its own registry over what it landed.
     r = Registry(spark, landed, ts)
     marts = _marts(spark, r)
-    report = Q.quality_report(marts, MART_RULES).where(F.col("status") == "fail").select("table_name").distinct()
-    keys = Q.enforce_keys(marts, MART_KEYS).select("table_name").distinct()
-    failed = {row.table_name for row in report.unionByName(keys).distinct().collect()}
+    report, _ = run_mart_tests(r, f"{root}/audit")
+    keys = Q.enforce_keys(marts, MART_KEYS).select("table_name")
+    failed = {row.table_name for row in report.where("status = 'fail'").select("table_name").unionByName(keys).distinct().collect()}
+    if transfer_foreign_key_failures(marts["patient_transfers"], marts).limit(1).collect():
+        failed.add("patient_transfers")
     blocked = blocked_marts(failed)
-    store_failures(failing_rows_by_rule(r), f"{root}/audit")
 
-    rows = []
     for name in MART_INPUTS:
-        df = marts[name]
+        if name in done:
+            continue
         if name in blocked:
-            rows.append((name, df.count(), "blocked"))
+            finish(name, marts[name].count(), "blocked")
         else:
-            rows.append((name, write_version(df, f"{root}/marts/{name}"), "written"))
-    return spark.createDataFrame(rows, "mart string, rows bigint, status string")
+            finish(name, write_version(marts[name], f"{root}/marts/{name}"), "written")
+    finish("finished", 0, "")
+    return spark.createDataFrame([(name, *done[name]) for name in MART_INPUTS], "mart string, rows bigint, status string")
+
+
+STEP_COLUMNS = "run string, step string, rows bigint, result string"
+
+
+def _unfinished_run(spark: SparkSession, steps: str) -> tuple[str, dict[str, tuple[int, str]]]:
+    """The run noted in ``steps`` that was stopped, with (rows, result) of its finished steps; else a new one."""
+    try:
+        noted = spark.read.schema(STEP_COLUMNS).parquet(steps)
+        ended = noted.where("step = 'finished'").select("run")
+        rows = noted.join(ended, "run", "left_anti").collect()
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        rows = []
+    run = max((row.run for row in rows), default=uuid.uuid4().hex)
+    return run, {row.step: (row.rows, row.result) for row in rows if row.run == run}
+
+
+def publish_marts_catalog(spark: SparkSession, data_dir: str, layer: str = "platform", run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Make every mart readable in SQL as ``<layer>.<mart>``, replacing what the name read before; returns
+    ``table_name, status, rows, comment`` as read back from the catalog.
+
+    A mart that breaks a key, or a transfer that refers to a missing row, keeps what its name read before
+    (status ``kept``; rows are NULL if that was nothing).
+    """
+    marts = _marts(spark, Registry.for_session(spark, data_dir, run_ts))
+    rows = []
+    for name, df in marts.items():
+        parents = marts if name == "patient_transfers" else None
+        status = "written"
+        try:
+            publish_catalog_table(spark, df, layer, name, TABLE_COMMENTS[name], lambda written: check_gates(written, name, parents=parents))
+        except GateFailed:
+            status = "kept"
+        full = f"{layer}.{name}"
+        known = spark.catalog.tableExists(full)
+        rows.append((name, status, spark.table(full).count() if known else None, table_comment(spark, full) if known else None))
+    return spark.createDataFrame(rows, "table_name string, status string, rows bigint, comment string")
 
 
 def publish_staging_views_over(spark: SparkSession, data_dir: str) -> list[str]:
@@ -114,6 +174,10 @@ TABLE_COMMENTS = {
     "users": "Back-office users with a classified role and a primary facility.",
     "patients": "One row per patient document with a usable code; current facility, owning user and status.",
     "patient_versions": "Type-2 history: one version per visit record, with validity interval and clinical flags.",
+    "user_facilities": "The facility each user works at, with permissions derived from the role.",
+    "patient_transfers": "Patient transfers between facilities - schema ready for future implementation",
+    "lookup_units": "Measurement unit reference data",
+    "lookup_test_types": "Test type reference data",
 }
 
 # Columns that hold personal data, by mart.
@@ -141,23 +205,22 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
-def publish_table_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the marts with their table comment, column descriptions, tags and personal-data markers
-    in the Parquet schema, and return what was attached, read back from the written files:
-    ``table_name, column_name, data_type, description, is_pii, tags``."""
-    root = (out_dir or job_dir(spark, "published_metadata")).rstrip("/")
+def publish_table_metadata(spark: SparkSession, data_dir: str, layer: str = "described") -> DataFrame:
+    """Publish the marts as ``<layer>.<mart>`` with their table comment in the catalog, and column
+    descriptions, tags and personal-data markers in the schema. Returns what was attached, read back:
+    ``table_name, column_name, data_type, description, is_pii, tags, table_comment``."""
     r = Registry.for_session(spark, data_dir)
     marts = {"facilities": r.facilities, "users": r.users, "patients": r.patients, "patient_versions": r.stored_patient_versions}
     rows = []
     for name, df in marts.items():
         descriptions = {c: COLUMN_DESCRIPTIONS.get(c, c.replace("_", " ")) for c in df.columns}
         tagged = with_column_metadata(df, descriptions, PII_COLUMNS.get(name, ()), tags=("registry", name))
-        path = f"{root}/{name}"
-        write_table(tagged, path)
-        for field in spark.read.parquet(path).schema.fields:
+        table = publish_catalog_table(spark, tagged, layer, name, TABLE_COMMENTS[name])
+        comment = table_comment(spark, table)
+        for field in spark.table(table).schema.fields:
             meta = field.metadata
             rows.append((name, field.name, field.dataType.simpleString(), meta.get("comment"), bool(meta.get("pii", False)),
-                         list(meta.get("tags", [])), TABLE_COMMENTS.get(name)))
+                         list(meta.get("tags", [])), comment))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, description string, is_pii boolean, tags array<string>, table_comment string"
     )

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Audit timestamp used when a job is not given one. A fixed default keeps reruns byte-identical,
-# which the publishing jobs promise; pass ``run_ts`` (or set ``recordflow.run_ts``) for a real run.
+# which the publishing jobs promise; pass ``run_ts`` (or set ``spark.recordflow.run_ts``) for a real run.
 DEFAULT_RUN_TS = _dt.datetime(2026, 8, 1, 0, 0, 0)
 
-RUN_TS_CONF = "recordflow.run_ts"
-WORK_DIR_CONF = "recordflow.work_dir"
+RUN_TS_CONF = "spark.recordflow.run_ts"
+WORK_DIR_CONF = "spark.recordflow.work_dir"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -50,7 +50,7 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The durable folder for lineage cuts, stream state and job outputs.
 
-    It is ``recordflow.work_dir`` when set, else the cluster's checkpoint folder. Only a local
+    It is ``spark.recordflow.work_dir`` when set, else the cluster's checkpoint folder. Only a local
     session with neither gets a fresh temporary folder; a cluster without one is an error, because
     a machine-local folder does not survive the loss of an executor.
     """
@@ -61,7 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
     if checkpoint:
         return checkpoint.rstrip("/")
     if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir (or recordflow.work_dir) to a shared folder")
+        raise RuntimeError("set spark.checkpoint.dir (or spark.recordflow.work_dir) to a shared folder")
     path = tempfile.mkdtemp(prefix="recordflow-")
     spark.conf.set(WORK_DIR_CONF, path)
     return path

@@ -89,7 +89,8 @@ def validate_declared(df: DataFrame, table: str, declared: Mapping[str, str]) ->
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-def _stable_id(*parts: str) -> str:
+def stable_id(*parts: str) -> str:
+    """A short name that is the same for the same parts."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,10 +39,44 @@ def _version_name() -> str:
     return f"version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, path: str) -> int:
+def write_version(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> int:
     """Publish ``df`` as the new current version of the table at ``path`` (a full replacement for
-    readers of :func:`read_latest`); earlier versions stay untouched. Returns the rows written."""
-    return write_table(df, f"{path.rstrip('/')}/{_version_name()}")
+    readers of :func:`read_latest`); earlier versions stay untouched. Returns the rows written.
+
+    With ``check``, the rows are first written to a folder that readers skip, and ``check`` gets them
+    from there. They become the current version, by renaming the folder, only if it raises nothing; so a
+    table is computed once however many checks read it.
+    """
+    spark = df.sparkSession
+    name = _version_name()
+    version = f"{path.rstrip('/')}/{name}"
+    if check is None:
+        return write_table(df, version)
+    candidate = f"{path.rstrip('/')}/{name.replace('version=', '_candidate-')}"
+    rows = write_table(df, candidate)
+    check(spark.read.schema(df.schema).parquet(candidate))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = folder(version).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.rename(folder(candidate), folder(version)):
+        raise OSError(f"could not rename {candidate} to {version}")
+    return rows
+
+
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed because no finished write is there yet. Any other failure must stop a job: taking
+    it for an empty table would lose what the table holds."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has a current version."""
+    try:
+        latest_version(spark, path)
+        return True
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        return False
 
 
 def latest_version(spark: SparkSession, path: str) -> str:
@@ -71,19 +106,32 @@ def namespace(layer: str | None, default: str = "default") -> str:
     return name or default
 
 
-def publish_catalog_table(spark: SparkSession, df: DataFrame, layer: str | None, name: str, comment: str | None = None) -> str:
-    """Save ``df`` as a new managed table ``<namespace>.<name>`` with an optional comment. An existing
-    table of that name is an error; this library does not drop data it did not create in the run."""
+def publish_catalog_table(spark: SparkSession, df: DataFrame, layer: str | None, name: str, comment: str | None = None,
+                          check: Callable[[DataFrame], None] | None = None) -> str:
+    """Make ``<namespace>.<name>`` read exactly ``df``, replacing what the name read before in full.
+
+    The rows become a new version beside the namespace's tables (see :func:`write_version`, also for
+    ``check``) and the name a view of that version, so readers switch at once and no data is deleted. A
+    stored table that has the name already is kept as ``<name>_before_<time>``.
+    """
     ns = namespace(layer)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
+    path = f"{spark.catalog.getDatabase(ns).locationUri.rstrip('/')}/{name}_versions"
+    write_version(df, path, check)
     full = f"`{ns}`.`{name}`"
-    df.write.mode("errorifexists").saveAsTable(f"{ns}.{name}")
-    if comment:
-        escaped = comment.replace("'", "\\'")
-        spark.sql(f"COMMENT ON TABLE {full} IS '{escaped}'")
+    if spark.catalog.tableExists(f"{ns}.{name}") and spark.catalog.getTable(f"{ns}.{name}").tableType != "VIEW":
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        spark.sql(f"ALTER TABLE {full} RENAME TO `{ns}`.`{name}_before_{stamp}`")
+    text = (comment or "").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {full} COMMENT '{text}' AS SELECT * FROM parquet.`{latest_version(spark, path)}`")
     return f"{ns}.{name}"
 
 
+def table_comment(spark: SparkSession, name: str) -> str | None:
+    """The comment stored in the catalog with a table or view."""
+    return spark.catalog.getTable(name).description or None
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
                  batch_size: int = 10_000, num_partitions: int = 8) -> None:
     """Write ``df`` into a relational database table in batches (full replace, keeping the target's
@@ -115,18 +163,20 @@ def with_column_metadata(df: DataFrame, descriptions: Mapping[str, str], pii: Se
     return out
 
 
-def store_failures(failing: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Publish each rule's failing rows as the current version of ``<root>/<rule name>`` and return
-    ``audit_table, rows_stored`` for the rules with failures. Empty results write nothing."""
-    spark = None
+def store_failures(spark: SparkSession, failing: Mapping[str, DataFrame], failed: Collection[str], root: str) -> DataFrame:
+    """Publish the failing rows of each rule named in ``failed`` as the current version of
+    ``<root>/<rule name>`` and return ``audit_table, rows_stored`` for them.
+
+    A rule that passes writes nothing, unless an earlier run stored rows for it: then an empty version
+    takes their place.
+    """
     rows = []
     for name, df in failing.items():
-        spark = df.sparkSession
-        if not df.limit(1).collect():
-            continue
-        rows.append((name, write_version(df, f"{root.rstrip('/')}/{name}")))
-    if spark is None:
-        raise ValueError("no rules given")
+        path = f"{root.rstrip('/')}/{name}"
+        if name in failed:
+            rows.append((name, write_version(df, path)))
+        elif is_published(spark, path):
+            write_version(df.limit(0), path)
     return spark.createDataFrame(rows, "audit_table string, rows_stored bigint")
 
 

@@ -29,7 +29,7 @@ from recordflow.functions import columns as C
 from recordflow.plans.registry import SOURCE_FOLLOWUP, SOURCE_HISTORY, VERSION_COLUMNS, Registry
 from recordflow.session import job_dir, use_utc
 from recordflow.sources.exports import read_table, table_path
-from recordflow.sources.publish import read_latest, write_version
+from recordflow.sources.publish import nothing_written, read_latest, write_version
 
 FEEDS = (("patient_history", SOURCE_HISTORY), ("patient_followups", SOURCE_FOLLOWUP))
 DAY_MS = 86_400_000
@@ -96,17 +96,11 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path).drop("batch")
     except AnalysisException as error:
-        if not _nothing_written(error):
+        if not nothing_written(error):
             raise
         return spark.createDataFrame([], schema)
 
 
-def _nothing_written(error: AnalysisException) -> bool:
-    """Whether a read failed because no finished write is there yet. Any other failure must stop a job: taking
-    it for an empty table would lose what the table holds."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 # --- counts per day -------------------------------------------------------------------------------
 
 
@@ -198,7 +192,7 @@ def _read_pointers(spark: SparkSession, path: str) -> dict[int, str]:
     try:
         return {r.bucket: r.folder for r in read_latest(spark, path).collect()}
     except AnalysisException as error:
-        if not _nothing_written(error):
+        if not nothing_written(error):
             raise
         return {}
 

@@ -21,7 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("recordflow.work_dir", os.path.join(scratch, "work"))
+        .config("spark.recordflow.work_dir", os.path.join(scratch, "work"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

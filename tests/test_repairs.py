@@ -72,4 +72,4 @@ def test_a_failed_read_is_not_an_empty_table(spark, tmp_path):
     (tmp_path / "bad" / "part.parquet").write_text("not a table")
     with pytest.raises(Exception) as raised:
         feeds._read_pointers(spark, str(tmp_path / "bad"))
-    assert not isinstance(raised.value, AnalysisException) or not feeds._nothing_written(raised.value)
+    assert not isinstance(raised.value, AnalysisException) or not feeds.nothing_written(raised.value)

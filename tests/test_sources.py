@@ -93,13 +93,14 @@ def test_publish_catalog_table_with_comment(spark):
     assert described.get("Comment") == "Made up for the test."
 
 
-def test_publish_catalog_table_refuses_to_replace(spark):
-    from pyspark.errors import AnalysisException
-
+def test_publish_catalog_table_replaces_in_full_and_keeps_old_data(spark):
     from recordflow.sources.publish import publish_catalog_table
 
-    df = spark.createDataFrame([("1",)], "id string")
-    publish_catalog_table(spark, df, "platform", "made_up_once")
-    with pytest.raises(AnalysisException):
-        publish_catalog_table(spark, df, "platform", "made_up_once")
-    assert spark.table("platform.made_up_once").count() == 1
+    spark.sql("CREATE DATABASE IF NOT EXISTS platform")
+    spark.createDataFrame([("0",)], "old string").write.saveAsTable("platform.made_up")
+    publish_catalog_table(spark, spark.createDataFrame([("1",), ("2",)], "id string"), "platform", "made_up")
+    assert {r.id for r in spark.table("platform.made_up").collect()} == {"1", "2"}
+    publish_catalog_table(spark, spark.createDataFrame([], "id string, n int"), "platform", "made_up", "It's new")
+    assert spark.table("platform.made_up").columns == ["id", "n"] and spark.table("platform.made_up").count() == 0
+    kept = [t.name for t in spark.catalog.listTables("platform") if t.name.startswith("made_up_before_")]
+    assert [r.old for r in spark.table(f"platform.{kept[0]}").collect()] == ["0"]
