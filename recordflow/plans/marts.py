@@ -76,7 +76,11 @@ def patient_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_patient_versions(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """The type-2 version history: both visit feeds merged, numbered and dated per patient."""
     r = Registry.for_session(spark, data_dir, run_ts)
-    return _published(r, "patient_versions", r.patient_versions, {"patients": r.patients, "facilities": r.facilities})
+    # Jobs that read the history many times use this version instead of storing their own.
+    r.stored_patient_versions = _published(
+        r, "patient_versions", r.patient_versions, {"patients": r.patients, "facilities": r.facilities}
+    )
+    return r.stored_patient_versions
 
 
 def build_patient_versions_fanout(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
