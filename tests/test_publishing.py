@@ -110,3 +110,14 @@ def test_metadata_is_read_back_from_the_catalog(spark, small_dir):
     nic = rows["patients", "nic"]
     assert nic.is_pii and nic.tags == ["registry", "patients"] and nic.table_comment == refresh.TABLE_COMMENTS["patients"]
     assert rows["patients", "id"].description == refresh.COLUMN_DESCRIPTIONS["id"] and not rows["patients", "id"].is_pii
+
+
+def test_only_a_stopped_run_is_resumed(spark, tmp_path):
+    steps = str(tmp_path / "steps")
+    assert refresh._unfinished_run(spark, steps)[1] == {}
+    note = lambda *row: spark.createDataFrame([row], refresh.STEP_COLUMNS).write.mode("append").parquet(steps)
+    note("a", "landed", 0, "folder")
+    assert refresh._unfinished_run(spark, steps) == ("a", {"landed": (0, "folder")})
+    note("a", "finished", 0, "")
+    run, done = refresh._unfinished_run(spark, steps)
+    assert run != "a" and done == {}
