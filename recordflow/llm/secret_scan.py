@@ -3,8 +3,8 @@
 Some texts are secrets by their form: an assignment to ``password``, an access key id, a long run of
 hexadecimal digits. Other parts of a credential - a user name, an endpoint, a random-looking word - are
 everyday text on their own. They are reported only where a complementary part lies within the same
-scope, a stretch of ``SCOPE`` characters: parts are joined by document and scope on overlapping bins, so a
-part meets only its neighbours, however many a document has.
+scope: at most ``SCOPE`` characters lie between the end of one and the start of the other. Parts are joined by
+document and scope on all bins that they cover, so a part meets only its neighbours, however many a document has.
 """
 
 from __future__ import annotations
@@ -90,22 +90,25 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         found.where(F.size("_weak") > 0)
         .select(F.col(id_column).alias("id"), "_hash", F.explode(F.concat("base_spans", "_weak")).alias("part"))
         .distinct()
-        .select("id", "_hash", "part", roles[F.col("part.kind")].alias("role"), F.floor(F.col("part.start") / SCOPE).alias("bin"))
+        .select("id", "_hash", "part", roles[F.col("part.kind")].alias("role"))
     )
-    around = parts.select("id", "_hash", F.col("part.start").alias("place"), F.col("role").alias("other"), F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1)).alias("bin"))
-    weak, other = parts.where(F.col("part.kind") >= len(STRONG)).alias("w"), around.alias("o")
+    first, last = F.floor(F.col("part.start") / SCOPE), F.floor(F.col("part.end") / SCOPE)
+    around = parts.withColumn("bin", F.explode(F.sequence(first - 1, last + 1)))
+    within = parts.where(F.col("part.kind") >= len(STRONG)).withColumn("bin", F.explode(F.sequence(first, last)))
+    weak, other = within.alias("w"), around.alias("o")
     linked = (
         weak.join(
             other,
             F.col("w.id").eqNullSafe(F.col("o.id"))
             & (F.col("w._hash") == F.col("o._hash"))
             & (F.col("w.bin") == F.col("o.bin"))
-            & (F.col("w.role") != F.col("o.other"))
-            & (F.abs(F.col("w.part.start") - F.col("o.place")) <= SCOPE),
+            & (F.col("w.role") != F.col("o.role"))
+            & (F.col("w.part.start") - F.col("o.part.end") <= SCOPE)
+            & (F.col("o.part.start") - F.col("w.part.end") <= SCOPE),
             "left_semi",
         )
         .groupBy("id", "_hash")
-        .agg(F.collect_list("part").alias("linked_spans"))
+        .agg(F.collect_set("part").alias("linked_spans"))
         .withColumnRenamed("_hash", "hash")
     )
     joined = found.join(linked, found[id_column].eqNullSafe(linked["id"]) & (found["_hash"] == linked["hash"]), "left")
