@@ -31,11 +31,14 @@ def one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def without_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret, and every linked part of a credential, by a mark."""
+    """Replace every secret, and every linked part of a credential, by a mark. Every row comes back once, whether its id
+    is null or repeated."""
     found = secret_scan.find_secrets(documents).where("size(base_spans) + size(linked_spans) > 0")
-    spans = found.select(F.col("doc_id").alias("_id"), F.concat("base_spans", "linked_spans").alias("_spans"))
+    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.concat("base_spans", "linked_spans").alias("_spans"))
+    spans = spans.dropDuplicates(["_id", "_hash"])
     text = secret_scan.redacted(F.col("text"), F.coalesce("_spans", F.array().cast(spans.schema["_spans"].dataType)))
-    rows = documents.join(spans, F.col("doc_id") == F.col("_id"), "left").withColumn("text", text)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
+    rows = documents.join(spans, same, "left").withColumn("text", text)
     return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*documents.columns)
 
 

@@ -70,7 +70,7 @@ def _written(spans: Column) -> Column:
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every span of every text that is a secret, or part of one.
 
-    Returns ``id_column``, ``base_spans`` (strong kinds) and ``linked_spans`` (weak kinds with a complementary
+    Returns ``id_column``, ``text_hash`` (of the text, so that rows with one id can be told apart), ``base_spans`` (strong kinds) and ``linked_spans`` (weak kinds with a complementary
     part in scope) as arrays of start, end and kind, an index into ``KINDS``. A null text is an empty one.
     Equal rows give equal results; a null id is a value like any other. Weak spans that overlap strong
     ones are part of them and not listed again.
@@ -112,7 +112,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         .withColumnRenamed("_hash", "hash")
     )
     joined = found.join(linked, found[id_column].eqNullSafe(linked["id"]) & (found["_hash"] == linked["hash"]), "left")
-    return joined.select(id_column, "base_spans", F.coalesce("linked_spans", F.array().cast(_SPANS)).alias("linked_spans"))
+    return joined.select(id_column, F.col("_hash").alias("text_hash"), "base_spans", F.coalesce("linked_spans", F.array().cast(_SPANS)).alias("linked_spans"))
 
 
 def report(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
