@@ -24,10 +24,14 @@ def known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(documents, shingle_words=4, max_distance=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: the one with the smallest id. A row without an id is kept where
+    its whole group has none, and of rows with the same id and text one stays."""
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, shingle_words=4, max_distance=4, id_column="_key")
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id").distinct(), "_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
 
 
 def without_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
