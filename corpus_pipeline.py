@@ -19,8 +19,7 @@ def known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     """Keep documents in a language that the labelled ones speak: texts without a letter go, and those that
     no learned language explains."""
     found = language_id.predict(documents, language_id.train(documents))
-    spoken = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("bits_per_byte") <= language_id.MOST_BITS)
-    return found.where(spoken).select(*documents.columns)
+    return found.where(language_id.is_known()).select(*documents.columns)
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +25,12 @@ UNDETERMINED = "und"
 # with it what is collected and broadcast, is bounded by this number and not by the corpus.
 TRAINING_DOCUMENTS = 1_000
 # Best code length, in bits a byte, beyond which a text is in no learned language. Prose in a learned language
-# takes 2 to 3, a few words with a typing error or a key among them up to 9; random letters and other scripts
-# take more than 12, as every byte is a surprise in all contexts.
-MOST_BITS = 12.0
+# takes 2 to 3, other languages in the same letters about 10, random letters and other scripts more than 12.
+MOST_BITS = 6.0
+# Bits that a text may take beyond that, whatever its length: a typing error or a key of twenty characters
+# weighs much among a few words and little in a longer text.
+SPARE_BITS = 200
+MOST_BITS_SHORT = 12.0  # a byte, however short the text
 
 _LETTER = re.compile(r"[^\W\d_]")
 # Bytes as the model sees them: digits alike, and ASCII punctuation and white space as a space.
@@ -200,6 +203,12 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     )
 
 
+def is_known(text_column: str = "text") -> Column:
+    """Whether a row of ``predict`` is in a learned language."""
+    spare = F.lit(float(SPARE_BITS)) / F.greatest(F.octet_length(text_column), F.lit(1))
+    return (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= F.least(F.lit(MOST_BITS_SHORT), MOST_BITS + spare))
+
+
 def predict(documents: DataFrame, model: ContextModel, text_column: str = "text") -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` (the language's share of the probability, 0 to 1) and
     ``bits_per_byte``.
