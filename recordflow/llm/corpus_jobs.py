@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import language_id, mixing, passages, phrases, secret_scan, sentencepiece_codec, simhash, token_files, vector_search
+from recordflow.llm import exact_duplicates, language_id, mixing, passages, phrases, secret_scan, sentencepiece_codec, simhash, token_alignment, token_files, vector_search
 from recordflow.session import job_dir
 from recordflow.sources.exports import read_table
 
@@ -37,6 +37,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document; the latest document of each group stays."""
+    return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual those links are in the corpus."""
+    found = token_alignment.align_documents(
+        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.with_corpus_counts(found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links", digest))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language by byte contexts learned from four fifths of the labelled documents."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
