@@ -9,19 +9,14 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = (
-    "patient_master", "patient_history", "patient_followups", "patient_latest", "staff_users", "staff_roles",
-    "staff_prefs", "org_crosswalk", "measure_units", "lab_test_types",
-)
-
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{file}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
