@@ -9,9 +9,9 @@ Spark and joined back to the documents' own links.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from recordflow.llm import sentencepiece_codec, token_files
+from recordflow.llm.sentencepiece_codec import PieceCodes
+from recordflow.llm.word_codes import ByteLevelCodes
 from recordflow.session import stored
 
 # Documents aligned at a time by one task.
-STEP = 500
-# Windows remembered by a worker, about 500 MB. The table is emptied between steps, which never changes a result.
-WINDOW_LIMIT = 1_000_000
+STEP = 200
+# Windows, and words of either tokenizer, that a worker remembers: some 100 MB. Full tables are emptied, which never changes
+# a result.
+WINDOW_LIMIT = 100_000
 # Linked id pairs that are sent to all executors, some 200 MB. Beyond, only those in a thousandth of all links are.
 BROADCAST_PAIRS = 4_000_000
 
@@ -44,13 +46,14 @@ def byte_level_spelling(vocabulary: dict[str, int]) -> list[bytes]:
 
 
 class Side:
-    """The tokens of one tokenizer: their bytes, lengths, and which start with a space."""
+    """The tokens of one tokenizer: their bytes, lengths, which start with a space, and their ids as text."""
 
     def __init__(self, spelling: list[bytes], width: int) -> None:
         self.spelling = spelling
         self.width = width
         self.lengths = np.array([len(word) for word in spelling], np.int64)
         self.spaced = np.array([word.startswith(b" ") for word in spelling])
+        self.written = {mark: np.array([f"{n}{mark}" for n in range(len(spelling))], object) for mark in ",|;\n"}
 
     def ids(self, packed: bytes) -> np.ndarray:
         return np.frombuffer(packed, f"<u{self.width}")
@@ -64,49 +67,25 @@ class Side:
         return b"".join(map(self.spelling.__getitem__, ids.tolist())) == text
 
 
-class Windows(dict):
-    """(packed ids, packed ids) of a window -> its number. A window is aligned when it is first met."""
+# The packed ids of a window under either tokenizer.
+IdWindow = tuple[bytes, bytes]
+
+
+class Windows:
+    """Aligned windows, each known by its ids under both tokenizers."""
 
     def __init__(self, a: Side, b: Side) -> None:
-        super().__init__()
         self.a, self.b = a, b
         self.clear()
 
     def clear(self) -> None:
-        super().clear()
+        self.numbers: dict[IdWindow, int] = {}
         self.groups: list[str] = []
         self.group_counts = array("q")
-        self.pairs: dict[tuple[int, int], int] = {}
-        self.links = array("q")  # places in ``pairs`` of linked ids, window after window
+        self.links = array("q")  # linked ids as one number, window after window
         self.ends = array("q", [0])
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        ids_a, ids_b = self.a.ids(window[0]).tolist(), self.b.ids(window[1]).tolist()
-        length_a, length_b = self.a.lengths, self.b.lengths
-        i = j = start_a = start_b = 0  # the two tokens at hand, and where the group began
-        end_a, end_b = length_a[ids_a[0]], length_b[ids_b[0]]
-        groups = []
-        while True:
-            self.links.append(self.pairs.setdefault((ids_a[i], ids_b[j]), len(self.pairs)))
-            behind, ahead = end_a <= end_b, end_b <= end_a
-            i += behind
-            j += ahead
-            if behind and ahead:
-                groups.append(",".join(map(str, ids_a[start_a:i])) + "|" + ",".join(map(str, ids_b[start_b:j])))
-                start_a, start_b = i, j
-                if i == len(ids_a):
-                    break
-            if behind:
-                end_a += length_a[ids_a[i]]
-            if ahead:
-                end_b += length_b[ids_b[j]]
-        self.groups.append(";".join(groups))
-        self.group_counts.append(len(groups))
-        self.ends.append(len(self.links))
-        self[window] = len(self.groups) - 1
-        return len(self.groups) - 1
-
-    def cut(self, packed_a: bytes, packed_b: bytes, text: bytes) -> list[int]:
+    def cut(self, packed_a: bytes, packed_b: bytes, text: bytes) -> list[IdWindow]:
         """The windows of a text, in order; none if either side's tokens do not spell it."""
         ids_a, ids_b = self.a.ids(packed_a), self.b.ids(packed_b)
         if not (self.a.spells(ids_a, text) and self.b.spells(ids_b, text)):
@@ -120,14 +99,43 @@ class Windows(dict):
         cuts_b = [0, *(starts_b[at[shared]] * self.b.width).tolist(), len(packed_b)]
         parts_a = map(packed_a.__getitem__, map(slice, cuts_a, cuts_a[1:]))
         parts_b = map(packed_b.__getitem__, map(slice, cuts_b, cuts_b[1:]))
-        return list(map(self.__getitem__, zip(parts_a, parts_b)))
+        return list(zip(parts_a, parts_b))
+
+    def align(self, windows: Iterable[IdWindow]) -> None:
+        """Align those windows that are new, all at once.
+
+        Their tokens are laid end to end. Both sides of a window have equally many bytes, so the sides meet at its end, and between
+        two neighbouring ends of tokens, of either side, lies just one pair of overlapping tokens.
+        """
+        new = [window for window in dict.fromkeys(windows) if window not in self.numbers]
+        if not new:
+            return
+        ids_a, ids_b = (side.ids(b"".join(parts)) for side, parts in zip((self.a, self.b), zip(*new)))
+        ends_a, ends_b = np.cumsum(self.a.lengths[ids_a]), np.cumsum(self.b.lengths[ids_b])
+        window_ends = ends_a[np.cumsum([len(part) // self.a.width for part, _ in new]) - 1]
+        ends = np.union1d(ends_a, ends_b)
+        linked = ids_a[np.searchsorted(ends_a, ends)].astype(np.int64) * len(self.b.spelling) + ids_b[np.searchsorted(ends_b, ends)]
+        group_ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+
+        # All ids in the order in which groups name them, each with the mark that follows it.
+        group_a, group_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
+        written_a = np.where(ends_a == group_ends[group_a], self.a.written["|"][ids_a], self.a.written[","][ids_a])
+        closed = np.where(np.isin(ends_b, window_ends), self.b.written["\n"][ids_b], self.b.written[";"][ids_b])
+        written_b = np.where(ends_b == group_ends[group_b], closed, self.b.written[","][ids_b])
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        self.groups += "".join(np.concatenate([written_a, written_b])[order].tolist()).split("\n")[:-1]
+
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        self.group_counts.frombytes(np.diff(np.searchsorted(group_ends, window_ends) + 1, prepend=0).tobytes())
+        self.ends.frombytes((np.searchsorted(ends, window_ends) + 1 + len(self.links)).tobytes())
+        self.links.frombytes(linked.tobytes())
 
 
 @lru_cache(maxsize=1)
-def windows_of(byte_level_file: str, piece_file: str) -> Windows:
-    """One table of windows per worker process and pair of tokenizers."""
-    a, b = token_files.codes_of(byte_level_file), sentencepiece_codec.codes_of(piece_file)
-    return Windows(Side(byte_level_spelling(a.tokenizer.get_vocab()), a.width), Side(b.spelling, b.width))
+def tables_of(byte_level_file: str, piece_file: str) -> tuple[ByteLevelCodes, PieceCodes, Windows]:
+    """The ids of words under both tokenizers and the aligned windows, once per worker process."""
+    a, b = ByteLevelCodes(byte_level_file, WINDOW_LIMIT), PieceCodes(piece_file, WINDOW_LIMIT)
+    return a, b, Windows(Side(byte_level_spelling(a.tokenizer.get_vocab()), a.width), Side(b.spelling, b.width))
 
 
 def align_documents(
@@ -143,8 +151,7 @@ def align_documents(
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = windows_of(byte_level_file, piece_file)
-        codes_a, codes_b = token_files.codes_of(byte_level_file), sentencepiece_codec.codes_of(piece_file)
+        codes_a, codes_b, windows = tables_of(byte_level_file, piece_file)
         for batch in batches:
             for at in range(0, batch.num_rows, STEP):
                 part = batch.slice(at, STEP)
@@ -159,7 +166,7 @@ def align_documents(
                     [part.column(0), *map(pa.array, zip(*tokens)), *_summed(windows, cuts)],
                     names=[id_column, "n_a", "n_b", "n_groups", "n_links", "groups", "links"],
                 )
-                if len(windows) > WINDOW_LIMIT:
+                if len(windows.numbers) > WINDOW_LIMIT:
                     windows.clear()
 
     kind = documents.schema[id_column].dataType.simpleString()
@@ -170,24 +177,26 @@ def align_documents(
     )
 
 
-def _summed(windows: Windows, cuts: list[list[int]]) -> list[pa.Array]:
+def _summed(windows: Windows, cuts: list[list[IdWindow]]) -> list[pa.Array]:
     """Groups, links, the text of the groups and the different links of documents, from the windows of each."""
+    windows.align(chain.from_iterable(cuts))
     count = len(cuts)
-    met = np.fromiter(chain.from_iterable(cuts), np.int64)
-    document = np.repeat(np.arange(count), [len(found) for found in cuts])
+    met = np.fromiter(map(windows.numbers.__getitem__, chain.from_iterable(cuts)), np.int64)
+    lengths = [len(found) for found in cuts]
+    document = np.repeat(np.arange(count), lengths)
     ends = np.array(windows.ends)
     sizes = ends[met + 1] - ends[met]
     # Each window's run of links, laid one after the other.
     places = np.arange(sizes.sum()) + np.repeat(ends[met] - (np.cumsum(sizes) - sizes), sizes)
-    links = np.array(windows.links)[places]
-    different, times = np.unique(np.repeat(document, sizes) * max(len(windows.pairs), 1) + links, return_counts=True)
-    owner, pair = np.divmod(different, max(len(windows.pairs), 1))
-    ids = np.fromiter(chain.from_iterable(windows.pairs), np.int32).reshape(-1, 2)[pair]
-    fields = [pa.array(column.astype(np.int32)) for column in (ids[:, 0], ids[:, 1], times)]
+    pairs = len(windows.a.spelling) * len(windows.b.spelling)
+    different, times = np.unique(np.repeat(document, sizes) * pairs + np.array(windows.links)[places], return_counts=True)
+    owner, pair = np.divmod(different, pairs)
+    fields = [pa.array(column.astype(np.int32)) for column in (*np.divmod(pair, len(windows.b.spelling)), times)]
+    groups = map(windows.groups.__getitem__, met.tolist())
     return [
         pa.array(np.bincount(document, np.array(windows.group_counts)[met], count).astype(np.int64)),
         pa.array(np.bincount(document, sizes, count).astype(np.int64)),
-        pa.array([";".join(map(windows.groups.__getitem__, found)) for found in cuts]),
+        pa.array([";".join(islice(groups, length)) for length in lengths]),
         pa.ListArray.from_arrays(
             pa.array(np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)), pa.StructArray.from_arrays(fields, ["a", "b", "n"])
         ),

@@ -32,9 +32,10 @@ class UnevenSpaces(Exception):
 class WordCodes(dict):
     """word -> packed ids of the word with the space before it; fills itself on first use."""
 
-    def __init__(self, item_code: str) -> None:
+    def __init__(self, item_code: str, limit: int = WORD_LIMIT) -> None:
         super().__init__()
         self.item_code = item_code
+        self.limit = limit
 
     def pack(self, ids: list[int]) -> bytes:
         return array(self.item_code, ids).tobytes()
@@ -45,7 +46,7 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise UnevenSpaces
-        if len(self) >= WORD_LIMIT:
+        if len(self) >= self.limit:
             self.clear()
         code = self[word] = self.code_of(word)
         return code
@@ -59,11 +60,11 @@ class ByteLevelCodes(WordCodes):
     else 4, little-endian.
     """
 
-    def __init__(self, tokenizer_file: str) -> None:
+    def __init__(self, tokenizer_file: str, limit: int = WORD_LIMIT) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.width = id_width(self.tokenizer.get_vocab_size())
-        super().__init__("H" if self.width == 2 else "I")
+        super().__init__("H" if self.width == 2 else "I", limit)
         before = self.tokenizer.pre_tokenizer
         self.by_word = (
             isinstance(self.tokenizer.model, models.BPE)
