@@ -7,8 +7,8 @@ arrival order). Records may repeat and may arrive long after the visit they desc
   checkpoint - no watermark is set, because a record is never too late to count;
 * results that change as records arrive are written per micro-batch through ``foreachBatch`` into
   a folder keyed by the batch id, so a retried batch replaces its own output instead of adding to it;
-  state tables are kept as one folder per key bucket, and a batch rewrites only the buckets it
-  touches;
+  state tables take the rows that a batch changes (see ``sources.state_table``) and are merged
+  between runs, not by the batches;
 * every job keeps its checkpoint and output under one folder: run it again with the same
   ``out_dir`` and it resumes where it stopped.
 
@@ -18,24 +18,27 @@ result read back from the sink.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.functions import columns as C
 from recordflow.plans.registry import SOURCE_FOLLOWUP, SOURCE_HISTORY, VERSION_COLUMNS, Registry
 from recordflow.session import job_dir, use_utc
 from recordflow.sources.exports import read_table, table_path
-from recordflow.sources.publish import nothing_written, read_latest, write_version
+from recordflow.sources.publish import nothing_written
+from recordflow.sources.state_table import StateTable
 
 FEEDS = (("patient_history", SOURCE_HISTORY), ("patient_followups", SOURCE_FOLLOWUP))
 DAY_MS = 86_400_000
 
-# Buckets of the state tables that streams upsert into: a batch rewrites only the buckets it touches.
+# Buckets by patient code of the records seen so far: a batch reads those of its own patients.
 BUCKETS = 64
+# Changes that a state table may hold after a run before they are merged.
+CHANGES_PER_MERGE = 16
 
 
 def _bucket(col: Column) -> Column:
@@ -188,51 +191,10 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
 # --- current state per patient --------------------------------------------------------------------
 
 
-def _read_pointers(spark: SparkSession, path: str) -> dict[int, str]:
-    try:
-        return {r.bucket: r.folder for r in read_latest(spark, path).collect()}
-    except AnalysisException as error:
-        if not nothing_written(error):
-            raise
-        return {}
-
-
-def _write_pointers(spark: SparkSession, path: str, current: dict[int, str]) -> None:
-    """Each write is a new version, so that a stop in its midst leaves the last one in place."""
-    write_version(spark.createDataFrame(sorted(current.items()), "bucket int, folder string").coalesce(1), path)
-
-
-def upsert_buckets(spark: SparkSession, root: str, updates: DataFrame, key: str, batch_id: int) -> None:
-    """Replace the rows of ``updates``' keys in a table kept as one folder per key bucket, rewriting
-    only the buckets the updates fall in; ``root/current_buckets`` names each bucket's folder."""
-    pointer_path = f"{root}/current_buckets"
-    staged = updates.withColumn("_bucket", _bucket(F.col(key)))
-    buckets = sorted({r[0] for r in staged.select("_bucket").distinct().collect()})
-    if not buckets:
-        return
-    current = _read_pointers(spark, pointer_path)
-    previous = [current[b] for b in buckets if b in current]
-    merged = staged.drop("_bucket")
-    if previous:
-        kept = spark.read.parquet(*previous).join(merged.select(key), key, "left_anti")
-        merged = kept.select(*updates.columns).unionByName(merged)
-    folder = f"{root}/table/batch={batch_id}-{uuid.uuid4().hex}"
-    merged.withColumn("_bucket", _bucket(F.col(key))).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
-    for b in buckets:
-        current[b] = f"{folder}/_bucket={b}"
-    _write_pointers(spark, pointer_path, current)
-
-
-def read_buckets(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current rows of a table kept by :func:`upsert_buckets`."""
-    folders = list(_read_pointers(spark, f"{root}/current_buckets").values())
-    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
 def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each patient code's latest visit record (by visit time, NULL last, then record id), kept up to
-    date as history records stream in in any order; repeats change nothing. Each batch upserts only
-    the codes whose latest record changed, rewriting only their buckets of the state table."""
+    date as history records stream in in any order; repeats change nothing. Each batch writes only
+    the codes whose latest record changed."""
     root = _folder(spark, "stream_current_patient_state", out_dir)
     hist = stream_table(spark, data_dir, "patient_history")
     rows = hist.select(
@@ -244,17 +206,19 @@ def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: st
                        "owner", "hbalcValuePercent")).alias("m")
     )
 
+    schema = StructType.fromDDL("code string, source_id string, visit_time timestamp, owner string, hba1c double")
+    table = StateTable(spark, f"{root}/current", ["code"], schema)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(
             "code", F.col("m.k2").alias("source_id"), C.epoch_ms_to_timestamp("m.k1").alias("visit_time"),
             F.col("m.owner").alias("owner"), F.col("m.hbalcValuePercent").alias("hba1c"),
         )
-        upsert_buckets(spark, root, updates, "code", batch_id)
+        table.append(updates, batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
-    return read_buckets(spark, root, "code string, source_id string, visit_time timestamp, owner string, hba1c double").select(
-        "code", "source_id", "visit_time", "owner", "hba1c"
-    )
+    table.compact(CHANGES_PER_MERGE)
+    return table.read()
 
 
 # --- the version history --------------------------------------------------------------------------
@@ -264,10 +228,9 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     """Keep the patient version history current as visit records arrive.
 
     Each micro-batch is stored under its batch id, bucketed by patient code. The patients the batch
-    names are rebuilt from all their records - read from their code buckets only - and the version
-    snapshot is rewritten only for the patient buckets they fall in; a small pointer table names the
-    current folder of each bucket. A retried batch rewrites its own folders, so the result after all
-    input equals a full rebuild.
+    names are rebuilt from all their records - read from their code buckets only - and the versions that
+    come out differently than stored are written as changes. A retried batch finds the same
+    changes, so the result after all input equals a full rebuild.
     """
     root = _folder(spark, "stream_patient_versions", out_dir)
     registry = Registry.for_session(spark, data_dir)
@@ -276,10 +239,9 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     wanted = [c for c in hist_cols if c in set(_VISIT_SOURCE_COLUMNS) or c.startswith("macrovascularComplications_")]
     wanted += [c for c in fol_cols if c.startswith("macrovascularComplications_") and c not in wanted]
     visits = visit_streams(spark, data_dir, wanted)
-    pointer_path = f"{root}/current_buckets"
-
-    def pointers() -> dict[int, str]:
-        return _read_pointers(spark, pointer_path)
+    nothing = read_table(spark, data_dir, "patient_history").limit(0), read_table(spark, data_dir, "patient_followups").limit(0)
+    schema = registry.versions_from(registry.visits(*nothing)).schema
+    table = StateTable(spark, f"{root}/versions", ["id"], schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch_dir = f"{root}/seen/batch={batch_id}"
@@ -292,33 +254,15 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
         hist = mine.where(F.col("source_type") == SOURCE_HISTORY).drop("source_type")
         fol = mine.where(F.col("source_type") == SOURCE_FOLLOWUP).drop("source_type")
         rebuilt = registry.versions_from(registry.visits(hist, fol))
-        touched = registry.patients.join(codes, F.col("code") == F.col("_touched_code"), "left_semi").select(
-            F.col("id").alias("patient_id"), _bucket(F.col("id")).alias("_bucket")
-        )
-        buckets = sorted({r[0] for r in touched.select("_bucket").distinct().collect()})
-        if not buckets:
-            return
-        current = pointers()
-        previous = [current[b] for b in buckets if b in current]
-        if previous:
-            kept = spark.read.parquet(*previous).join(touched.select("patient_id"), "patient_id", "left_anti")
-            rebuilt = kept.select(*VERSION_COLUMNS).unionByName(rebuilt.select(*VERSION_COLUMNS))
-        folder = f"{root}/versions/batch={batch_id}-{uuid.uuid4().hex}"
-        rebuilt.withColumn("_bucket", _bucket(F.col("patient_id"))).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
-        written = {r[0] for r in spark.read.parquet(folder).select("_bucket").distinct().collect()}
-        for b in buckets:
-            if b in written:
-                current[b] = f"{folder}/_bucket={b}"
-            else:
-                current.pop(b, None)
-        _write_pointers(spark, pointer_path, current)
+        touched = registry.patients.join(codes, F.col("code") == F.col("_touched_code"), "left_semi")
+        current = table.read(among=touched.select(F.col("id").alias("patient_id")))
+        version = F.struct(*VERSION_COLUMNS)
+        changed = rebuilt.join(current.select("id", version.alias("_current")), "id", "left").where(~version.eqNullSafe(F.col("_current")))
+        table.append(changed, batch_id)
 
     _run(visits.writeStream.outputMode("append").foreachBatch(merge), f"{root}/checkpoint")
-    folders = list(pointers().values())
-    if not folders:
-        empty = read_table(spark, data_dir, "patient_history").limit(0)
-        return registry.versions_from(registry.visits(empty, read_table(spark, data_dir, "patient_followups").limit(0)))
-    return spark.read.parquet(*folders).select(*VERSION_COLUMNS)
+    table.compact(CHANGES_PER_MERGE)
+    return table.read()
 
 
 # Raw visit columns the version history reads.

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
 
-import pytest
-from pyspark.errors import AnalysisException
-
 from recordflow.plans.profiling import DIFF_COLUMNS, table_diff
 from recordflow.plans.registry import Registry
 from recordflow.session import utc_instant
-from recordflow.streaming import feeds
 
 PATIENT = "code string, firstName string, lastName string, gender string, dob bigint, owner string, status int"
 
@@ -46,30 +41,3 @@ def test_changed_input_files_give_a_new_registry(spark, tmp_path):
     assert Registry.for_session(spark, str(tmp_path)) is first
     _patients(spark, tmp_path / "patient_latest.parquet", [("A", "x")])
     assert Registry.for_session(spark, str(tmp_path)) is not first
-
-
-def test_an_interrupted_pointer_write_loses_no_patient(spark, tmp_path, monkeypatch):
-    root = str(tmp_path / "state")
-    rows = lambda ids, tag: spark.createDataFrame([(f"p{i}", tag) for i in ids], "code string, tag string")
-    feeds.upsert_buckets(spark, root, rows(range(200), "old"), "code", 0)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(feeds, "_write_pointers", stop)
-        with pytest.raises(RuntimeError):
-            feeds.upsert_buckets(spark, root, rows([1, 2], "new"), "code", 1)
-    os.makedirs(f"{root}/current_buckets/version=9/_temporary/0")  # what a write that was cut short leaves
-    feeds.upsert_buckets(spark, root, rows([1, 2], "new"), "code", 1)
-    got = {r.code: r.tag for r in feeds.read_buckets(spark, root, "code string, tag string").collect()}
-    assert got == {f"p{i}": "new" if i in (1, 2) else "old" for i in range(200)}
-
-
-def test_a_failed_read_is_not_an_empty_table(spark, tmp_path):
-    assert feeds._read_pointers(spark, str(tmp_path / "none")) == {}
-    (tmp_path / "bad").mkdir()
-    (tmp_path / "bad" / "part.parquet").write_text("not a table")
-    with pytest.raises(Exception) as raised:
-        feeds._read_pointers(spark, str(tmp_path / "bad"))
-    assert not isinstance(raised.value, AnalysisException) or not feeds.nothing_written(raised.value)
