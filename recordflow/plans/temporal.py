@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import columns as C
 from recordflow.operators import history as H
+from recordflow.operators.layout import files_per_search, interleaved_layout
 from recordflow.operators.scan import asc, ordered_scan
 from recordflow.plans.registry import VERSION_COLUMNS, Registry, normalized
 from recordflow.session import job_dir
@@ -173,6 +174,21 @@ def clustered_version_write(spark: SparkSession, data_dir: str, path: str | None
     return spark.createDataFrame([(n,)], "rows_written bigint")
 
 
+SEARCH_COLUMNS = ("patient_id", "facility_id", "valid_from")
+SEARCH_FILES = 96
+ROWS_PER_FILE = 1_000_000
+
+
+def layout_versions_for_search(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the version history so that a search by patient, by facility or by time reads only part of the files, and report how many
+    files a search on each column reads. Without ``path`` the table goes to a new folder under the shared work folder."""
+    versions = Registry.for_session(spark, data_dir).stored_patient_versions
+    files = max(SEARCH_FILES, versions.count() // ROWS_PER_FILE)
+    target = path or job_dir(spark, "searchable_patient_versions")
+    write_table(interleaved_layout(versions, SEARCH_COLUMNS, files), target)
+    return files_per_search(spark.read.parquet(target), SEARCH_COLUMNS)
+
+
 def reconcile_latest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between latest-state documents and their patient's current version, per field
     (weight, height, HbA1c at three decimals; NULL equals NULL)."""
