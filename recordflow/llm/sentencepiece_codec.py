@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from recordflow.llm.word_codes import WORD_LIMIT, UnevenSpaces, WordCodes, id_width
+from recordflow.llm.word_codes import UnevenSpaces, WordCodes, id_width
 
 MARK = "▁"  # what SentencePiece writes for a space
 
@@ -134,15 +134,20 @@ def _spelling(piece: str, kind: int) -> bytes:
     return b"" if kind == CONTROL else piece.replace(MARK, " ").encode()
 
 
+def piece_spelling(model_file: str) -> list[bytes]:
+    """The bytes of each id of a SentencePiece model."""
+    return [_spelling(text, kind) for text, _, kind in read_model(model_file).pieces]
+
+
 class PieceCodes(WordCodes):
     """Packed ids of whole texts under one SentencePiece model, and the words on which parity failed."""
 
-    def __init__(self, model_file: str, limit: int = WORD_LIMIT) -> None:
+    def __init__(self, model_file: str) -> None:
         model = read_model(model_file)
         self.tokenizer = rebuild(model)
         self.reference = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.width = id_width(len(model.pieces))
-        super().__init__("H" if self.width == 2 else "I", limit)
+        super().__init__("H" if self.width == 2 else "I")
         crossing = any(MARK in text.lstrip(MARK) for text, _, _ in model.pieces)
         special = any(kind == USER_DEFINED for *_, kind in model.pieces)
         self.by_word = model.dummy_prefix and not (crossing or special or model.character_map or model.squeeze_spaces)

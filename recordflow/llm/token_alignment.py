@@ -17,17 +17,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import pre_tokenizers
 
-from recordflow.llm.sentencepiece_codec import PieceCodes
-from recordflow.llm.word_codes import ByteLevelCodes
+from recordflow.llm.sentencepiece_codec import piece_spelling
+from recordflow.llm.word_codes import ByteLevelCodes, id_width
 from recordflow.session import stored
 
 # Documents aligned at a time by one task.
 STEP = 200
-# Windows, and words of either tokenizer, that a worker remembers: some 100 MB. Full tables are emptied, which never changes
-# a result.
-WINDOW_LIMIT = 100_000
+# Words of the byte-level tokenizer and windows that a worker remembers: some 100 MB. Full tables are emptied, which never
+# changes a result.
+WORD_LIMIT = 200_000
+WINDOW_LIMIT = 150_000
 # Linked id pairs that are sent to all executors, some 200 MB. Beyond, only those in a thousandth of all links are.
 BROADCAST_PAIRS = 4_000_000
 
@@ -132,10 +134,10 @@ class Windows:
 
 
 @lru_cache(maxsize=1)
-def tables_of(byte_level_file: str, piece_file: str) -> tuple[ByteLevelCodes, PieceCodes, Windows]:
-    """The ids of words under both tokenizers and the aligned windows, once per worker process."""
-    a, b = ByteLevelCodes(byte_level_file, WINDOW_LIMIT), PieceCodes(piece_file, WINDOW_LIMIT)
-    return a, b, Windows(Side(byte_level_spelling(a.tokenizer.get_vocab()), a.width), Side(b.spelling, b.width))
+def tables_of(byte_level_file: str, piece_file: str) -> tuple[ByteLevelCodes, SentencePieceProcessor, Windows]:
+    """Both tokenizers and the windows aligned so far, once per worker process."""
+    a, b = ByteLevelCodes(byte_level_file, WORD_LIMIT), SentencePieceProcessor(model_file=piece_file)
+    return a, b, Windows(Side(byte_level_spelling(a.tokenizer.get_vocab()), a.width), Side(piece_spelling(piece_file), id_width(len(b))))
 
 
 def align_documents(
@@ -151,17 +153,18 @@ def align_documents(
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes_a, codes_b, windows = tables_of(byte_level_file, piece_file)
+        codes, pieces, windows = tables_of(byte_level_file, piece_file)
+        width_a, width_b = windows.a.width, windows.b.width
         for batch in batches:
             for at in range(0, batch.num_rows, STEP):
                 part = batch.slice(at, STEP)
                 texts = part.column(1).to_pylist()
                 cuts, tokens = [], []
-                for text, (packed_b, _) in zip(texts, codes_b.encode_batch(texts)):
-                    packed_a = codes_a.encode(" " + text) if text else b""
+                for text, ids in zip(texts, pieces.encode([text or "" for text in texts], num_threads=1)):
+                    packed_a, packed_b = codes.encode(" " + text) if text else b"", np.array(ids, f"<u{width_b}").tobytes()
                     found = windows.cut(packed_a, packed_b, (" " + text).encode()) if text else []
                     cuts.append(found)
-                    tokens.append((len(packed_a) // codes_a.width, len(packed_b) // codes_b.width) if found else (0, 0))
+                    tokens.append((len(packed_a) // width_a, len(packed_b) // width_b) if found else (0, 0))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *map(pa.array, zip(*tokens)), *_summed(windows, cuts)],
                     names=[id_column, "n_a", "n_b", "n_groups", "n_links", "groups", "links"],
