@@ -10,7 +10,6 @@ and each text is scored by table look-ups.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ MOST_BITS = 6.0
 SPARE_BITS = 200
 MOST_BITS_SHORT = 12.0  # a byte, however short the text
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes as the model sees them: digits alike, and ASCII punctuation and white space as a space.
 _SEEN = bytes(
     c if c >= 128 or chr(c).isalpha() else ord("0") if chr(c).isdigit() else ord(" ") for c in range(256)
@@ -158,7 +156,7 @@ class ContextModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
         """(language, its share of the probability, bits a byte) of each text."""
         out = [(UNDETERMINED, 0.0, 0.0)] * len(texts)
-        spoken = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+        spoken = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
         if spoken and self.languages:
             bits = self.lengths([texts[i] for i in spoken])
             best = bits.argmin(axis=1)

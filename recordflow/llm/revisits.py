@@ -1,7 +1,7 @@
 """Web captures that say "not modified", given back the page they refer to.
 
 A crawler that revisits a page gets status 304 when nothing changed, and archives a record without a body. Such
-a record stands for the latest earlier full response of the same address. It is resolved only if their
+a record stands for the latest earlier response of the same address that holds a whole page. It is resolved only if their
 validators agree, and brings newer values for the headers that a 304 may update.
 """
 
@@ -16,7 +16,9 @@ from recordflow.session import stored
 # Headers of a 304 that replace those of the stored response. Those that describe the body keep their value.
 UPDATED = ("age", "cache-control", "date", "etag", "expires", "last-modified", "server", "set-cookie", "vary", "warning")
 # Query parameters that name a visit and not a page.
-TRACKING = r"^(utm_[^=]*|fbclid|gclid|ref|sessionid)(=|$)"
+TRACKING = r"^(utm_[^=]*|fbclid|gclid)(=|$)"
+# What a revisit can stand for: a whole page. Errors, redirects and parts of a page are captures of their own.
+WHOLE_PAGE = (200, 203)
 
 
 def canonical_url(url: Column) -> Column:
@@ -40,8 +42,8 @@ def resolve_revisits(captures: DataFrame, rows_per_piece: int = ROWS_PER_PIECE)
 
     - ``canonical_url``;
     - ``source_id``: the response that a revisit was filled from;
-    - ``outcome``: ``full`` for a response, ``resolved``, ``changed`` if a validator (entity tag, modification time or
-      digest) is known on both sides and differs, or ``missing`` if no full response of the address is earlier.
+    - ``outcome``: ``full`` for any response, ``resolved``, ``changed`` if a validator (entity tag, modification time or
+      digest) is known on both sides and differs, or ``missing`` if no whole page of the address is earlier.
 
     A response counts as earlier than a revisit of the same moment; of several at one moment the largest
     ``record_id`` counts. Captures without address or time are ``missing`` unless full. Other columns are dropped.
@@ -58,7 +60,7 @@ def resolve_revisits(captures: DataFrame, rows_per_piece: int = ROWS_PER_PIECE)
         "captured_at",
         revisit.cast("int").alias("is_revisit"),
         "record_id",
-        F.when(~revisit, F.struct("record_id", "status", "headers", "digest")).alias("response"),
+        F.when(F.col("status").isin(*WHOLE_PAGE), F.struct("record_id", "status", "headers", "digest")).alias("response"),
         F.when(revisit, F.struct("headers", "digest")).alias("sent"),
     )
     order = [asc("captured_at"), asc("is_revisit"), asc("record_id")]

@@ -2,7 +2,7 @@
 
 The model file is read as the protobuf it is: its normaliser, white-space marker, piece scores, merge
 order and byte fallback are rebuilt as a ``tokenizers`` pipeline. Each distinct word is encoded once
-per worker by both libraries; where they disagree, the ids of SentencePiece stand and the word is counted.
+per worker by both libraries; where they disagree, the word is counted.
 """
 
 from __future__ import annotations
@@ -169,7 +169,7 @@ class PieceCodes(WordCodes):
         wanted = self.reference.encode(word)
         if ids != wanted:
             self.unequal.add(word)
-        return self.pack(wanted)
+        return self.pack(ids)
 
     def encode_batch(self, texts: list[str | None]) -> list[tuple[bytes, int]]:
         """(packed ids, words on which the two libraries disagree) of each text."""
@@ -191,7 +191,7 @@ class PieceCodes(WordCodes):
         if whole:
             rest = [texts[i] for i in whole]
             for i, ours, wanted in zip(whole, self.tokenizer.encode_batch_fast(rest), self.reference.encode(rest)):
-                out[i] = (self.pack(wanted), int(ours.ids != wanted))
+                out[i] = (self.pack(ours.ids), int(ours.ids != wanted))
         return out
 
     def decode(self, packed: bytes) -> str:
@@ -211,10 +211,9 @@ def encode_documents(documents: DataFrame, model_file: str, id_column: str = "do
     """Encode every text and decode it again.
 
     Returns ``id_column``, ``token_ids`` (unsigned little-endian ids, 2 bytes each for up to 65,536 pieces,
-    else 4), ``n_tokens``, ``parity_misses`` (words, or the whole text where it has runs of spaces, on
-    which the rebuilt pipeline and SentencePiece differ; the stored ids are always those of
-    SentencePiece) and ``round_trip`` (whether decoding gives the text back). A null or empty text has
-    no ids. Rows stay where they are: nothing is shuffled, and repeated rows are encoded alike.
+    else 4, as the rebuilt pipeline gives them), ``n_tokens``, ``parity_misses`` (words, or the whole text where it
+    has runs of spaces, on which SentencePiece itself gives other ids) and ``round_trip`` (whether decoding gives
+    the text back). A null or empty text has no ids. Rows stay where they are: nothing is shuffled, and repeated rows are encoded alike.
     ``model_file`` must be readable on every executor.
     """
 

@@ -136,7 +136,7 @@ class Windows:
 @lru_cache(maxsize=1)
 def tables_of(byte_level_file: str, piece_file: str) -> tuple[ByteLevelCodes, SentencePieceProcessor, Windows]:
     """Both tokenizers and the windows aligned so far, once per worker process."""
-    a, b = ByteLevelCodes(byte_level_file, WORD_LIMIT), SentencePieceProcessor(model_file=piece_file)
+    a, b = ByteLevelCodes(byte_level_file, WORD_LIMIT, plain_names=True), SentencePieceProcessor(model_file=piece_file)
     return a, b, Windows(Side(byte_level_spelling(a.tokenizer.get_vocab()), a.width), Side(piece_spelling(piece_file), id_width(len(b))))
 
 

@@ -53,7 +53,7 @@ def write_corpus(
 ) -> None:
     """Tokenize ``documents`` into a new corpus under ``folder``, in ascending order of the integer ``id_column``.
 
-    Each document gets its ids and then ``end_id``; a null or empty text has ``end_id`` alone. Rows with
+    Each document gets its ids, special tokens among them where a text holds their names, and then ``end_id``; a null or empty text has ``end_id`` alone. Rows with
     equal ids follow each other in any order, and rows without an id come first. ``folder`` is a path or
     URI that every executor can write, and ``tokenizer_file`` a byte-level BPE file that each can read.
     """

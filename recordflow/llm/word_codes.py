@@ -55,14 +55,16 @@ class WordCodes(dict):
 class ByteLevelCodes(WordCodes):
     """Packed ids of texts under a byte-level BPE tokenizer file of the ``tokenizers`` library.
 
-    ``encode(text)`` equals the library's ids of the whole text without added special tokens; names of
-    special tokens inside a text are ordinary text. Ids take 2 bytes where the vocabulary allows,
-    else 4, little-endian.
+    ``encode(text)`` equals the library's ids of the whole text without added special tokens. The name of a
+    special token inside a text gives that token, as the library does, or is ordinary text with
+    ``plain_names``. Ids take 2 bytes where the vocabulary allows, else 4, little-endian.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = WORD_LIMIT) -> None:
+    def __init__(self, tokenizer_file: str, limit: int = WORD_LIMIT, plain_names: bool = False) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_names
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [token.content for token in added if not (plain_names and token.special)]
         self.width = id_width(self.tokenizer.get_vocab_size())
         super().__init__("H" if self.width == 2 else "I", limit)
         before = self.tokenizer.pre_tokenizer
@@ -110,7 +112,7 @@ class ByteLevelCodes(WordCodes):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(name in text for name in self.names):
             return self._whole(text)
         first, *words = text.split(" ")
         try:

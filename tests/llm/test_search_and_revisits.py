@@ -66,5 +66,21 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert revisits.resolve_revisits(frame.limit(0)).count() == 0
 
 
+def test_revisits_take_no_error_page_and_no_other_page(spark):
+    """Made-up captures: a page, an error, a part of it and a redirect before the revisit; and two pages told apart by ``ref``."""
+    rows = [(1, "a.org/x", 1, 200, "page"), (2, "a.org/x", 2, 503, "error"), (3, "a.org/x", 3, 206, "pa"), (4, "a.org/x", 4, 302, ""),
+            (5, "a.org/x", 5, None, "?"), (6, "a.org/x", 6, 304, None), (7, "a.org/y", 1, 404, "none"), (8, "a.org/y", 2, 304, None),
+            (9, "a.org/f?ref=dev", 1, 200, "dev"), (10, "a.org/f?ref=main", 2, 200, "main"), (11, "a.org/f?ref=dev", 3, 304, None)]
+    schema = "record_id long, url string, at long, status int, body string"
+    frame = spark.createDataFrame(rows, schema).withColumns({
+        "captured_at": F.timestamp_seconds("at"), "digest": F.lit(None).cast("string"), "headers": F.lit(None).cast("map<string,string>"),
+    })
+    got = {r.record_id: (r.outcome, r.source_id, r.body) for r in revisits.resolve_revisits(frame).collect()}
+    assert got == {
+        **{i: ("full", None, body) for i, _, _, status, body in rows if status != 304},
+        6: ("resolved", 1, "page"), 8: ("missing", None, None), 11: ("resolved", 9, "dev"),
+    }
+
+
 def revisit_key(url):
     return url.split("//")[1].split("?")[0]

@@ -34,9 +34,7 @@ def tokenizer_dir():
 @pytest.fixture(scope="session")
 def byte_level(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
-    whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    return ByteLevelCodes(path), whole
+    return ByteLevelCodes(path), Tokenizer.from_file(path)
 
 
 @settings(max_examples=300, deadline=None)
@@ -46,6 +44,17 @@ def test_byte_level_ids_equal_whole_text(byte_level, text):
     assert codes.encode(text) == codes.pack(whole.encode(text, add_special_tokens=False).ids)
 
 
+def test_names_of_special_tokens(byte_level, tokenizer_dir):
+    """They give the token itself, as the library does, unless they are to be ordinary text."""
+    codes, whole = byte_level
+    plain = ByteLevelCodes(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), plain_names=True)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>y  z", "<|endoftext"):
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert codes.encode(text) == codes.pack(ids) and (50256 in ids) == ("|>" in text)
+        assert len(plain.encode(text)) // plain.width >= 5
+    assert len(codes.encode("a <|endoftext|> b")) // codes.width == 4
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from("ab é'.,!_1²\n\t \xa0▁ßÅ日"), max_size=40))
 def test_rebuilt_sentencepiece_equals_the_library(tokenizer_dir, text):
