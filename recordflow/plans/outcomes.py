@@ -1,13 +1,16 @@
-"""What becomes of patients: how long they stay free of complications, and who cares for them at the same time."""
+"""How patients fare: free of complications for how long, seen by which facilities at once, and with which checks each year."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.intervals import overlap_join
 from recordflow.operators.scan import asc, ordered_scan
-from recordflow.plans.registry import Registry
+from recordflow.plans.registry import SOURCE_FOLLOWUP, SOURCE_HISTORY, Registry, normalized
 from recordflow.session import stored
 
 DAY_MICROS = 86_400_000_000
@@ -75,3 +78,37 @@ def overlapping_facility_care(spark: SparkSession, data_dir: str, gap_days: int
         "patient_id", F.col("left.facility_id").alias("facility_a"), F.col("right.facility_id").alias("facility_b"),
         "overlap_from", "overlap_to", F.floor(shared / DAY_MICROS).alias("overlap_days"),
     )
+
+
+# What a yearly review looks at: the columns that must all be filled at one visit.
+REVIEW_ITEMS = {
+    "hba1c": ("hbalcValuePercent",),
+    "blood_pressure": ("systolicBP", "diastolicBP"),
+    "bmi": ("height", "weight"),
+    "creatinine": ("serumCreatinine",),
+    "urine_albumin": ("urineAlbuminCreatinRatio",),
+    "eyes": ("retinopathy",),
+    "feet": ("diabeticFootDisease",),
+    "smoking": ("smoking",),
+}
+
+
+def annual_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each facility's patients of a year who had each check of the yearly review at one of their visits.
+
+    Visits are reduced to one row per patient, facility and year before anything is counted, with a flag per check.
+    """
+    registry = Registry.for_session(spark, data_dir)
+    columns = ["_id", *(column for needed in REVIEW_ITEMS.values() for column in needed)]
+    checks = [reduce(and_, (F.col(column).isNotNull() for column in needed)).alias(item) for item, needed in REVIEW_ITEMS.items()]
+    history, followups = (
+        normalized(registry.table(table), columns).dropDuplicates(["_id"]).select(F.lit(source).alias("source_type"), F.col("_id").alias("source_id"), *checks)
+        for table, source in (("patient_history", SOURCE_HISTORY), ("patient_followups", SOURCE_FOLLOWUP))
+    )
+    visits = registry.stored_patient_versions.where("visit_date IS NOT NULL")
+    visits = visits.select("source_type", "source_id", "patient_id", "facility_id", F.year("visit_date").alias("year"))
+    seen = visits.join(history.unionByName(followups), ["source_type", "source_id"]).groupBy("facility_id", "year", "patient_id")
+    seen = seen.agg(*[F.bool_or(item).alias(item) for item in REVIEW_ITEMS])
+    counts = seen.groupBy("facility_id", "year").agg(F.count("*").alias("patients"), *[F.count_if(item).alias(item) for item in REVIEW_ITEMS])
+    rows = counts.unpivot(["facility_id", "year", "patients"], list(REVIEW_ITEMS), "review_item", "checked")
+    return rows.select("facility_id", "year", "review_item", "patients", "checked", (F.col("checked") / F.col("patients")).alias("share"))

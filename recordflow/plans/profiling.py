@@ -140,27 +140,26 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs (empty and ``'null'`` text included) and distinct other values of every column of
     the four patient exports.
 
-    Each row becomes (column position, 96-bit value fingerprint) pairs; they are counted per pair with
-    partial aggregation on primitive keys, then per column. The shuffle carries 16 bytes per distinct
-    cell instead of texts of up to tens of kilobytes, and column names are attached at the end from a
-    table with one row per column.
+    Each filled cell becomes its column's position and a 96-bit fingerprint; they are counted per pair with
+    partial aggregation on primitive keys, then per column. The shuffle carries 16 bytes per distinct cell
+    instead of texts of up to tens of kilobytes. Empty cells, which are most, are what is left of the row
+    count, and columns without any value come from a table with one row per column.
     """
     out = None
     for table in PATIENT_EXPORTS:
         df = spread(read_table(spark, data_dir, table))
-        texts = [_profile_value(df, c).cast("string") for c in df.columns]
-        cells = df.select(F.posexplode(F.array(*texts)).alias("pos", "value"))
-        per_value = cells.groupBy(
-            "pos", F.xxhash64("value").alias("h1"), F.hash("value").alias("h2"), F.col("value").isNull().alias("missing")
-        ).agg(F.count(F.lit(1)).alias("n"))
-        per_column = per_value.groupBy("pos").agg(
-            F.sum("n").cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
-            F.count_if(~F.col("missing")).cast("long").alias("distinct_values"),
-        )
+        values = [_profile_value(df, c).cast("string") for c in df.columns]
+        cells = F.array(*[
+            F.when(value.isNotNull(), F.struct(F.lit(pos).alias("pos"), F.xxhash64(value).alias("h1"), F.hash(value).alias("h2")))
+            for pos, value in enumerate(values)
+        ])
+        per_value = df.select(F.inline(F.array_compact(cells))).groupBy("pos", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+        per_column = per_value.groupBy("pos").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"))
         names = spark.createDataFrame(list(enumerate(df.columns)), "pos int, column_name string")
-        part = per_column.join(names, "pos").select(
-            F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values"
+        total = read_table(spark, data_dir, table).agg(F.count(F.lit(1)).alias("rows"))
+        part = names.join(per_column, "pos", "left").crossJoin(total).select(
+            F.lit(table).alias("table_name"), "column_name", "rows", (F.col("rows") - F.coalesce("filled", F.lit(0))).alias("nulls"),
+            F.coalesce("distinct_values", F.lit(0).cast("bigint")).alias("distinct_values"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -51,10 +51,11 @@ class SchemaMismatch(ValueError):
     """A declared column is missing or has another type."""
 
 
-def load_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A header CSV (quoted fields, empty cells, UTF-8) with types inferred, text cells that are
     empty or ``'null'`` as NULL. Use :func:`read_csv_export` when types are declared: inference
-    turns ids and phone numbers with leading zeros into numbers."""
+    turns ids and phone numbers with leading zeros into numbers. Large files are read by many tasks, unless quoted
+    fields hold line breaks: with ``multiline``, each file is one task."""
     raw = (
         spark.read.option("header", True).option("inferSchema", True).option("multiLine", multiline)
         .option("escape", '"').option("encoding", "UTF-8")
@@ -63,11 +64,12 @@ def load_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return C.normalize_text_columns(raw)
 
 
-def read_csv_export(spark: SparkSession, path: str, declared: Mapping[str, str], multiline: bool = True) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, declared: Mapping[str, str], multiline: bool = False) -> DataFrame:
     """A header CSV export read as text and cast to the declared types by column name.
 
     Binding by name matters: a schema passed to the CSV reader binds by position. Quoted fields may
-    hold commas, quotes and newlines (``multiline``); a malformed declared value fails the load.
+    hold commas and quotes, and with ``multiline`` also line breaks, at the price of one task per file instead
+    of many. A malformed declared value fails the load.
     """
     raw = (
         spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.intervals import overlap_join
 from recordflow.plans import outcomes
 from recordflow.plans.registry import Registry
+from recordflow.sources.exports import read_table
 
 DAY = dt.timedelta(days=1)
 
@@ -89,3 +90,20 @@ def test_overlapping_care_equals_a_plain_search(spark, mid_dir, gap_days):
                 want.add((patient, a[0], b[0], start, end, (end - start) // DAY))
     rows = [tuple(r) for r in outcomes.overlapping_facility_care(spark, mid_dir, gap_days).collect()]
     assert want and set(rows) == want and len(rows) == len(want)
+
+
+def test_review_coverage_equals_counting_patients(spark, mid_dir):
+    exported = {}
+    for source, table in (("history", "patient_history"), ("followup", "patient_followups")):
+        for row in read_table(spark, mid_dir, table).collect():
+            exported[source, row["_id"]] = {item for item, cols in outcomes.REVIEW_ITEMS.items() if all(row[c] not in (None, "", "null") for c in cols)}
+    patients, checked = defaultdict(set), defaultdict(set)
+    for v in Registry.for_session(spark, mid_dir).stored_patient_versions.collect():
+        if v.visit_date:
+            patients[v.facility_id, v.visit_date.year].add(v.patient_id)
+            for item in exported[v.source_type, v.source_id]:
+                checked[v.facility_id, v.visit_date.year, item].add(v.patient_id)
+    want = {(*at, item): (len(people), len(checked[(*at, item)])) for at, people in patients.items() for item in outcomes.REVIEW_ITEMS}
+    rows = outcomes.annual_review_coverage(spark, mid_dir).collect()
+    assert {(r.facility_id, r.year, r.review_item): (r.patients, r.checked) for r in rows} == want and len(rows) == len(want)
+    assert all(r.share == r.checked / r.patients for r in rows)

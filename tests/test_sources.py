@@ -26,7 +26,7 @@ def _csv(text: str) -> str:
 def test_declared_types_bind_by_name_and_keep_leading_zeros(spark):
     # Columns in an order that differs from the declaration, a quoted comma and a newline.
     path = _csv('phone,_id,updatedTime,note\n0771234567,a1,1700000000123,"x, ""y""\nz"\n,a2,null,\n')
-    df = landing.read_csv_export(spark, path, {"_id": "string", "phone": "string", "updatedTime": "bigint"})
+    df = landing.read_csv_export(spark, path, {"_id": "string", "phone": "string", "updatedTime": "bigint"}, multiline=True)
     rows = {r["_id"]: r for r in df.collect()}
     assert rows["a1"]["phone"] == "0771234567"
     assert rows["a1"]["updatedTime"] == 1700000000123
@@ -37,6 +37,18 @@ def test_declared_types_bind_by_name_and_keep_leading_zeros(spark):
         landing.validate_declared(df, "t", {"updatedTime": "int", "missing": "string"})
 
 
+def test_large_csv_files_are_split(spark):
+    path = _csv("_id,phone\n" + "".join(f"{n},0{n:09}\n" for n in range(5_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        df = landing.read_csv_export(spark, path, {"_id": "bigint", "phone": "string"})
+        assert df.rdd.getNumPartitions() > 4
+        assert {tuple(row) for row in df.collect()} == {(n, f"0{n:09}") for n in range(5_000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_load_csv_infers_and_nulls_blank_text(spark):
     path = _csv("id,name\n1,null\n2,\n3,ok\n")
     rows = sorted(tuple(r) for r in landing.load_csv(spark, path).collect())
