@@ -26,10 +26,10 @@ from recordflow.session import stored
 
 # Documents aligned at a time by one task.
 STEP = 200
-# Words of the byte-level tokenizer and windows that a worker remembers: some 100 MB. Full tables are emptied, which never
+# Words of the byte-level tokenizer and windows that a worker remembers: some 200 MB. Full tables are emptied, which never
 # changes a result.
-WORD_LIMIT = 200_000
-WINDOW_LIMIT = 150_000
+WORD_LIMIT = 400_000
+WINDOW_LIMIT = 300_000
 # Linked id pairs that are sent to all executors, some 200 MB. Beyond, only those in a thousandth of all links are.
 BROADCAST_PAIRS = 4_000_000
 
