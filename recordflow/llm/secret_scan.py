@@ -9,6 +9,8 @@ document and scope on all bins that they cover, so a part meets only its neighbo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,28 +36,36 @@ KINDS = [*STRONG, *WEAK]
 _SPANS = "array<struct<start: bigint, end: bigint, kind: int>>"
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each value and all before it. Every round joins twice as many, so that a text with a
+    thousand times the matches takes little over a thousand times as long."""
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def join(held: Column, turn: Column) -> Column:
+        back = F.least(F.pow(F.lit(2), turn).cast("int"), F.size(held))
+        earlier = F.concat(F.array_repeat(F.lit(None).cast("bigint"), back), F.slice(held, F.lit(1), F.size(held) - back))
+        return F.zip_with(held, earlier, lambda own, other: F.when(other.isNull(), own).otherwise(combine(own, other)))
+
+    return F.aggregate(rounds, values, join)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Start, end (exclusive, in characters) and kind of the pattern's leftmost matches that are long enough.
 
-    The text between matches gives their places: each starts where the texts and matches before it end.
+    The text between matches gives their places: each ends where the texts and matches up to it end.
     """
     pattern, group, least = (STRONG | WEAK)[kind]
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    parts = F.arrays_zip(gaps.alias("gap"), F.transform(whole, F.length).alias("size"), F.transform(counted, F.length).alias("counted"))
-    empty = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def take(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["size"], F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"))
-        return F.struct(
-            end.alias("at"),
-            F.when(part["counted"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-        )
-
-    held = F.aggregate(parts, empty, take, lambda state: state["spans"])
+    sizes = F.transform(whole, F.length)
+    steps = F.zip_with(gaps, sizes, lambda gap, size: (gap + F.coalesce(size, F.lit(0))).cast("bigint"))
+    parts = F.arrays_zip(_running(steps, lambda own, other: own + other).alias("end"), sizes.alias("size"), F.transform(counted, F.length).alias("counted"))
+    long_enough = F.filter(parts, lambda part: part["counted"] >= least)
+    held = F.transform(
+        long_enough,
+        lambda part: F.struct((part["end"] - part["size"]).alias("start"), part["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind")),
+    )
     enough = {"hex": f"[0-9a-f]{{{least}}}"}.get(kind, pattern)  # most texts have no match at all
     return F.when(text.rlike(enough), held).otherwise(F.array().cast(_SPANS))
 
@@ -128,16 +138,16 @@ def report(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 def redacted(text: Column, spans: Column, mark: str = "[removed]") -> Column:
     """``text`` with each stretch that spans cover replaced by ``mark``; overlapping spans give one mark."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    pairs = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"])))
-
-    def cut(state: Column, span: Column) -> Column:
-        fresh = (span["start"] > state["at"]) | (F.size(state["parts"]) == 0)
-        before = text.substr((state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["parts"], F.array(before, F.lit(mark)))).otherwise(state["parts"]).alias("parts"),
-        )
-
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), text.substr((state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(pairs, start, cut, rest)).otherwise(text)
+    pairs = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].cast("bigint").alias("start"), s["end"].cast("bigint").alias("end"))))
+    covered = _running(F.transform(pairs, lambda s: s["end"]), F.greatest)
+    # Where the spans before each one end, and with it the text that stays.
+    before = F.concat(F.array(F.lit(-1).cast("bigint")), covered)
+    parts = F.arrays_zip(before.alias("before"), pairs.alias("span"))
+
+    def kept(part: Column) -> Column:
+        start, done = part["span"]["start"], F.greatest(part["before"], F.lit(0))
+        between = text.substr((done + 1).cast("int"), (start - done).cast("int"))
+        rest = text.substr((done + 1).cast("int"), F.length(text))
+        return F.when(part["span"].isNull(), rest).when(start > part["before"], F.concat(between, F.lit(mark))).otherwise("")
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(parts, kept), "")).otherwise(text)
