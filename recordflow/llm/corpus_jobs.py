@@ -48,7 +48,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     )
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return token_alignment.with_corpus_counts(found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links", digest))
+    counted = token_alignment.with_corpus_counts(found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links", digest))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
