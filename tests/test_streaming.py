@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -35,6 +36,31 @@ def test_versions_stream_equals_rebuild(spark, split_folder):
     assert _same(streamed, Registry(spark, split_folder).patient_versions)
 
 
+def test_new_visits_write_only_the_versions_that_they_change(spark, small_dir, tmp_path):
+    """A run resumed after the latest visits of two patients arrived, each of which closes the version before it."""
+    for name in (*EXPORT_TABLES, *REFERENCE_TABLES):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    before = feeds.stream_patient_versions(spark, folder, out).collect()
+    changes = set(os.listdir(os.path.join(out, "versions", "changes")))
+
+    codes = {r.id: r.code for r in Registry.for_session(spark, folder).patients.collect()}
+    counts = Counter(v.patient_id for v in before)
+    ends = [v for v in before if v.is_current and v.visit_date and counts[v.patient_id] > 1][:2]
+    path = os.path.join(folder, "patient_history.parquet")
+    visit = spark.read.parquet(path).limit(1).drop("_id", "code", "createdTime").cache()
+    arrived = [(f"new {v.source_id}", codes[v.patient_id], 4_000_000_000_000) for v in ends]
+    arrived = spark.createDataFrame(arrived, "_id string, code string, createdTime long")
+    columns = spark.read.parquet(path).columns
+    arrived.crossJoin(visit).select(*columns).coalesce(1).write.mode("append").parquet(path)
+
+    after = feeds.stream_patient_versions(spark, folder, out)
+    written = set(os.listdir(os.path.join(out, "versions", "changes"))) - changes
+    rows = spark.read.parquet(*[os.path.join(out, "versions", "changes", name) for name in written]).collect()
+    assert sorted(r.source_id for r in rows) == sorted(new + v.source_id for v in ends for new in ("", "new "))
+    assert _same(after, Registry(spark, folder).patient_versions)
+
+
 def test_daily_counts_stream_equals_batch(spark, split_folder):
     streamed = feeds.stream_daily_visit_counts(spark, split_folder)
     parts = []
