@@ -70,7 +70,7 @@ class StateTable:
         rows = self.spark.read.schema(schema).parquet(*folders)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(*[F.col(f"`{name}`") for name in rows.columns])
-        if len(folders) == 1 and f"/{MERGED}/" in folders[0]:
+        if len(folders) == 1:  # a merge or the first change: each key once
             return rows
         newest = F.max_by(F.struct(*[F.col(f"`{name}`") for name in rows.columns]), _NUMBER)
         return rows.groupBy(*[F.col(f"`{name}`").alias(f"_key_{name}") for name in self.key]).agg(newest.alias("_row")).select("_row.*")

@@ -1,7 +1,9 @@
 """Structured Streaming jobs over the visit feeds.
 
-The history and follow-up exports are read as append-only file streams (one file per trigger, in
-arrival order). Records may repeat and may arrive long after the visit they describe, so:
+The history and follow-up exports are read as append-only file streams, in arrival order. A batch takes all
+files that have arrived, so that catching up costs as much as one pass over them and not a round of planning,
+state and output for each file; ``files_per_batch`` sets a limit. Records may repeat and may arrive long after
+the visit they describe, so:
 
 * repeats are removed with streaming de-duplication on (feed, record id), whose state lives in the
   checkpoint - no watermark is set, because a record is never too late to count;
@@ -45,8 +47,8 @@ def _bucket(col: Column) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """An export table as an append-only file stream, oldest file first.
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An export table as an append-only file stream, oldest file first, of at most ``files_per_batch`` new files a batch.
 
     The schema comes from the table's own footer; the path is given as a glob so that it matches a
     table stored as one file or as a folder of files.
@@ -54,20 +56,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
     glob = path[:-1] + "[" + path[-1] + "]"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(glob)
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(glob)
 
 
-def visit_streams(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def visit_streams(spark: SparkSession, data_dir: str, columns: list[str], files_per_batch: int | None = None) -> DataFrame:
     """Both visit feeds as one stream of ``source_type`` plus ``columns`` (missing ones NULL)."""
     out = None
     kinds = {f.name: f.dataType for name, _ in FEEDS for f in read_table(spark, data_dir, name).schema}
     for name, source_type in FEEDS:
-        s = stream_table(spark, data_dir, name)
+        s = stream_table(spark, data_dir, name, files_per_batch)
         picked = s.select(
             F.lit(source_type).alias("source_type"),
             *[(F.col(f"`{c}`") if c in s.columns else F.lit(None).cast(kinds[c])).alias(c) for c in columns],
@@ -107,11 +107,11 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- counts per day -------------------------------------------------------------------------------
 
 
-def stream_daily_visit_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_visit_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running distinct visits per feed and UTC day of the visit; a repeated record counts once and a
     late record counts in its own day, however late it is."""
     root = _folder(spark, "stream_daily_visit_counts", out_dir)
-    visits = visit_streams(spark, data_dir, ["_id", "createdTime"])
+    visits = visit_streams(spark, data_dir, ["_id", "createdTime"], files_per_batch)
     counts = (
         visits.dropDuplicates(["source_type", "_id"])
         .groupBy("source_type", C.epoch_ms_to_date("createdTime").alias("day"))
@@ -130,11 +130,11 @@ def stream_daily_visit_counts(spark: SparkSession, data_dir: str, out_dir: str |
 # --- late arrivals --------------------------------------------------------------------------------
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: int = 7, out_dir: str | None = None) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: int = 7, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Records whose arrival (``updatedTime``) is more than ``max_delay_days`` after the visit
     (``createdTime``), emitted as they arrive, once per feed and record id."""
     root = _folder(spark, "stream_late_arrivals", out_dir)
-    visits = visit_streams(spark, data_dir, ["_id", "code", "createdTime", "updatedTime"])
+    visits = visit_streams(spark, data_dir, ["_id", "code", "createdTime", "updatedTime"], files_per_batch)
     delay = F.col("updatedTime") - F.col("createdTime")
     late = (
         visits.where(F.col("createdTime").isNotNull() & (delay > F.lit(max_delay_days * DAY_MS)))
@@ -158,7 +158,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: int
 # --- validation and quarantine --------------------------------------------------------------------
 
 
-def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Validate arriving records: a missing code, then a missing visit time, then a code that names no
     patient document sends a record to quarantine with that reason; valid records are written on
     unchanged. Returns the quarantine."""
@@ -168,7 +168,7 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
         .where(F.col("_known_code").isNotNull()).distinct()
     )
     columns = dict.fromkeys(c for name, _ in FEEDS for c in read_table(spark, data_dir, name).columns)
-    visits = visit_streams(spark, data_dir, list(columns))
+    visits = visit_streams(spark, data_dir, list(columns), files_per_batch)
     checked = visits.withColumn("code", C.null_text("code")).dropDuplicates(["source_type", "_id"])
     checked = checked.join(known, checked["code"] == known["_known_code"], "left")
     reason = (
@@ -191,12 +191,12 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
 # --- current state per patient --------------------------------------------------------------------
 
 
-def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each patient code's latest visit record (by visit time, NULL last, then record id), kept up to
     date as history records stream in in any order; repeats change nothing. Each batch writes only
     the codes whose latest record changed."""
     root = _folder(spark, "stream_current_patient_state", out_dir)
-    hist = stream_table(spark, data_dir, "patient_history")
+    hist = stream_table(spark, data_dir, "patient_history", files_per_batch)
     rows = hist.select(
         C.null_text("code").alias("code"), "_id", "createdTime", C.null_text("owner").alias("owner"), "hbalcValuePercent"
     ).where(F.col("code").isNotNull())
@@ -224,7 +224,7 @@ def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: st
 # --- the version history --------------------------------------------------------------------------
 
 
-def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep the patient version history current as visit records arrive.
 
     Each micro-batch is stored under its batch id, bucketed by patient code. The patients the batch
@@ -238,7 +238,7 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     fol_cols = read_table(spark, data_dir, "patient_followups").columns
     wanted = [c for c in hist_cols if c in set(_VISIT_SOURCE_COLUMNS) or c.startswith("macrovascularComplications_")]
     wanted += [c for c in fol_cols if c.startswith("macrovascularComplications_") and c not in wanted]
-    visits = visit_streams(spark, data_dir, wanted)
+    visits = visit_streams(spark, data_dir, wanted, files_per_batch)
     nothing = read_table(spark, data_dir, "patient_history").limit(0), read_table(spark, data_dir, "patient_followups").limit(0)
     schema = registry.versions_from(registry.visits(*nothing)).schema
     table = StateTable(spark, f"{root}/versions", ["id"], schema)

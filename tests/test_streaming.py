@@ -32,7 +32,7 @@ def _same(a, b):
 
 
 def test_versions_stream_equals_rebuild(spark, split_folder):
-    streamed = feeds.stream_patient_versions(spark, split_folder)
+    streamed = feeds.stream_patient_versions(spark, split_folder, files_per_batch=1)
     assert _same(streamed, Registry(spark, split_folder).patient_versions)
 
 
@@ -62,7 +62,7 @@ def test_new_visits_write_only_the_versions_that_they_change(spark, small_dir, t
 
 
 def test_daily_counts_stream_equals_batch(spark, split_folder):
-    streamed = feeds.stream_daily_visit_counts(spark, split_folder)
+    streamed = feeds.stream_daily_visit_counts(spark, split_folder, files_per_batch=1)
     parts = []
     for name, source in feeds.FEEDS:
         df = spark.read.parquet(os.path.join(split_folder, f"{name}.parquet"))
@@ -72,7 +72,7 @@ def test_daily_counts_stream_equals_batch(spark, split_folder):
 
 
 def test_current_state_stream_equals_batch(spark, split_folder):
-    streamed = feeds.stream_current_patient_state(spark, split_folder)
+    streamed = feeds.stream_current_patient_state(spark, split_folder, files_per_batch=1)
     h = spark.read.parquet(os.path.join(split_folder, "patient_history.parquet")).withColumn("code", C.null_text("code"))
     w = Window.partitionBy("code").orderBy(F.col("createdTime").desc_nulls_first(), F.col("_id").desc())
     batch = (
@@ -84,7 +84,7 @@ def test_current_state_stream_equals_batch(spark, split_folder):
 
 
 def test_late_arrivals_stream_equals_batch(spark, split_folder):
-    streamed = feeds.stream_late_arrivals(spark, split_folder, max_delay_days=7)
+    streamed = feeds.stream_late_arrivals(spark, split_folder, max_delay_days=7, files_per_batch=1)
     parts = []
     for name, source in feeds.FEEDS:
         df = spark.read.parquet(os.path.join(split_folder, f"{name}.parquet")).dropDuplicates(["_id"])
@@ -97,7 +97,7 @@ def test_late_arrivals_stream_equals_batch(spark, split_folder):
 
 
 def test_quarantine_stream_equals_batch(spark, split_folder):
-    streamed = feeds.stream_quarantine_invalid_records(spark, split_folder)
+    streamed = feeds.stream_quarantine_invalid_records(spark, split_folder, files_per_batch=1)
     master = spark.read.parquet(os.path.join(split_folder, "patient_master.parquet"))
     known = master.select(C.null_text("code").alias("k")).where(F.col("k").isNotNull()).distinct()
     parts = []
@@ -109,3 +109,11 @@ def test_quarantine_stream_equals_batch(spark, split_folder):
         parts.append(df.select(F.lit(source).alias("source_type"), F.col("_id").alias("source_id"), "code",
                                reason.alias("reason")).where(F.col("reason").isNotNull()))
     assert _same(streamed, parts[0].unionByName(parts[1]))
+
+
+@pytest.mark.parametrize("job", [
+    feeds.stream_patient_versions,
+])
+def test_one_batch_takes_all_files_that_have_arrived(spark, split_folder, tmp_path, job):
+    job(spark, split_folder, out_dir=str(tmp_path))
+    assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
