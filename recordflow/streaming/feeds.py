@@ -179,10 +179,12 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
     checked = checked.withColumn("reason", reason).drop("_known_code")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two writes, one computation
         batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/valid/batch={batch_id}")
         batch.where(F.col("reason").isNotNull()).select(
             "source_type", F.col("_id").alias("source_id"), "code", "reason"
         ).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        batch.unpersist()
 
     _run(checked.writeStream.outputMode("append").foreachBatch(write), f"{root}/checkpoint")
     return _read_batches(spark, f"{root}/quarantine", "source_type string, source_id string, code string, reason string")
