@@ -115,6 +115,7 @@ def test_quarantine_stream_equals_batch(spark, split_folder):
     feeds.stream_patient_versions,
     feeds.stream_quarantine_invalid_records,
     feeds.stream_daily_visit_counts,
+    feeds.stream_current_patient_state,
 ])
 def test_one_batch_takes_all_files_that_have_arrived(spark, split_folder, tmp_path, job):
     job(spark, split_folder, out_dir=str(tmp_path))
