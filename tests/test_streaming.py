@@ -116,6 +116,7 @@ def test_quarantine_stream_equals_batch(spark, split_folder):
     feeds.stream_quarantine_invalid_records,
     feeds.stream_daily_visit_counts,
     feeds.stream_current_patient_state,
+    feeds.stream_late_arrivals,
 ])
 def test_one_batch_takes_all_files_that_have_arrived(spark, split_folder, tmp_path, job):
     job(spark, split_folder, out_dir=str(tmp_path))
