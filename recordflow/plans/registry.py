@@ -101,6 +101,9 @@ PATIENT_DOCUMENT_COLUMNS = (
     "owner", "status", "deceasedDate", "specialNotes", "updatedTime", "updateSequence",
 )
 
+# Visits of one patient that are copied for each owning facility in one task.
+VISITS_PER_BLOCK = 10_000
+
 SOURCE_HISTORY = "history"
 SOURCE_FOLLOWUP = "followup"
 
@@ -559,28 +562,38 @@ class Registry:
     @cached_property
     def patient_versions_fanout(self) -> DataFrame:
         """The literal multi-owner versioning: every visit once per distinct facility that owned the
-        patient in history (or once at the current facility when none did)."""
+        patient in history (or once at the current facility when none did).
+
+        All copies of a visit follow each other, ordered by facility. So the visits are numbered once, and the number
+        and interval of each copy follow from its place among them.
+        """
         v = self.visits()
-        owned = (
-            v.where((F.col("source_type") == SOURCE_HISTORY) & F.col("owner_facility_id").isNotNull())
-            .select("patient_id", F.col("owner_facility_id").alias("fan_facility_id"))
-            .distinct()
-        )
-        fac_codes = self.facilities.select(F.col("id").alias("fan_facility_id"), F.col("code").alias("fan_facility_code"))
-        owned = owned.join(fac_codes, "fan_facility_id", "left")
-        fanned = v.join(owned, "patient_id", "left")
-        fanned = fanned.withColumn("fan_facility_id", F.coalesce(F.col("fan_facility_id"), F.col("current_facility_id")))
-        fanned = fanned.withColumn("fan_facility_code", F.coalesce(F.col("fan_facility_code"), F.lit("")))
         scanned = ordered_scan(
-            fanned,
-            ["patient_id"],
-            [*visit_order(), asc("fan_facility_code"), asc("fan_facility_id")],
-            number="version_number",
-            lead={"valid_to": "visit_date"},
-            rows_per_piece=self.rows_per_piece,
-            drop_repeats=True,
+            v, ["patient_id"], visit_order(), number="_visit_number", lead={"_next_date": "visit_date"},
+            rows_per_piece=self.rows_per_piece, drop_repeats=True,
+        )
+        # Owners are joined by blocks of visits, so that the copies of a placeholder's visits are made in many tasks.
+        codes = self.facilities.select(F.col("id").alias("_owner_id"), F.col("code").alias("_owner_code"))
+        owner = F.struct(F.coalesce("_owner_code", F.lit("")).alias("code"), F.col("_owner_id").alias("id"))
+        owners = (
+            v.select("patient_id", F.when(F.col("source_type") == SOURCE_HISTORY, F.col("owner_facility_id")).alias("_owner_id"))
+            .join(codes, "_owner_id", "left")
+            .groupBy(F.col("patient_id").alias("_owned_patient"))
+            .agg(F.array_sort(F.collect_set(F.when(F.col("_owner_id").isNotNull(), owner))).alias("_owned_by"), F.count(F.lit(1)).alias("_visits"))
+            .select("_owned_patient", "_owned_by", F.explode(F.sequence(F.lit(0), F.floor(F.col("_visits") / VISITS_PER_BLOCK).cast("int"))).alias("_owned_block"))
+        )
+        block = F.floor(F.col("_visit_number") / VISITS_PER_BLOCK).cast("int")
+        current = F.array(F.struct(F.lit("").alias("code"), F.col("current_facility_id").alias("id")))
+        fanned = scanned.join(owners, (F.col("patient_id") == F.col("_owned_patient")) & (block == F.col("_owned_block")))
+        fanned = fanned.withColumn("_owners", F.when(F.size("_owned_by") > 0, F.col("_owned_by")).otherwise(current))
+        fanned = fanned.select("*", F.size("_owners").alias("_copies"), F.posexplode("_owners").alias("_copy", "_owner"))
+        fanned = fanned.select(
+            "*",
+            F.col("_owner.id").alias("fan_facility_id"),
+            ((F.col("_visit_number") - 1) * F.col("_copies") + F.col("_copy") + 1).alias("version_number"),
+            F.when(F.col("_copy") + 1 < F.col("_copies"), F.col("visit_date")).otherwise(F.col("_next_date")).alias("valid_to"),
         )
         key = C.surrogate_key(
             "patient_version", F.col("patient_id"), F.col("source_type"), F.col("source_id"), F.col("fan_facility_id")
         )
-        return self.version_columns(scanned, key, F.col("fan_facility_id"))
+        return self.version_columns(fanned, key, F.col("fan_facility_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.plans import registry
 from recordflow.plans.registry import Registry
 from tests.registry_fixture import golden_tables, write_tables
 
@@ -90,6 +91,24 @@ def test_fanout_versions(golden):
     assert numbers == list(range(1, 9))
 
 
+def test_fanout_numbers_each_visit_once_and_not_once_per_facility(spark, golden, monkeypatch):
+    """Copies follow from their visit's number, also where a patient's visits are copied in blocks."""
+    scanned = []
+    scan = registry.ordered_scan
+    monkeypatch.setattr(registry, "ordered_scan", lambda df, *args, **options: scanned.append(df.count()) or scan(df, *args, **options))
+    monkeypatch.setattr(registry, "VISITS_PER_BLOCK", 2)
+    again = Registry(spark, golden.data_dir)
+    again.facilities
+    scanned.clear()
+    codes = _facility_code(golden)
+    rows = [(r.version_number, r.source_id, codes[r.facility_id], r.valid_to and int(r.valid_to.timestamp() * 1000)) for r in again.patient_versions_fanout.collect()]
+    assert scanned[-1] == again.visits().count()
+    assert sorted(row for row in rows if row[1] in ("h1", "f1", "h2", "h3")) == [
+        (1, "h1", "F-A", 1000), (2, "h1", "F-B", 2000), (3, "f1", "F-A", 2000), (4, "f1", "F-B", 3000),
+        (5, "h2", "F-A", 3000), (6, "h2", "F-B", 4000), (7, "h3", "F-A", 4000), (8, "h3", "F-B", None),
+    ]
+
+
 def test_version_ids_are_deterministic(spark, golden):
     again = Registry(spark, golden.data_dir)
     a = {r.source_id: r.id for r in golden.patient_versions.collect()}
