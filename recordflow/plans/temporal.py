@@ -77,11 +77,10 @@ def name_lookup(spark: SparkSession, data_dir: str, probes: DataFrame | Sequence
 
 
 def patient_timeline(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
-    """One patient's versions, found by exact code, in version order."""
+    """One patient's versions, found by exact code, in version order. They follow from the patient's own visits, so no others are numbered."""
     r = Registry.for_session(spark, data_dir)
-    pid = r.patients.where(F.col("code") == F.lit(code)).select(F.col("id").alias("patient_id"))
-    v = r.stored_patient_versions.join(pid, "patient_id", "left_semi")
-    return v.select(
+    history, followups = (r.table(name).where(F.col("code") == F.lit(code)) for name in ("patient_history", "patient_followups"))
+    return r.versions_from(r.visits(history, followups)).select(
         "version_number", "visit_date", "valid_from", "valid_to", "is_current", "source_type", "source_id",
         "facility_id", "hba1c_latest", "bmi",
     ).orderBy("version_number")

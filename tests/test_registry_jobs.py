@@ -7,8 +7,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from recordflow.plans import marts, profiling, refresh, staging, temporal
+from recordflow.plans import marts, profiling, refresh, registry, staging, temporal
 from recordflow.plans.registry import Registry
 from recordflow.session import job_dir
 from recordflow.sources.exports import read_table
@@ -140,3 +141,13 @@ def test_each_broken_reference_of_a_transfer_is_found_and_stops_the_write(spark,
     with pytest.raises(GateFailed):
         marts.publish_mart(transfers, path, "patient_transfers", parents=parents)
     assert marts.publish_mart(transfers.where("id IN ('whole', 'empty')"), path, "patient_transfers", parents=parents) == 2
+
+
+def test_timeline_numbers_the_visits_of_its_patient_only(spark, small_dir, monkeypatch):
+    shared = Registry.for_session(spark, small_dir)
+    patient = shared.stored_patient_versions.groupBy("patient_id").count().orderBy(F.desc("count")).first().patient_id
+    code = shared.patients.where(F.col("id") == patient).first().code
+    scanned, scan = [], registry.ordered_scan
+    monkeypatch.setattr(registry, "ordered_scan", lambda df, *args, **options: scanned.append(df) or scan(df, *args, **options))
+    temporal.patient_timeline(spark, small_dir, code)
+    assert [{r.code for r in df.select("code").distinct().collect()} for df in scanned] == [{code}]
