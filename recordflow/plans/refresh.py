@@ -210,7 +210,7 @@ def publish_table_metadata(spark: SparkSession, data_dir: str, layer: str = "des
     descriptions, tags and personal-data markers in the schema. Returns what was attached, read back:
     ``table_name, column_name, data_type, description, is_pii, tags, table_comment``."""
     r = Registry.for_session(spark, data_dir)
-    marts = {"facilities": r.facilities, "users": r.users, "patients": r.patients, "patient_versions": r.stored_patient_versions}
+    marts = {"facilities": r.facilities, "users": r.users, "patients": r.patients, "patient_versions": r.patient_versions}
     rows = []
     for name, df in marts.items():
         descriptions = {c: COLUMN_DESCRIPTIONS.get(c, c.replace("_", " ")) for c in df.columns}

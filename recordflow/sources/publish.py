@@ -27,7 +27,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> i
     data it did not create in the same run. The row count is read back from the written files'
     footers, so the data is not computed twice.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

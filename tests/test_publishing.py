@@ -112,6 +112,14 @@ def test_metadata_is_read_back_from_the_catalog(spark, small_dir):
     assert rows["patients", "id"].description == refresh.COLUMN_DESCRIPTIONS["id"] and not rows["patients", "id"].is_pii
 
 
+def test_described_versions_are_written_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(Registry, "_shared", {})
+    kept, keep = [], Registry._keep
+    monkeypatch.setattr(Registry, "_keep", lambda self, df, name: kept.append(name) or keep(self, df, name))
+    refresh.publish_table_metadata(spark, small_dir)
+    assert sorted(kept) == ["facilities", "patients", "users"]
+
+
 def test_only_a_stopped_run_is_resumed(spark, tmp_path):
     steps = str(tmp_path / "steps")
     assert refresh._unfinished_run(spark, steps)[1] == {}
