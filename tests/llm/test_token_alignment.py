@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -73,6 +74,26 @@ def test_odd_texts_equal_a_plain_alignment(spark, libraries):
     assert token_alignment.align_documents(docs.limit(0), BYTE_LEVEL, PIECES).collect() == []
 
 
+def test_words_between_odd_white_space_equal_a_plain_alignment(spark, libraries):
+    """Made-up texts of words, marks and white space in any order."""
+    rng = random.Random(5)
+    parts = [" ", " ", "\n", "\t", "\xa0", "▁", "word", "Don't", "'s", "é", "12", "...", "日本", "</s>", " the", " and,"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in token_alignment.align_documents(docs, BYTE_LEVEL, PIECES).collect():
+        ids_a, ids_b, groups, links = plain(texts[row["doc_id"]], libraries)
+        assert (row["n_a"], row["n_b"], row["groups"]) == (len(ids_a), len(ids_b), groups), repr(texts[row["doc_id"]])
+        assert {(link["a"], link["b"]): link["n"] for link in row["links"]} == links
+
+
+def test_texts_of_known_words_are_not_encoded_again(monkeypatch):
+    windows = token_alignment.windows_of(BYTE_LEVEL, PIECES)
+    first, again = windows.of(["one word,\nand another one", None])[0], []
+    monkeypatch.setattr(windows, "pieces", type("Pieces", (), {"encode": lambda self, texts, num_threads: again.extend(texts) or []})())
+    assert windows.of(["one another word,\nand one one"])[0].tolist() == first[[0, 3, 1, 2, 4, 4]].tolist()
+    assert again == []
+
+
 @pytest.mark.parametrize("broadcast_pairs", [token_alignment.BROADCAST_PAIRS, 0])
 def test_corpus_counts_equal_a_plain_count(spark, data_root, libraries, broadcast_pairs):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
