@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from recordflow.functions import columns as C
@@ -37,6 +38,9 @@ from recordflow.sources.state_table import StateTable
 FEEDS = (("patient_history", SOURCE_HISTORY), ("patient_followups", SOURCE_FOLLOWUP))
 DAY_MS = 86_400_000
 
+# Partitions of a stream's state, at most. Every task of a stateful step reports a figure for each partition to the driver, so
+# that what the driver receives grows with the square of their number.
+STATE_PARTITIONS = 200
 # Buckets by patient code of the records seen so far: a batch reads those of its own patients.
 BUCKETS = 64
 # Changes that a state table may hold after a run before they are merged.
@@ -76,8 +80,15 @@ def visit_streams(spark: SparkSession, data_dir: str, columns: list[str], files_
     return out
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, stream_writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all input that has arrived. A new stream gets ``STATE_PARTITIONS`` at most, a resumed one keeps its own number."""
+    writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        query = writer.start()  # takes a copy of the settings
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
 
 
@@ -121,7 +132,7 @@ def stream_daily_visit_counts(spark: SparkSession, data_dir: str, out_dir: str |
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/result")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{root}/checkpoint")
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(write), f"{root}/checkpoint")
     return _read_batches(spark, f"{root}/result", "source_type string, day date, visits bigint").select(
         "source_type", "day", F.col("visits").cast("long")
     )
@@ -148,7 +159,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: int
             F.floor(delay / F.lit(DAY_MS)).cast("long").alias("delay_days"),
         )
     )
-    _run(late.writeStream.outputMode("append").foreachBatch(_per_batch(f"{root}/late")), f"{root}/checkpoint")
+    _run(spark, late.writeStream.outputMode("append").foreachBatch(_per_batch(f"{root}/late")), f"{root}/checkpoint")
     return _read_batches(
         spark, f"{root}/late",
         "source_type string, source_id string, code string, visit_time timestamp, arrival_time timestamp, delay_days bigint",
@@ -186,7 +197,7 @@ def stream_quarantine_invalid_records(spark: SparkSession, data_dir: str, out_di
         ).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         batch.unpersist()
 
-    _run(checked.writeStream.outputMode("append").foreachBatch(write), f"{root}/checkpoint")
+    _run(spark, checked.writeStream.outputMode("append").foreachBatch(write), f"{root}/checkpoint")
     return _read_batches(spark, f"{root}/quarantine", "source_type string, source_id string, code string, reason string")
 
 
@@ -218,7 +229,7 @@ def stream_current_patient_state(spark: SparkSession, data_dir: str, out_dir: st
         )
         table.append(updates, batch_id)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
+    _run(spark, latest.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
     table.compact(CHANGES_PER_MERGE)
     return table.read()
 
@@ -262,7 +273,7 @@ def stream_patient_versions(spark: SparkSession, data_dir: str, out_dir: str | N
         changed = rebuilt.join(current.select("id", version.alias("_current")), "id", "left").where(~version.eqNullSafe(F.col("_current")))
         table.append(changed, batch_id)
 
-    _run(visits.writeStream.outputMode("append").foreachBatch(merge), f"{root}/checkpoint")
+    _run(spark, visits.writeStream.outputMode("append").foreachBatch(merge), f"{root}/checkpoint")
     table.compact(CHANGES_PER_MERGE)
     return table.read()
 

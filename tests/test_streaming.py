@@ -121,3 +121,14 @@ def test_quarantine_stream_equals_batch(spark, split_folder):
 def test_one_batch_takes_all_files_that_have_arrived(spark, split_folder, tmp_path, job):
     job(spark, split_folder, out_dir=str(tmp_path))
     assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("job", [
+    feeds.stream_daily_visit_counts,
+])
+def test_state_has_a_bounded_number_of_partitions(spark, split_folder, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(feeds, "STATE_PARTITIONS", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job(spark, split_folder, out_dir=str(tmp_path))
+    assert {len([name for name in os.listdir(step) if name.isdigit()]) for step in (tmp_path / "checkpoint" / "state").iterdir()} == {2}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
